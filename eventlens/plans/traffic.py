@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from eventlens.operators import traffic as T
 from eventlens.session import use_utc
 from eventlens.sources import tables
-from eventlens.sources.parsers import parse_access_log
+from eventlens.sources import parsers
 
 
 def _page_views(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +21,7 @@ def _page_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
-    return parse_access_log(tables.access_lines(spark, data_dir))
+    return parsers.parse_access_log(tables.access_lines(spark, data_dir))
 
 
 def hot_items(spark: SparkSession, data_dir: str) -> DataFrame:
