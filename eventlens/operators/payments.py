@@ -11,14 +11,16 @@ its time buckets. The exact range test runs after the join.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlens.functions.columns import utc_day
+from eventlens.operators.scan import KeyScanner, ship_by_value, sorted_scan
 from eventlens.operators.windows import duration_ms
 
+ship_by_value(__name__)
+
 PAY_STATUS_MESSAGES = {
     "paid": "payed successfully",
     "paid_late": "payed but already timeout",
@@ -184,50 +186,45 @@ RECONCILE_SCHEMA = T.StructType([
 ])
 
 
-def _one_slot_matcher(tol_us: int):
-    def match(pdf: pd.DataFrame) -> pd.DataFrame:
-        # side 0 = pay, 1 = receipt; pays first at equal times, then order_id or channel.
-        pdf = pdf.sort_values(["t", "side", "order_id", "pay_channel"], na_position="first", kind="mergesort")
-        tx = pdf["tx_id"].iloc[0]
-        out = []
-        slot = [None, None]
-
-        def lone(side, row):
-            if side == 0:
-                out.append((tx, "unmatched_pay", row[1], row[0], None, None))
-            else:
-                out.append((tx, "unmatched_receipt", None, None, row[1], row[0]))
-
-        for t, side, order_id, channel in zip(pdf["t"].tolist(), pdf["side"].tolist(),
-                                              pdf["order_id"].tolist(), pdf["pay_channel"].tolist()):
-            for s in (0, 1):
-                if slot[s] is not None and t - slot[s][0] > tol_us:
-                    lone(s, slot[s])
-                    slot[s] = None
-            row = (t, order_id if side == 0 else channel)
-            other = 1 - side
-            if slot[other] is not None:
-                pay, rec = (row, slot[other]) if side == 0 else (slot[other], row)
-                out.append((tx, "matched", pay[1], pay[0], rec[1], rec[0]))
-                slot[other] = None
-            elif slot[side] is not None:
-                lone(side, slot[side])
-                slot[side] = row
-            else:
-                slot[side] = row
+class OneSlotMatcher(KeyScanner):
+    """One waiting row per side over one tx_id's (tx_id, t, side, order_id, pay_channel) rows."""
+
+    def __init__(self, tol_us: int):
+        super().__init__(1)
+        self.tol_us = tol_us
+
+    def start(self, key):
+        self.tx = key[0]
+        self.slot = [None, None]
+
+    def _lone(self, side, row):
+        if side == 0:
+            self.emit((self.tx, "unmatched_pay", row[1], row[0], None, None))
+        else:
+            self.emit((self.tx, "unmatched_receipt", None, None, row[1], row[0]))
+
+    def step(self, row):
+        _, t, side, order_id, channel = row
+        for s in (0, 1):
+            if self.slot[s] is not None and t - self.slot[s][0] > self.tol_us:
+                self._lone(s, self.slot[s])
+                self.slot[s] = None
+        mine = (t, order_id if side == 0 else channel)
+        other = 1 - side
+        if self.slot[other] is not None:
+            pay, rec = (mine, self.slot[other]) if side == 0 else (self.slot[other], mine)
+            self.emit((self.tx, "matched", pay[1], pay[0], rec[1], rec[0]))
+            self.slot[other] = None
+        elif self.slot[side] is not None:
+            self._lone(side, self.slot[side])
+            self.slot[side] = mine
+        else:
+            self.slot[side] = mine
+
+    def end(self):
         for s in (0, 1):
-            if slot[s] is not None:
-                lone(s, slot[s])
-        res = pd.DataFrame(out, columns=["tx_id", "status", "order_id", "pay_t", "pay_channel", "rec_t"])
-        return pd.DataFrame({
-            "tx_id": res["tx_id"].astype(object),
-            "status": res["status"].astype(object),
-            "order_id": res["order_id"].astype("Int64"),
-            "pay_time": pd.to_datetime(res["pay_t"], unit="us", utc=True),
-            "pay_channel": res["pay_channel"].astype(object),
-            "receipt_time": pd.to_datetime(res["rec_t"], unit="us", utc=True),
-        })
-    return match
+            if self.slot[s] is not None:
+                self._lone(s, self.slot[s])
 
 
 def reconcile_one_slot(pays: DataFrame, receipts: DataFrame, tolerance="5 seconds") -> DataFrame:
@@ -240,17 +237,51 @@ def reconcile_one_slot(pays: DataFrame, receipts: DataFrame, tolerance="5 second
     unmatched), or waits. Leftovers at the end are emitted unmatched. Every
     input row appears in exactly one output row.
 
-    The scan is sequential per tx_id, so it runs as a grouped pandas function
-    over a tagged union of both sides with only the needed columns.
+    Most tx_ids hold at most one row per side; their outcome is plain column
+    logic (one side only: all unmatched; one of each: matched when at most
+    ``tolerance`` apart). Only tx_ids with repeats on a two-sided id go through
+    the ordered scan.
     """
     tol_us = duration_ms(tolerance) * 1000
     tagged = pays.select(
-        "tx_id", F.lit(0).alias("side"), "order_id", F.lit(None).cast("string").alias("pay_channel"),
-        _us("pay_time").alias("t")
+        "tx_id", _us("pay_time").alias("t"), F.lit(0).alias("side"), "order_id",
+        F.lit(None).cast("string").alias("pay_channel"),
     ).unionByName(receipts.select(
-        "tx_id", F.lit(1).alias("side"), F.lit(None).cast("bigint").alias("order_id"), "pay_channel",
-        _us("receipt_time").alias("t")))
-    return tagged.groupBy("tx_id").applyInPandas(_one_slot_matcher(tol_us), RECONCILE_SCHEMA)
+        "tx_id", _us("receipt_time").alias("t"), F.lit(1).alias("side"),
+        F.lit(None).cast("bigint").alias("order_id"), "pay_channel"))
+    sizes = tagged.groupBy("tx_id").agg(
+        F.count(F.when(F.col("side") == 0, 1)).alias("_np"), F.count(F.when(F.col("side") == 1, 1)).alias("_nr"))
+    sized = tagged.join(sizes, "tx_id")
+    as_lone = F.when(F.col("side") == 0, "unmatched_pay").otherwise("unmatched_receipt")
+    cols = ["tx_id", "status", "order_id", "pay_time", "pay_channel", "receipt_time"]
+
+    def out_rows(df, status):
+        return df.select(
+            "tx_id", status.alias("status"), "order_id",
+            F.when(F.col("side") == 0, F.timestamp_micros("t")).alias("pay_time"), "pay_channel",
+            F.when(F.col("side") == 1, F.timestamp_micros("t")).alias("receipt_time"))
+
+    one_sided = out_rows(sized.filter((F.col("_np") == 0) | (F.col("_nr") == 0)), as_lone)
+    single = sized.filter((F.col("_np") == 1) & (F.col("_nr") == 1)).groupBy("tx_id").agg(
+        F.max(F.when(F.col("side") == 0, F.struct("t", "order_id"))).alias("p"),
+        F.max(F.when(F.col("side") == 1, F.struct("t", "pay_channel"))).alias("r"))
+    close = F.abs(F.col("p.t") - F.col("r.t")) <= tol_us
+    pay_ts, rec_ts = F.timestamp_micros(F.col("p.t")), F.timestamp_micros(F.col("r.t"))
+    null_ts, null_s, null_l = F.lit(None).cast("timestamp"), F.lit(None).cast("string"), F.lit(None).cast("bigint")
+    single_rows = single.select("tx_id", F.inline(F.when(close, F.array(
+        F.struct(F.lit("matched").alias("status"), F.col("p.order_id").alias("order_id"), pay_ts.alias("pay_time"),
+                 F.col("r.pay_channel").alias("pay_channel"), rec_ts.alias("receipt_time")),
+    )).otherwise(F.array(
+        F.struct(F.lit("unmatched_pay").alias("status"), F.col("p.order_id").alias("order_id"),
+                 pay_ts.alias("pay_time"), null_s.alias("pay_channel"), null_ts.alias("receipt_time")),
+        F.struct(F.lit("unmatched_receipt").alias("status"), null_l.alias("order_id"), null_ts.alias("pay_time"),
+                 F.col("r.pay_channel").alias("pay_channel"), rec_ts.alias("receipt_time")),
+    ))))
+    repeated = sized.filter((F.col("_np") >= 1) & (F.col("_nr") >= 1) & (F.col("_np") + F.col("_nr") > 2))
+    order = [F.asc("t"), F.asc("side"), F.asc_nulls_first("order_id"), F.asc_nulls_first("pay_channel")]
+    scanned = sorted_scan(repeated.select("tx_id", "t", "side", "order_id", "pay_channel"), ["tx_id"], order,
+                          lambda: OneSlotMatcher(tol_us), RECONCILE_SCHEMA)
+    return one_sided.select(*cols).unionByName(single_rows.select(*cols)).unionByName(scanned.select(*cols))
 
 
 def settlement(orders: DataFrame, receipts: DataFrame, timeout="15 minutes", tolerance="5 seconds") -> DataFrame:

@@ -1,0 +1,108 @@
+"""Ordered per-key scans for sequential rules that no window function expresses.
+
+Rows are hash-partitioned by key and sorted within each partition by key and
+order columns, so every key's rows arrive contiguous and in order. A scanner
+object then walks the Arrow batches of a partition (``mapInPandas``), keeping
+only the state of the key at hand, and emits rows when a key ends. Memory per
+task stays at one batch plus one key's state, however many rows a key has.
+Batches travel as Arrow record batches (``mapInArrow``), so ids stay exact
+Python integers and NULLs stay None.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import types as T
+
+
+def ship_by_value(module_name: str) -> None:
+    """Pickle a module's functions and classes by value when sent to Python workers.
+
+    Workers then need no installed copy of this package: the scanner classes
+    travel with the task.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+ship_by_value(__name__)
+
+
+class KeyScanner:
+    """Base class: override ``start(key)``, ``step(row)`` and ``end()``.
+
+    ``step`` receives a tuple of the scanned columns in the frame's order
+    (key columns included); ``end`` is called when a key's rows are done.
+    Emitted rows are tuples in the output schema's order.
+    """
+
+    def __init__(self, key_width: int):
+        self.key_width = key_width
+        self.out: list[tuple] = []
+
+    def emit(self, row: tuple) -> None:
+        self.out.append(row)
+
+    def start(self, key: tuple) -> None:
+        raise NotImplementedError
+
+    def step(self, row: tuple) -> None:
+        raise NotImplementedError
+
+    def end(self) -> None:
+        raise NotImplementedError
+
+    def run(self, batches: Iterator[pa.RecordBatch], schema: T.StructType) -> Iterator[pa.RecordBatch]:
+        current = None
+        for batch in batches:
+            cols = [c.to_pylist() for c in batch.columns]
+            for row in zip(*cols):
+                key = row[: self.key_width]
+                if key != current:
+                    if current is not None:
+                        self.end()
+                    current = key
+                    self.start(key)
+                self.step(row)
+            if self.out:
+                yield _frame(self.out, schema)
+                self.out = []
+        if current is not None:
+            self.end()
+        if self.out:
+            yield _frame(self.out, schema)
+            self.out = []
+
+
+_ARROW = {T.LongType: pa.int64(), T.IntegerType: pa.int32(), T.StringType: pa.string(),
+          T.BooleanType: pa.bool_(), T.DoubleType: pa.float64()}
+
+
+def _frame(rows: list[tuple], schema: T.StructType) -> pa.RecordBatch:
+    columns = list(zip(*rows))
+    arrays = []
+    for i, f in enumerate(schema.fields):
+        if isinstance(f.dataType, T.TimestampType):
+            arrays.append(pa.array(columns[i], type=pa.int64()).cast(pa.timestamp("us", tz="UTC")))
+        else:
+            arrays.append(pa.array(columns[i], type=_ARROW[type(f.dataType)]))
+    return pa.RecordBatch.from_arrays(arrays, names=schema.fieldNames())
+
+
+def sorted_scan(df: DataFrame, key_cols: list[str], order: list[Column], make_scanner: Callable[[], KeyScanner],
+                schema: T.StructType) -> DataFrame:
+    """Run a ``KeyScanner`` over each key's rows in ``order``.
+
+    ``df`` should hold only the columns the scanner reads, key columns first.
+    Timestamp columns of the output are given as epoch microseconds.
+    """
+    ordered = df.repartition(*key_cols).sortWithinPartitions(*key_cols, *order)
+
+    def scan(batches):
+        yield from make_scanner().run(batches, schema)
+
+    return ordered.mapInArrow(scan, schema)

@@ -12,13 +12,15 @@ its time buckets instead of landing in one task.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventlens.operators.scan import KeyScanner, ship_by_value, sorted_scan
 from eventlens.operators.windows import duration_ms
 
+ship_by_value(__name__)
+
 LOGIN_ORDER = ["ts", "event_type", "ip"]
 
 
@@ -86,35 +88,36 @@ BURST_SCHEMA = T.StructType([
 ])
 
 
-def _scan_bursts(span_us: int, min_failures: int, failure: str):
-    def scan(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["t", "event_type", "ip"], na_position="first", kind="mergesort")
-        out = []
-        start = last = None
-        count = 0
-        user = pdf["user_id"].iloc[0]
-        for t, is_fail in zip(pdf["t"].tolist(), (pdf["event_type"] == failure).tolist()):
-            if start is not None and t > start + span_us:
-                if count >= min_failures:
-                    out.append((user, start, last, count))
-                start = None
-            if start is None:
-                if is_fail:
-                    start, last, count = t, t, 1
-            elif is_fail:
-                last, count = t, count + 1
-            else:
-                start = None
-        if start is not None and count >= min_failures:
-            out.append((user, start, last, count))
-        res = pd.DataFrame(out, columns=["user_id", "first", "last", "failures"])
-        return pd.DataFrame({
-            "user_id": res["user_id"].astype("int64"),
-            "first_fail_time": pd.to_datetime(res["first"], unit="us", utc=True),
-            "last_fail_time": pd.to_datetime(res["last"], unit="us", utc=True),
-            "failures": res["failures"].astype("int64"),
-        })
-    return scan
+class BurstScanner(KeyScanner):
+    """Burst state machine over one user's (user_id, t, is_fail) rows in order."""
+
+    def __init__(self, span_us: int, min_failures: int):
+        super().__init__(1)
+        self.span_us, self.min_failures = span_us, min_failures
+
+    def start(self, key):
+        self.user = key[0]
+        self.t0 = None
+
+    def _close(self):
+        if self.t0 is not None and self.count >= self.min_failures:
+            self.emit((self.user, self.t0, self.last, self.count))
+        self.t0 = None
+
+    def step(self, row):
+        t, is_fail = row[1], row[2]
+        if self.t0 is not None and t > self.t0 + self.span_us:
+            self._close()
+        if self.t0 is None:
+            if is_fail:
+                self.t0, self.last, self.count = t, t, 1
+        elif is_fail:
+            self.last, self.count = t, self.count + 1
+        else:
+            self.t0 = None
+
+    def end(self):
+        self._close()
 
 
 def failure_bursts(logins: DataFrame, span="2 seconds", min_failures: int = 2, failure: str = "fail") -> DataFrame:
@@ -125,12 +128,16 @@ def failure_bursts(logins: DataFrame, span="2 seconds", min_failures: int = 2, f
     closes it and is read afresh. Closed bursts with at least ``min_failures``
     failures give user_id, first_fail_time, last_fail_time, failures.
 
-    The scan is sequential per user, so it runs as a grouped pandas function
-    over each user's attempts (only the four needed columns travel to Python).
+    Each burst depends on where the previous one opened, so this is an ordered
+    scan per user (``sorted_scan``): three narrow columns per attempt travel
+    to Python in Arrow batches, and no user's history is held in memory.
     """
     span_us = duration_ms(span) * 1000
-    rows = logins.select("user_id", "event_type", "ip", _micros("ts").alias("t"))
-    return rows.groupBy("user_id").applyInPandas(_scan_bursts(span_us, min_failures, failure), BURST_SCHEMA)
+    rows = logins.select("user_id", _micros("ts").alias("t"), (F.col("event_type") == failure).alias("is_fail"),
+                         "event_type", "ip")
+    order = [F.asc("t"), F.asc_nulls_first("event_type"), F.asc_nulls_first("ip")]
+    return sorted_scan(rows.select("user_id", "t", "is_fail", "event_type", "ip"), ["user_id"], order,
+                       lambda: BurstScanner(span_us, min_failures), BURST_SCHEMA)
 
 
 def followed_by(events: DataFrame, key: str, first: str, second: str, within,

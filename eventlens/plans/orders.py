@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from eventlens.operators import payments as P
 from eventlens.operators import sequences as S
 from eventlens.session import use_utc
 from eventlens.sources import tables
+from eventlens.session import default_output_dir
 from eventlens.sources.sinks import route
 
 
@@ -43,8 +46,8 @@ def order_pay_within_timeout(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_status_routed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Final statuses written to one output per status, computed once; returns their union."""
     status = P.payment_status(_orders(spark, data_dir), "15 minutes")
-    return route(spark, status, "status", ["paid", "paid_late", "timeout", "pay_without_create"],
-                 output_dir, name="order_status_routed")
+    out = output_dir or default_output_dir(spark, "order_status_routed", data_dir)
+    return route(spark, status, "status", os.path.join(out, "status"))
 
 
 def pay_receipt_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ session time zone is pinned to UTC before those steps run.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -24,12 +25,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
     Read from ``spark.checkpoint.dir`` (or the SparkContext checkpoint folder).
-    The library never invents a machine-local folder: on a cluster every
-    executor must see this path, so the deployment has to name it.
+    On a cluster every executor must see this path, so the deployment has to
+    name it; only a single-machine ``local`` master falls back to a folder in
+    the system temp directory, named after the application.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.startswith("local"):
+        path = os.path.join(tempfile.gettempdir(), f"eventlens-{spark.sparkContext.applicationId}")
     if not path:
         raise ValueError(
             "spark.checkpoint.dir is not set; name a folder that every executor "
@@ -43,6 +47,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_dir(spark), "eventlens", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def default_output_dir(spark: SparkSession, job: str, input_dir: str) -> str:
+    """Stable output folder of a job for an input, below the shared folder.
+
+    Stable, so that a rerun lands next to (and supersedes) the earlier run and
+    a restarted stream finds its checkpoint.
+    """
+    tag = uuid.uuid5(uuid.NAMESPACE_URL, os.path.abspath(input_dir)).hex[:12]
+    return os.path.join(shared_dir(spark), "eventlens", "jobs", job, tag)
+
+
 def ensure_spark_checkpoint_dir(spark: SparkSession) -> None:
     """Point ``SparkContext`` checkpoints at the shared folder, for ``df.checkpoint()``."""
     if not spark.sparkContext.getCheckpointDir():

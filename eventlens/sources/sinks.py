@@ -1,64 +1,94 @@
-"""Sinks: result tables, routed outputs and message publishing.
+"""Sinks: versioned result tables, routed outputs and message publishing.
 
-Every batch write replaces its target (``mode("overwrite")``), so rerunning a
-job replaces its earlier outputs instead of adding duplicates.
+A batch result table is a folder holding one sub-folder per run,
+``run-<epoch ms>-<id>``; the newest run is the table's current content. A
+rerun therefore replaces what readers see, without adding duplicates and
+without deleting anything: earlier runs stay until an operator removes them.
 """
 
 from __future__ import annotations
 
 import os
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.session import scratch_path
 
+def _run_folder() -> str:
+    return f"run-{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
 
-def write_results(df: DataFrame, path: str, format: str = "parquet", partition_by=None) -> None:
-    """Write a result, replacing what the path held before."""
-    writer = df.write.mode("overwrite").format(format)
+
+def write_version(df: DataFrame, table_dir: str, format: str = "parquet", partition_by=None) -> str:
+    """Write ``df`` as a new run of the table at ``table_dir``; returns the run's path."""
+    path = os.path.join(table_dir, _run_folder())
+    writer = df.write.mode("errorifexists").format(format)
     if partition_by:
         writer = writer.partitionBy(*([partition_by] if isinstance(partition_by, str) else partition_by))
     writer.save(path)
-
-
-def read_results(spark: SparkSession, path: str, format: str = "parquet") -> DataFrame:
+    return path
+
+
+def _fs_list(spark: SparkSession, path: str) -> list[str]:
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(jpath):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory()]
+
+
+def latest_version(spark: SparkSession, table_dir: str) -> str | None:
+    """Path of the newest complete run of a table, or None."""
+    runs = sorted(n for n in _fs_list(spark, table_dir) if n.startswith("run-"))
+    for name in reversed(runs):
+        path = os.path.join(table_dir, name)
+        jvm = spark.sparkContext._jvm
+        marker = jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS"))
+        if marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker):
+            return path
+    return None
+
+
+def read_table_dir(spark: SparkSession, table_dir: str, format: str = "parquet") -> DataFrame:
+    """The current content of a versioned table."""
+    path = latest_version(spark, table_dir)
+    if path is None:
+        raise FileNotFoundError(f"no complete run under {table_dir}")
     return spark.read.format(format).load(path)
 
 
-def route(spark: SparkSession, df: DataFrame, by: str, values: list[str], output_dir: str | None = None,
-          name: str = "routed") -> DataFrame:
+def route(spark: SparkSession, df: DataFrame, by: str, table_dir: str) -> DataFrame:
     """Send each row to the output named by its ``by`` value, computing ``df`` once.
 
-    One partitioned write produces one folder per value (``<by>=<value>``), so
-    the rows are computed in a single job; values outside ``values`` are
-    written too, under their own folder. Returns the union of the outputs with
-    the original column order.
+    One partitioned write produces one folder per value (``<by>=<value>``)
+    inside a new run of ``table_dir``, so the rows are computed in a single
+    job. Returns the union of the outputs in the original column order.
     """
-    path = output_dir or scratch_path(spark, name)
-    write_results(df, path, partition_by=by)
-    cols = df.columns
+    path = write_version(df, table_dir, partition_by=by)
     out = spark.read.option("basePath", path).parquet(path)
-    return out.select(*[F.col(c).cast(df.schema[c].dataType) if c == by else F.col(c) for c in cols])
+    return out.select(*[F.col(c).cast(df.schema[c].dataType) if c == by else F.col(c) for c in df.columns])
 
 
-def routed_output(spark: SparkSession, path: str, by: str, value: str) -> DataFrame:
-    """Read one routed output back."""
-    return spark.read.parquet(os.path.join(path, f"{by}={value}"))
+def routed_output(spark: SparkSession, run_path: str, by: str, value: str) -> DataFrame:
+    """Read one routed output of a run back."""
+    return spark.read.parquet(os.path.join(run_path, f"{by}={value}"))
 
 
-def publish_lines(df: DataFrame, value_col: str = "line", format: str = "kafka", path: str | None = None,
-                  **options) -> None:
+def publish_lines(df: DataFrame, value_col: str = "line", format: str = "kafka", table_dir: str | None = None,
+                  **options) -> str | None:
     """Publish one keyless message per row whose value is ``value_col`` unchanged.
 
-    ``format="kafka"`` needs the Kafka connector and a ``topic`` plus
-    ``kafka.bootstrap.servers`` option; ``format="text"`` writes the messages as
-    lines of text files under ``path`` (replacing earlier output), for places
-    with no broker.
+    ``format="kafka"`` needs the Kafka connector plus ``topic`` and
+    ``kafka.bootstrap.servers`` options. ``format="text"`` writes the messages
+    as lines of text files in a new run of ``table_dir``, for places with no
+    broker; the run's path is returned.
     """
     out = df.select(F.col(value_col).cast("string").alias("value"))
-    writer = out.write.format(format).options(**options)
     if format == "kafka":
-        writer.save()
-    else:
-        writer.mode("overwrite").save(path)
+        out.write.format("kafka").options(**options).save()
+        return None
+    path = os.path.join(table_dir, _run_folder())
+    out.write.mode("errorifexists").options(**options).format(format).save(path)
+    return path
