@@ -152,24 +152,36 @@ def sliding_top_k(df: DataFrame, key: str, k: int, size="1 hour", slide="5 secon
             "window_end", "rank", key, count_name
         )
     n = size_ms // slide_ms
+    ranked = top_k_from_panes(pane_counts(df, [key], slide, ts), key, k, n, blocks_per_window)
+    return ranked.select(
+        F.timestamp_millis(F.col("w") * slide_ms).alias("window_end"),
+        "rank",
+        key,
+        F.col("cnt").alias(count_name),
+    )
+
+
+def top_k_from_panes(panes: DataFrame, key: str, k: int, n: int, blocks_per_window: int = 6) -> DataFrame:
+    """Top ``k`` keys per window end from pane counts (key, p, c): w, rank, key, cnt.
+
+    ``w`` is the window end in slide units and ``n = size / slide``. Windows
+    whose panes are only partly present get partial counts; callers that pass
+    a pane range keep only the window ends that range fully covers.
+    """
     B = max(1, n // max(1, blocks_per_window))
     # Lower bound per block from the core panes every window of the block covers:
     # pane p lies in window end e iff e - n <= p <= e - 1, so block b's core is
     # [b*B + B - 1 - n, b*B - 1], and pane p is core for b in [ceil((p+1)/B), floor((p+n+1-B)/B)].
-    panes = pane_counts(df, [key], slide, ts)
     core = panes.select(
         key, "c",
         F.explode(F.sequence(
             F.ceil((F.col("p") + 1) / B).cast("bigint"),
             F.floor((F.col("p") + n + 1 - B) / B).cast("bigint"),
         )).alias("b"),
-    ) if n + 1 - B >= 1 else None
-    if core is not None:
-        core_counts = core.groupBy("b", key).agg(F.sum("c").alias("cc"))
-        kth = top_n_per_group(core_counts, ["b"], [F.desc("cc")], k).filter(F.col("rank") == k)
-        bound = kth.select("b", F.col("cc").alias("lb"))
-    else:
-        bound = None
+    )
+    core_counts = core.groupBy("b", key).agg(F.sum("c").alias("cc"))
+    kth = top_n_per_group(core_counts, ["b"], [F.desc("cc")], k).filter(F.col("rank") == k)
+    bound = kth.select("b", F.col("cc").alias("lb"))
 
     # Segments of constant count, cut into per-block pieces and pruned.
     seg = segments_from_panes(panes, [key], n)
@@ -178,18 +190,11 @@ def sliding_top_k(df: DataFrame, key: str, k: int, size="1 hour", slide="5 secon
         F.explode(F.sequence(F.floor(F.col("e") / B).cast("bigint"),
                              F.floor((F.col("e_next") - 1) / B).cast("bigint"))).alias("b"),
     )
-    if bound is not None:
-        pieces = pieces.join(bound, "b", "left").filter(F.col("cnt") >= F.coalesce(F.col("lb"), F.lit(0)))
+    pieces = pieces.join(bound, "b", "left").filter(F.col("cnt") >= F.coalesce(F.col("lb"), F.lit(0)))
     lo = F.greatest(F.col("e"), F.col("b") * B)
     hi = F.least(F.col("e_next"), (F.col("b") + 1) * B) - 1
     ends = pieces.select(key, "cnt", F.explode(F.sequence(lo, hi)).alias("w"))
-    ranked = top_n_per_group(ends, ["w"], [F.desc("cnt"), F.asc(key)], k)
-    return ranked.select(
-        F.timestamp_millis(F.col("w") * slide_ms).alias("window_end"),
-        "rank",
-        key,
-        F.col("cnt").alias(count_name),
-    )
+    return top_n_per_group(ends, ["w"], [F.desc("cnt"), F.asc(key)], k)
 
 
 def top_n_per_group(df: DataFrame, group_cols, order_cols, n: int, rank_col: str = "rank") -> DataFrame:
