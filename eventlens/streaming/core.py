@@ -62,7 +62,7 @@ def marker_rows(table: str, seconds: int) -> list[tuple]:
     if table == "login_events":
         return [(MARKER_KEY, None, MARKER_TEXT, seconds)]
     if table == "order_events":
-        return [(MARKER_KEY, MARKER_TEXT, MARKER_TEXT + "-pay", seconds)]
+        return [(MARKER_KEY, "create", MARKER_TEXT + "-pay", seconds)]
     if table == "receipts":
         return [(MARKER_TEXT + "-receipt", MARKER_TEXT, seconds)]
     raise ValueError(table)
@@ -80,9 +80,15 @@ def marker_dir(out_dir: str, table: str) -> str:
 
 def table_stream(spark: SparkSession, data_dir: str, table: str, out_dir: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """The table as a stream of raw rows, unioned with the job's marker stream."""
+    """The table as a stream of raw rows, unioned with the job's marker stream.
+
+    ``max_files_per_trigger`` (or the session setting
+    ``eventlens.stream.maxFilesPerTrigger``) bounds each micro-batch's input.
+    """
     schema = TABLE_SCHEMAS[table]
     reader = spark.readStream.schema(schema)
+    if max_files_per_trigger is None:
+        max_files_per_trigger = spark.conf.get("eventlens.stream.maxFilesPerTrigger", None)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     main = reader.parquet(_table_glob(data_dir, table))

@@ -16,6 +16,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventlens.functions.columns import BITMAP_BITS, BITMAP_SEED, hash_position, seconds_to_ts
 from eventlens.operators.marketing import exclude_behavior
@@ -24,7 +25,17 @@ from eventlens.operators.traffic import only_behavior
 from eventlens.operators.windows import duration_ms
 from eventlens.session import default_output_dir, use_utc
 from eventlens.sources import parsers
-from eventlens.streaming.core import MARKER_SECONDS, log_read, log_write, path_exists, run_to_end, table_stream
+from eventlens.streaming import rules
+from eventlens.streaming.core import (
+    MARKER_KEY,
+    MARKER_SECONDS,
+    log_read,
+    log_write,
+    path_exists,
+    run_to_end,
+    table_stream,
+)
+from eventlens.streaming.ordered import apply_rule
 from eventlens.streaming.windows import (
     counts_compute,
     latest_results,
@@ -294,3 +305,172 @@ def marketing_total_job(spark: SparkSession, data_dir: str, output_dir: str | No
     res = latest_results(spark, root, "events bigint, w bigint", slide_ms)
     return res.select(F.timestamp_millis((F.col("w") - n) * slide_ms).alias("window_start"),
                       F.timestamp_millis(F.col("w") * slide_ms).alias("window_end"), "events")
+
+
+# -- per-key rules in event-time order ----------------------------------------
+
+def _rule_job(spark, out, name, events, keys, rule, sort_key, schema, tables, end_of_input, ordered=True,
+              partition_by=None, times=(MARKER_SECONDS,)):
+    result = apply_rule(events, keys, rule, sort_key, schema, ordered)
+    path = os.path.join(out, name)
+    run_to_end(spark, _file_sink(result, path, os.path.join(out, "_checkpoints", name), partition_by=partition_by),
+               out, tables, times=times, end_of_input=end_of_input)
+    return path
+
+
+def _login_stream(spark, data_dir, out, delay):
+    raw = table_stream(spark, data_dir, "login_events", out)
+    ts = seconds_to_ts("ts")
+    return raw.select("user_id", "event_type", "ip", ts.alias("ts")).withWatermark("ts", delay).select(
+        "user_id", F.unix_millis("ts").alias("t"), "event_type", "ip", "ts")
+
+
+LOGIN_ALERT_SCHEMA = T.StructType([
+    T.StructField("user_id", T.LongType()), T.StructField("first_fail_time", T.TimestampType()),
+    T.StructField("last_fail_time", T.TimestampType()), T.StructField("message", T.StringType())])
+BURST_SCHEMA = T.StructType([
+    T.StructField("user_id", T.LongType()), T.StructField("first_fail_time", T.TimestampType()),
+    T.StructField("last_fail_time", T.TimestampType()), T.StructField("failures", T.LongType())])
+
+
+def login_failures_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None, delay="5 seconds",
+                          end_of_input: bool = True) -> DataFrame:
+    """Warnings for a failure following the user's previous attempt, also failed, within 2 s.
+
+    Each user's attempts wait in state until the watermark (``delay`` of
+    disorder) passes them, then are matched in event-time order; a warning is
+    appended once and never revised.
+    """
+    out = _out(spark, "login_failures_stream", data_dir, output_dir)
+    events = _login_stream(spark, data_dir, out, delay)
+    path = _rule_job(spark, out, "alerts", events, ["user_id"], rules.AdjacentFailures, rules.login_order,
+                     LOGIN_ALERT_SCHEMA, ["login_events"], end_of_input)
+    return _read_sink(spark, path, "user_id bigint, first_fail_time timestamp, last_fail_time timestamp, "
+                                   "message string")
+
+
+def login_failure_bursts_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None,
+                                delay="5 seconds", end_of_input: bool = True) -> DataFrame:
+    """Failure bursts per user, each emitted once the watermark passes its first failure plus 2 s."""
+    out = _out(spark, "login_failure_bursts_stream", data_dir, output_dir)
+    events = _login_stream(spark, data_dir, out, delay)
+    path = _rule_job(spark, out, "bursts", events, ["user_id"], rules.FailureBursts, rules.login_order,
+                     BURST_SCHEMA, ["login_events"], end_of_input)
+    return _read_sink(spark, path, "user_id bigint, first_fail_time timestamp, last_fail_time timestamp, "
+                                   "failures bigint")
+
+
+def _order_stream(spark, data_dir, out, only_create_pay=True):
+    raw = table_stream(spark, data_dir, "order_events", out)
+    if only_create_pay:
+        raw = raw.filter(F.col("event_type").isin("create", "pay"))
+    return raw.select("order_id", "event_type", "tx_id", seconds_to_ts("ts").alias("ts")).withWatermark(
+        "ts", "1 millisecond").select("order_id", F.unix_millis("ts").alias("t"), "event_type", "tx_id", "ts")
+
+
+def order_pay_within_timeout_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None,
+                                    end_of_input: bool = True) -> DataFrame:
+    """Each create paired with the order's next pay within 15 minutes; timeouts to a side output.
+
+    Matched rows go out when the pay is released; a timeout is final once the
+    watermark passes the create time plus 15 minutes. One folder per status.
+    """
+    out = _out(spark, "order_pay_within_timeout_stream", data_dir, output_dir)
+    schema = T.StructType([
+        T.StructField("order_id", T.LongType()), T.StructField("create_time", T.TimestampType()),
+        T.StructField("pay_time", T.TimestampType()), T.StructField("status", T.StringType())])
+    path = _rule_job(spark, out, "pattern", _order_stream(spark, data_dir, out), ["order_id"], rules.CreateThenPay,
+                     rules.order_order, schema, ["order_events"], end_of_input, partition_by="status")
+    return _read_sink(spark, path, "order_id bigint, create_time timestamp, pay_time timestamp, status string")
+
+
+def order_deadline_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None,
+                          end_of_input: bool = True) -> DataFrame:
+    """One verdict per created order, when event time reaches its deadline or a pay comes first."""
+    out = _out(spark, "order_deadline_stream", data_dir, output_dir)
+    schema = T.StructType([
+        T.StructField("order_id", T.LongType()), T.StructField("status", T.StringType()),
+        T.StructField("deadline", T.TimestampType())])
+    path = _rule_job(spark, out, "verdicts", _order_stream(spark, data_dir, out), ["order_id"],
+                     rules.DeadlineVerdict, rules.order_order, schema, ["order_events"], end_of_input)
+    return _read_sink(spark, path, "order_id bigint, status string, deadline timestamp")
+
+
+def order_status_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None,
+                        end_of_input: bool = True) -> DataFrame:
+    """Status transitions per order as they happen; returns the latest status per order.
+
+    Transitions are appended with a per-order version; the current table is
+    the highest version of each order.
+    """
+    out = _out(spark, "order_status_stream", data_dir, output_dir)
+    schema = T.StructType([
+        T.StructField("order_id", T.LongType()), T.StructField("status", T.StringType()),
+        T.StructField("create_time", T.TimestampType()), T.StructField("pay_time", T.TimestampType()),
+        T.StructField("version", T.LongType())])
+    path = _rule_job(spark, out, "transitions", _order_stream(spark, data_dir, out, False), ["order_id"],
+                     rules.StatusTransitions, rules.order_order, schema, ["order_events"], end_of_input,
+                     ordered=False)
+    log = _read_sink(spark, path, "order_id bigint, status string, create_time timestamp, pay_time timestamp, "
+                                  "version bigint")
+    latest = log.groupBy("order_id").agg(F.max_by(F.struct("status", "create_time", "pay_time"), "version").alias("s"))
+    return latest.filter(F.col("order_id") != MARKER_KEY).select(
+        "order_id", "s.status", "s.create_time", "s.pay_time")
+
+
+def ad_geo_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None, max_clicks: int = 100,
+                  size="1 hour", slide="5 seconds", end_of_input: bool = True) -> DataFrame:
+    """Click cap per user, ad and UTC day, blacklist warnings, and passed clicks per province per sliding window.
+
+    The cap runs as an ordered per-(user, ad, day) rule whose counter expires
+    when its event-time day ends; each micro-batch then logs its warnings and
+    adds its passed clicks to province pane counts, from which the windows that
+    became complete are counted.
+    """
+    out = _out(spark, "ad_geo_stream", data_dir, output_dir)
+    raw = table_stream(spark, data_dir, "ad_clicks", out)
+    clicks = raw.select("user_id", "ad_id", F.btrim("province", F.lit(" ")).alias("province"), "city",
+                        seconds_to_ts("ts").alias("ts")).withWatermark("ts", "1 millisecond").select(
+        "user_id", "ad_id", "province", "city", F.unix_millis("ts").alias("t"),
+        F.floor(F.unix_millis("ts") / rules.DAY_MS).cast("bigint").alias("day"), "ts")
+    schema = T.StructType([
+        T.StructField("kind", T.StringType()), T.StructField("user_id", T.LongType()),
+        T.StructField("ad_id", T.LongType()), T.StructField("province", T.StringType()),
+        T.StructField("city", T.StringType()), T.StructField("ts", T.TimestampType()),
+        T.StructField("day", T.LongType())])
+
+    class Cap(rules.ClickCap):
+        pass
+    Cap.max_clicks = max_clicks
+    capped = apply_rule(clicks, ["user_id", "ad_id", "day"], Cap, rules.click_order, schema)
+    slide_ms = duration_ms(slide)
+    n = duration_ms(size) // slide_ms
+    pane_root, result_root, checkpoint = output_paths(out, "province_clicks")
+    windows = window_batch_handler(spark, ["province"], "province string", n, pane_root, result_root,
+                                   counts_compute(n, "clicks"), revise=False, merge="sum", shift=0)
+    blacklist_root = os.path.join(out, "blacklist")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        warnings = batch.filter((F.col("kind") == "warn") & (F.col("user_id") != MARKER_KEY)).select(
+            "user_id", "ad_id", F.date_from_unix_date(F.col("day").cast("int")).alias("day"),
+            F.col("ts").alias("warning_time"), F.lit(f"Click over {max_clicks} times today").alias("message"))
+        log_write(warnings, blacklist_root, batch_id)
+        panes = batch.filter(F.col("kind") == "pass").groupBy(
+            "province", F.floor(F.unix_millis("ts") / slide_ms).cast("bigint").alias("p")).agg(
+            F.count(F.lit(1)).alias("c"))
+        windows(panes, batch_id)
+
+    def start():
+        return capped.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).outputMode("append")
+    run_to_end(spark, start, out, ["ad_clicks"], times=TWO_MARKERS, end_of_input=end_of_input)
+    res = latest_results(spark, result_root, "province string, clicks bigint, w bigint", slide_ms)
+    return res.select(F.timestamp_millis((F.col("w") - n) * slide_ms).alias("window_start"),
+                      F.timestamp_millis(F.col("w") * slide_ms).alias("window_end"), "province", "clicks")
+
+
+def ad_geo_blacklist(spark: SparkSession, data_dir: str, output_dir: str | None = None, **params) -> DataFrame:
+    """The blacklist side output of ``ad_geo_stream`` (running the job if needed)."""
+    ad_geo_stream(spark, data_dir, output_dir, **params)
+    out = _out(spark, "ad_geo_stream", data_dir, output_dir)
+    return log_read(spark, os.path.join(out, "blacklist"),
+                    "user_id bigint, ad_id bigint, day date, warning_time timestamp, message string").drop("_batch")

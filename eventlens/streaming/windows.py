@@ -44,19 +44,24 @@ def _pane_schema(keys_ddl: str) -> str:
     return f"{keys_ddl}, p bigint, c bigint" if keys_ddl else "p bigint, c bigint"
 
 
-def _current_panes(log: DataFrame, keys: list[str]) -> DataFrame:
-    """Latest logged count per pane."""
-    latest = F.max_by(F.col("c"), F.col("_batch"))
-    return log.groupBy(*keys, "p").agg(latest.alias("c"))
+def _current_panes(log: DataFrame, keys: list[str], merge: str = "latest") -> DataFrame:
+    """Count per pane: the latest logged count, or the sum of logged partial counts."""
+    agg = F.max_by(F.col("c"), F.col("_batch")) if merge == "latest" else F.sum("c")
+    return log.groupBy(*keys, "p").agg(agg.alias("c"))
 
 
 def window_batch_handler(spark: SparkSession, keys: list[str], keys_ddl: str, n: int, pane_root: str,
                          result_root: str, compute: Callable[[DataFrame, list[str]], DataFrame],
-                         revise: bool) -> Callable[[DataFrame, int], None]:
+                         revise: bool, merge: str = "latest", shift: int | None = None
+                         ) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` function: log panes, then compute the due windows.
 
     ``compute(panes, keys)`` turns pane counts into rows keyed by a window end
     ``w`` (slide units); only rows with ``w`` in the due set are kept.
+    ``merge="sum"`` adds up partial pane counts logged by several batches (for
+    rows released by a stateful step rather than closed panes), and ``shift``
+    sets the frontier to the newest pane plus ``shift`` (default: 1 when panes
+    arrive closed, 0 when revising).
     """
     schema = _pane_schema(keys_ddl)
 
@@ -70,15 +75,15 @@ def window_batch_handler(spark: SparkSession, keys: list[str], keys_ddl: str, n:
         ).first()
         if stats["cur"] is None:
             return
-        shift = 0 if revise else 1
-        prev = None if stats["prev"] is None else stats["prev"] + shift
-        cur = stats["cur"] + shift
+        step = (0 if revise else 1) if shift is None else shift
+        prev = None if stats["prev"] is None else stats["prev"] + step
+        cur = stats["cur"] + step
         lo = prev
         if revise and prev is not None and stats["changed_min"] is not None:
             lo = min(prev, stats["changed_min"])
         if lo is not None and cur <= lo:
             return
-        panes = _current_panes(log, keys)
+        panes = _current_panes(log, keys, merge)
         if lo is not None:
             panes = panes.filter(F.col("p") >= lo + 1 - n)
         panes = panes.filter(F.col("p") < cur)
