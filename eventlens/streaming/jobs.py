@@ -45,7 +45,11 @@ from eventlens.streaming.windows import (
     window_batch_handler,
 )
 
-MARKER_TS = F.timestamp_seconds(F.lit(MARKER_SECONDS))
+
+
+def _before_marker(col: str):
+    return F.col(col) < F.timestamp_seconds(F.lit(MARKER_SECONDS))
+
 TWO_MARKERS = (MARKER_SECONDS, MARKER_SECONDS + 7200)
 
 
@@ -88,7 +92,7 @@ def page_views_stream(spark: SparkSession, data_dir: str, output_dir: str | None
     run_to_end(spark, _file_sink(counts, path, os.path.join(out, "_checkpoints", "page_views")),
                out, ["behavior_events"], end_of_input=end_of_input)
     schema = "window_start timestamp, window_end timestamp, page_views bigint"
-    return _read_sink(spark, path, schema).filter(F.col("window_start") < MARKER_TS)
+    return _read_sink(spark, path, schema).filter(_before_marker("window_start"))
 
 
 def unique_visitors_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None,
@@ -108,7 +112,7 @@ def unique_visitors_stream(spark: SparkSession, data_dir: str, output_dir: str |
     run_to_end(spark, _file_sink(per_hour, path, os.path.join(out, "_checkpoints", "unique_visitors")),
                out, ["behavior_events"], end_of_input=end_of_input)
     schema = "window_start timestamp, window_end timestamp, visitors bigint"
-    return _read_sink(spark, path, schema).filter(F.col("window_start") < MARKER_TS)
+    return _read_sink(spark, path, schema).filter(_before_marker("window_start"))
 
 
 def running_visitors_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None,
@@ -139,7 +143,7 @@ def running_visitors_stream(spark: SparkSession, data_dir: str, output_dir: str
     log = log_read(spark, root, "window_start timestamp, window_end timestamp, bucket bigint, bits_set bigint")
     latest = log.groupBy("window_start", "window_end", "bucket").agg(F.max_by("bits_set", "_batch").alias("n"))
     return (latest.groupBy("window_start", "window_end").agg(F.sum("n").cast("bigint").alias("so_far"))
-            .filter(F.col("window_start") < MARKER_TS))
+            .filter(_before_marker("window_start")))
 
 
 # -- stream-stream joins ----------------------------------------------------
