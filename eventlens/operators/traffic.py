@@ -97,32 +97,31 @@ def running_hashed_visitors(pv: DataFrame, size="1 hour", bits: int = BITMAP_BIT
     """After every page view, the so-far count of distinct positions in its window.
 
     Order within a window is (ts, user_id); rows equal in both share a value.
-    A position counts from its first (ts, user_id) in the window. The running
-    total is built in two levels so that no task holds a whole window: a count
-    of new positions per (window, second) with a prefix sum over the window's
+    A position counts from its first (ts, user_id) in the window. Repeated
+    views collapse to one row with a multiplicity first. The running total is
+    built in two levels so that no task holds a whole window: a count of new
+    positions per (window, second) with a prefix sum over the window's
     seconds, plus a prefix within each second over its users.
     """
     rows = pv.filter(F.col("user_id").isNotNull() & F.col("ts").isNotNull()).select(
         _hour("ts", size), "user_id", "ts",
         F.unix_seconds("ts").alias("sec"), F.unix_micros("ts").alias("t"))
-    first_seen = rows.groupBy("_start", hash_position("user_id", bits, seed).alias("pos")).agg(
-        F.min(F.struct("t", "user_id")).alias("first"))
-    new_at = first_seen.select(
-        "_start", F.col("first.t").alias("t"), F.col("first.user_id").alias("user_id"), F.lit(1).alias("new"))
-    pairs = (rows.select("_start", "sec", "t", "user_id").distinct()
-             .join(new_at, ["_start", "t", "user_id"], "left")
-             .withColumn("new", F.coalesce("new", F.lit(0))))
-    per_second = pairs.groupBy("_start", "sec").agg(F.sum("new").alias("new_sec"))
+    # Distinct (time, user) with a multiplicity: repeats collapse before any sort.
+    views = rows.groupBy("_start", "sec", "t", "ts", "user_id").agg(F.count(F.lit(1)).alias("_m"))
+    w_pos = Window.partitionBy("_start", "_pos").orderBy("t", "user_id")
+    marked = views.withColumn("_pos", hash_position("user_id", bits, seed)).withColumn(
+        "new", (F.row_number().over(w_pos) == 1).cast("int"))
+    per_second = marked.groupBy("_start", "sec").agg(F.sum("new").alias("new_sec"))
     w_hour = Window.partitionBy("_start").orderBy("sec")
     before = per_second.select(
         "_start", "sec", (F.sum("new_sec").over(w_hour) - F.col("new_sec")).alias("before"))
     w_sec = (Window.partitionBy("_start", "sec").orderBy("t", "user_id")
              .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    within = pairs.select("_start", "sec", "t", "user_id",
-                          F.sum("new").over(w_sec).alias("within"))
+    within = marked.select("_start", "sec", "ts", "user_id", "_m", F.sum("new").over(w_sec).alias("within"))
     so_far = within.join(before, ["_start", "sec"]).select(
-        "_start", "t", "user_id", (F.col("before") + F.col("within")).cast("bigint").alias("so_far"))
-    out = rows.join(so_far, ["_start", "t", "user_id"]).select("_start", "user_id", "ts", "so_far")
+        "_start", "user_id", "ts", "_m", (F.col("before") + F.col("within")).cast("bigint").alias("so_far"))
+    out = so_far.select("_start", "user_id", "ts", "so_far",
+                        F.explode(F.array_repeat(F.lit(0), F.col("_m").cast("int"))).alias("_r")).drop("_r")
     return _with_bounds(out, size)
 
 

@@ -168,6 +168,11 @@ def top_k_from_panes(panes: DataFrame, key: str, k: int, n: int, blocks_per_wind
     whose panes are only partly present get partial counts; callers that pass
     a pane range keep only the window ends that range fully covers.
     """
+    if n < 8 * blocks_per_window:
+        # Short windows: expanding every run costs less than computing the bounds.
+        seg = segments_from_panes(panes, [key], n)
+        ends = seg.select(key, "cnt", F.explode(F.sequence("e", F.col("e_next") - 1)).alias("w"))
+        return top_n_per_group(ends, ["w"], [F.desc("cnt"), F.asc(key)], k)
     B = max(1, n // max(1, blocks_per_window))
     # Lower bound per block from the core panes every window of the block covers:
     # pane p lies in window end e iff e - n <= p <= e - 1, so block b's core is

@@ -472,7 +472,7 @@ def ad_geo_stream(spark: SparkSession, data_dir: str, output_dir: str | None = N
                       F.timestamp_millis(F.col("w") * slide_ms).alias("window_end"), "province", "clicks")
 
 
-def ad_geo_blacklist(spark: SparkSession, data_dir: str, output_dir: str | None = None, **params) -> DataFrame:
+def ad_geo_stream_blacklist(spark: SparkSession, data_dir: str, output_dir: str | None = None, **params) -> DataFrame:
     """The blacklist side output of ``ad_geo_stream`` (running the job if needed)."""
     ad_geo_stream(spark, data_dir, output_dir, **params)
     out = _out(spark, "ad_geo_stream", data_dir, output_dir)
