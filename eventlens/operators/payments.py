@@ -77,10 +77,14 @@ def deadline_check(orders: DataFrame, timeout="15 minutes") -> DataFrame:
     return ft.select("order_id", F.when(paid, "paid").otherwise("timeout").alias("status"), deadline.alias("deadline"))
 
 
+def with_transaction(orders: DataFrame) -> DataFrame:
+    """Order rows that carry a transaction id (non-NULL, non-empty); the event type is not tested."""
+    return orders.filter(F.col("tx_id").isNotNull() & (F.col("tx_id") != ""))
+
+
 def pays_of(orders: DataFrame) -> DataFrame:
-    """Order rows that carry a transaction id (non-NULL, non-empty), whatever their type."""
-    return orders.filter(F.col("tx_id").isNotNull() & (F.col("tx_id") != "")).select(
-        "order_id", "tx_id", F.col("ts").alias("pay_time"))
+    """Pays for matching: rows with a transaction id, as (order_id, tx_id, pay_time)."""
+    return with_transaction(orders).select("order_id", "tx_id", F.col("ts").alias("pay_time"))
 
 
 def receipt_rows(receipts: DataFrame) -> DataFrame:

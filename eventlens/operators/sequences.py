@@ -24,8 +24,8 @@ ship_by_value(__name__)
 LOGIN_ORDER = ["ts", "event_type", "ip"]
 
 
-def _micros(ts: str = "ts"):
-    return F.unix_micros(F.col(ts))
+def _micros(ts="ts"):
+    return F.unix_micros(F.col(ts) if isinstance(ts, str) else ts)
 
 
 def adjacent_pairs(df: DataFrame, key: str, within, order_cols: list[str], payload: list[str]) -> DataFrame:
@@ -50,6 +50,30 @@ def adjacent_pairs(df: DataFrame, key: str, within, order_cols: list[str], paylo
     return paired.filter((F.col("_shift") == 0) & F.col("prev").isNotNull()).select(key, "prev", "cur")
 
 
+def match_next(df: DataFrame, key: str, first, second, within, order_cols: list[str] | None = None,
+               payload: list[str] | None = None) -> DataFrame:
+    """Two adjacent events of one key: one matching ``first``, the next matching ``second``.
+
+    ``first`` and ``second`` are boolean Columns over the input rows. The
+    second must come less than ``within`` after the first; events in between
+    are not skipped, so any other event breaks the pattern. Matches overlap.
+    Returns ``key, first, second`` as structs of ``payload`` columns (default:
+    all columns but the key).
+    """
+    order_cols = order_cols or ["ts"]
+    payload = payload or [c for c in df.columns if c != key]
+    limit = duration_ms(within) * 1000
+    flagged = df.withColumn("_is_first", first).withColumn("_is_second", second)
+    pairs = adjacent_pairs(flagged, key, within, order_cols, payload + ["_is_first", "_is_second"])
+    ok = (F.col("prev._is_first") & F.col("cur._is_second")
+          & (_micros(F.col(f"cur.{order_cols[0]}")) - _micros(F.col(f"prev.{order_cols[0]}")) < limit))
+    return pairs.filter(ok).select(
+        key,
+        F.struct(*[F.col(f"prev.{c}").alias(c) for c in payload]).alias("first"),
+        F.struct(*[F.col(f"cur.{c}").alias(c) for c in payload]).alias("second"),
+    )
+
+
 def failure_pairs(logins: DataFrame, within="2 seconds", failure: str = "fail", key: str = "user_id") -> DataFrame:
     """Adjacent attempts of one user that are both failures, less than ``within`` apart.
 
@@ -58,14 +82,13 @@ def failure_pairs(logins: DataFrame, within="2 seconds", failure: str = "fail",
     quick failures give two pairs. Returns user_id, first_attempt, second_attempt
     (structs of ip, ts).
     """
-    limit = duration_ms(within) * 1000
-    pairs = adjacent_pairs(logins, key, within, LOGIN_ORDER, ["ip", "ts", "event_type"])
-    ok = ((F.col("prev.event_type") == failure) & (F.col("cur.event_type") == failure)
-          & (_micros("cur.ts") - _micros("prev.ts") < limit))
-    return pairs.filter(ok).select(
+    is_fail = F.col("event_type") == failure
+    pairs = match_next(logins.select(key, "ip", "ts", "event_type"), key, is_fail, is_fail, within,
+                       LOGIN_ORDER, ["ip", "ts", "event_type"])
+    return pairs.select(
         key,
-        F.struct(F.col("prev.ip").alias("ip"), F.col("prev.ts").alias("ts")).alias("first_attempt"),
-        F.struct(F.col("cur.ip").alias("ip"), F.col("cur.ts").alias("ts")).alias("second_attempt"),
+        F.struct(F.col("first.ip").alias("ip"), F.col("first.ts").alias("ts")).alias("first_attempt"),
+        F.struct(F.col("second.ip").alias("ip"), F.col("second.ts").alias("ts")).alias("second_attempt"),
     )
 
 

@@ -95,16 +95,34 @@ def rejected_rows(annotated: DataFrame, source: str | Column) -> DataFrame:
     )
 
 
-def parse_feed(lines: DataFrame, feed: str) -> DataFrame:
-    """Valid typed rows of one feed; ``lines`` may hold other feeds, which are skipped."""
+def _on_error(annotated: DataFrame, columns: list[str], on_error: str) -> DataFrame:
+    if on_error == "drop":
+        return valid_rows(annotated, columns)
+    if on_error == "keep":
+        return annotated.select(*columns, "line", "reason")
+    if on_error == "fail":
+        failed = F.raise_error(F.concat(F.lit("malformed line ("), F.col("reason"), F.lit("): "), F.col("line")))
+        return annotated.select(
+            *[F.when(F.col("reason").isNull(), F.col(c)).otherwise(failed.cast(annotated.schema[c].dataType))
+              .alias(c) for c in columns])
+    raise ValueError(f"on_error must be 'drop', 'keep' or 'fail', not {on_error!r}")
+
+
+def parse_feed(lines: DataFrame, feed: str, on_error: str = "drop") -> DataFrame:
+    """Typed rows of one feed; ``lines`` may hold other feeds, which are skipped.
+
+    ``on_error``: "drop" skips rejected lines (quarantine them with
+    ``rejected_rows``), "keep" returns every line with its ``reason``, "fail"
+    stops the job at the first rejected line.
+    """
     if "feed" in lines.columns:
         lines = lines.filter(F.col("feed") == feed)
-    return valid_rows(annotate_feed(lines, feed), feed_columns(feed))
+    return _on_error(annotate_feed(lines, feed), feed_columns(feed), on_error)
 
 
-def parse_access_log(lines: DataFrame) -> DataFrame:
-    """Valid typed requests of an access log."""
-    return valid_rows(annotate_access_log(lines), ACCESS_COLUMNS)
+def parse_access_log(lines: DataFrame, on_error: str = "drop") -> DataFrame:
+    """Typed requests of an access log; ``on_error`` as in ``parse_feed``."""
+    return _on_error(annotate_access_log(lines), ACCESS_COLUMNS, on_error)
 
 
 def feed_rejects(lines: DataFrame) -> DataFrame:

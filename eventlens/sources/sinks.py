@@ -30,6 +30,22 @@ def write_version(df: DataFrame, table_dir: str, format: str = "parquet", partit
     return path
 
 
+def write_results(df: DataFrame, table_dir: str | None = None, format: str = "parquet", label: str | None = None,
+                  preview_rows: int = 20) -> str | None:
+    """Emit a batch result: as a new run of a table, or labelled on the console.
+
+    ``format="console"`` prints ``label`` and a preview of at most
+    ``preview_rows`` rows (never the whole result); other formats write a new
+    run under ``table_dir`` and return its path.
+    """
+    if format == "console":
+        if label:
+            print(label)
+        df.show(preview_rows, truncate=False)
+        return None
+    return write_version(df, table_dir, format=format)
+
+
 def _fs_list(spark: SparkSession, path: str) -> list[str]:
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -98,6 +98,15 @@ def table_stream(spark: SparkSession, data_dir: str, table: str, out_dir: str,
     return main.unionByName(markers)
 
 
+def with_event_time(df: DataFrame, col: str = "ts", delay: str = "1 millisecond") -> DataFrame:
+    """Declare ``col`` the event time with a watermark ``delay`` of allowed disorder.
+
+    In-order input still needs a positive delay: a row whose time equals the
+    watermark would otherwise be treated as late.
+    """
+    return df.withWatermark(col, delay)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -77,3 +77,13 @@ def test_access_log(spark):
     assert [(r.user_id, r.method, r.url) for r in good] == [("-", "GET", "/item/42"), ("-", "POST", "/a?b=c")]
     assert _epoch(good[0].ts) == 1700000000
     assert parsers.access_rejects(df).count() == 5
+
+
+def test_on_error_modes(spark):
+    import pytest
+    df = _lines(spark, "receipt", ["tx1,wechat,100", "tx1,wechat"])
+    assert parsers.parse_feed(df, "receipt").count() == 1
+    kept = parsers.parse_feed(df, "receipt", on_error="keep").collect()
+    assert sorted(r.reason or "" for r in kept) == ["", "fewer than 3 fields"]
+    with pytest.raises(Exception, match="malformed line"):
+        parsers.parse_feed(df, "receipt", on_error="fail").collect()

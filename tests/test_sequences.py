@@ -116,3 +116,11 @@ def test_followed_by_rules(spark):
                  for r in S.followed_by(df, "order_id", "create", "pay", "15 minutes").collect())
     assert got == [(1, 0, 899, True), (2, 0, None, False), (3, 10, None, False), (4, 0, 20, True),
                    (4, 5, 20, True), (6, 0, 0, True), (7, 0, None, False)]
+
+
+def test_match_next_generic_pattern(spark):
+    rows = [(1, "a", "create", 0), (1, "a", "pay", 5), (1, "a", "pay", 6), (2, "b", "create", 0), (2, "b", "pay", 20)]
+    df = _logins(spark, rows)
+    got = S.match_next(df, "user_id", F.col("event_type") == "create", F.col("event_type") == "pay", "10 seconds",
+                       ["ts", "event_type", "ip"], ["ip", "ts"]).collect()
+    assert [(r.user_id, _sec(r.first.ts), _sec(r.second.ts)) for r in got] == [(1, 0, 5)]
