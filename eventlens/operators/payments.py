@@ -188,10 +188,18 @@ RECONCILE_SCHEMA = T.StructType([
     T.StructField("pay_channel", T.StringType()),
     T.StructField("receipt_time", T.TimestampType()),
 ])
+RECONCILE_COUNTED_SCHEMA = T.StructType(RECONCILE_SCHEMA.fields + [T.StructField("n", T.LongType())])
 
 
 class OneSlotMatcher(KeyScanner):
-    """One waiting row per side over one tx_id's (tx_id, t, side, order_id, pay_channel) rows."""
+    """One waiting row per side over one tx_id's (tx_id, t, side, order_id, pay_channel, m) rows.
+
+    ``m`` identical rows are applied at once. At most one slot is ever filled
+    (a row meeting the other side's waiting row matches it), so a run of m
+    identical rows gives: a match if the other side waits, then each further
+    row displaces the previous one (emitted unmatched) and the last one waits.
+    Emitted rows carry a count ``n`` of identical output rows.
+    """
 
     def __init__(self, tol_us: int):
         super().__init__(1)
@@ -201,14 +209,17 @@ class OneSlotMatcher(KeyScanner):
         self.tx = key[0]
         self.slot = [None, None]
 
-    def _lone(self, side, row):
+    def _lone(self, side, value, n=1):
+        if n <= 0:
+            return
+        t, ident = value
         if side == 0:
-            self.emit((self.tx, "unmatched_pay", row[1], row[0], None, None))
+            self.emit((self.tx, "unmatched_pay", ident, t, None, None, n))
         else:
-            self.emit((self.tx, "unmatched_receipt", None, None, row[1], row[0]))
+            self.emit((self.tx, "unmatched_receipt", None, None, ident, t, n))
 
     def step(self, row):
-        _, t, side, order_id, channel = row
+        _, t, side, order_id, channel, m = row
         for s in (0, 1):
             if self.slot[s] is not None and t - self.slot[s][0] > self.tol_us:
                 self._lone(s, self.slot[s])
@@ -217,13 +228,15 @@ class OneSlotMatcher(KeyScanner):
         other = 1 - side
         if self.slot[other] is not None:
             pay, rec = (mine, self.slot[other]) if side == 0 else (self.slot[other], mine)
-            self.emit((self.tx, "matched", pay[1], pay[0], rec[1], rec[0]))
+            self.emit((self.tx, "matched", pay[1], pay[0], rec[1], rec[0], 1))
             self.slot[other] = None
-        elif self.slot[side] is not None:
+            m -= 1
+            if m == 0:
+                return
+        if self.slot[side] is not None:
             self._lone(side, self.slot[side])
-            self.slot[side] = mine
-        else:
-            self.slot[side] = mine
+        self._lone(side, mine, m - 1)
+        self.slot[side] = mine
 
     def end(self):
         for s in (0, 1):
@@ -244,7 +257,7 @@ def reconcile_one_slot(pays: DataFrame, receipts: DataFrame, tolerance="5 second
     Most tx_ids hold at most one row per side; their outcome is plain column
     logic (one side only: all unmatched; one of each: matched when at most
     ``tolerance`` apart). Only tx_ids with repeats on a two-sided id go through
-    the ordered scan.
+    the ordered scan, and identical rows reach it once with a count.
     """
     tol_us = duration_ms(tolerance) * 1000
     tagged = pays.select(
@@ -282,9 +295,11 @@ def reconcile_one_slot(pays: DataFrame, receipts: DataFrame, tolerance="5 second
                  F.col("r.pay_channel").alias("pay_channel"), rec_ts.alias("receipt_time")),
     ))))
     repeated = sized.filter((F.col("_np") >= 1) & (F.col("_nr") >= 1) & (F.col("_np") + F.col("_nr") > 2))
+    counted = repeated.groupBy("tx_id", "t", "side", "order_id", "pay_channel").agg(F.count(F.lit(1)).alias("m"))
     order = [F.asc("t"), F.asc("side"), F.asc_nulls_first("order_id"), F.asc_nulls_first("pay_channel")]
-    scanned = sorted_scan(repeated.select("tx_id", "t", "side", "order_id", "pay_channel"), ["tx_id"], order,
-                          lambda: OneSlotMatcher(tol_us), RECONCILE_SCHEMA)
+    scanned = sorted_scan(counted.select("tx_id", "t", "side", "order_id", "pay_channel", "m"), ["tx_id"], order,
+                          lambda: OneSlotMatcher(tol_us), RECONCILE_COUNTED_SCHEMA)
+    scanned = scanned.select("*", F.explode(F.array_repeat(F.lit(0), F.col("n").cast("int"))).alias("_r"))
     return one_sided.select(*cols).unionByName(single_rows.select(*cols)).unionByName(scanned.select(*cols))
 
 

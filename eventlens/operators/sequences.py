@@ -112,11 +112,15 @@ BURST_SCHEMA = T.StructType([
 
 
 class BurstScanner(KeyScanner):
-    """Burst state machine over one user's (user_id, t, is_fail) rows in order."""
+    """Burst state machine over one user's (user_id, t, event_type, n) rows in order.
 
-    def __init__(self, span_us: int, min_failures: int):
+    ``n`` identical attempts at one time act together: failures all join the
+    burst they open or extend, and any other attempt cancels as one would.
+    """
+
+    def __init__(self, span_us: int, min_failures: int, failure: str):
         super().__init__(1)
-        self.span_us, self.min_failures = span_us, min_failures
+        self.span_us, self.min_failures, self.failure = span_us, min_failures, failure
 
     def start(self, key):
         self.user = key[0]
@@ -128,14 +132,14 @@ class BurstScanner(KeyScanner):
         self.t0 = None
 
     def step(self, row):
-        t, is_fail = row[1], row[2]
+        t, is_fail, n = row[1], row[2] == self.failure, row[3]
         if self.t0 is not None and t > self.t0 + self.span_us:
             self._close()
         if self.t0 is None:
             if is_fail:
-                self.t0, self.last, self.count = t, t, 1
+                self.t0, self.last, self.count = t, t, n
         elif is_fail:
-            self.last, self.count = t, self.count + 1
+            self.last, self.count = t, self.count + n
         else:
             self.t0 = None
 
@@ -152,15 +156,16 @@ def failure_bursts(logins: DataFrame, span="2 seconds", min_failures: int = 2, f
     failures give user_id, first_fail_time, last_fail_time, failures.
 
     Each burst depends on where the previous one opened, so this is an ordered
-    scan per user (``sorted_scan``): three narrow columns per attempt travel
-    to Python in Arrow batches, and no user's history is held in memory.
+    scan per user (``sorted_scan``). The ip only breaks ties between attempts
+    of one type at one time, which act alike, so attempts are first counted
+    per (user, time, type) with map-side combining: the scan then reads at most
+    one row per distinct time and type of a user, however hot the user is.
     """
     span_us = duration_ms(span) * 1000
-    rows = logins.select("user_id", _micros("ts").alias("t"), (F.col("event_type") == failure).alias("is_fail"),
-                         "event_type", "ip")
-    order = [F.asc("t"), F.asc_nulls_first("event_type"), F.asc_nulls_first("ip")]
-    return sorted_scan(rows.select("user_id", "t", "is_fail", "event_type", "ip"), ["user_id"], order,
-                       lambda: BurstScanner(span_us, min_failures), BURST_SCHEMA)
+    counted = logins.groupBy("user_id", _micros("ts").alias("t"), "event_type").agg(F.count(F.lit(1)).alias("n"))
+    order = [F.asc("t"), F.asc_nulls_first("event_type")]
+    return sorted_scan(counted.select("user_id", "t", "event_type", "n"), ["user_id"], order,
+                       lambda: BurstScanner(span_us, min_failures, failure), BURST_SCHEMA)
 
 
 def followed_by(events: DataFrame, key: str, first: str, second: str, within,

@@ -99,6 +99,9 @@ def test_one_slot_matcher_matches_reference(spark):
     recs = [(f"t{rnd.randint(1, 25)}", rnd.choice(["wechat", "alipay"]), rnd.randint(0, 60)) for _ in range(110)]
     pays += [(99, "solo", 5), (98, "one", 10)]
     recs += [("one", "wechat", 16), ("only", "alipay", 3), ("only", "alipay", 3)]
+    # runs of identical rows on both sides, and a run meeting a waiting row
+    pays += [(7, "dup", 10)] * 3 + [(8, "dup2", 10)] * 2 + [(9, "dup3", 20)]
+    recs += [("dup", "wechat", 12)] * 2 + [("dup2", "alipay", 30)] + [("dup3", "wechat", 19)] * 4
     p, r = _sides(spark, pays, recs)
     got = sorted(((x.tx_id, x.status, x.order_id, _sec(x.pay_time), x.pay_channel, _sec(x.receipt_time))
                   for x in P.reconcile_one_slot(p, r).collect()), key=repr)
