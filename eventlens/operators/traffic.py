@@ -56,11 +56,12 @@ def hashed_visitors(pv: DataFrame, size="1 hour", bits: int = BITMAP_BITS, seed:
     """Distinct one-hash bitmap positions of users per window: hashed_visitors.
 
     Each window starts from an empty bitmap, so no state outlives the query.
-    NULL users have no position and are skipped.
+    NULL users have no position and are skipped. Users are made distinct per
+    window first (combined map-side), so the hash runs once per user and window.
     """
-    out = (pv.filter(F.col("user_id").isNotNull())
-           .groupBy(_hour("ts", size))
-           .agg(F.count_distinct(hash_position("user_id", bits, seed)).alias("hashed_visitors")))
+    users = pv.filter(F.col("user_id").isNotNull()).select(_hour("ts", size), "user_id").distinct()
+    out = users.groupBy("_start").agg(
+        F.count_distinct(hash_position("user_id", bits, seed)).alias("hashed_visitors"))
     return _with_bounds(out, size)
 
 
