@@ -21,13 +21,6 @@ from eventlens.operators.windows import duration_ms
 
 ship_by_value(__name__)
 
-PAY_STATUS_MESSAGES = {
-    "paid": "payed successfully",
-    "paid_late": "payed but already timeout",
-    "timeout": "order timeout",
-    "pay_without_create": "already payed but not found create log",
-}
-
 RECONCILE_COLUMNS = ["tx_id", "status", "order_id", "pay_time", "pay_channel", "receipt_time"]
 
 

@@ -42,11 +42,6 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh, unique folder path below the shared folder for one run's use."""
-    return os.path.join(shared_dir(spark), "eventlens", f"{name}-{uuid.uuid4().hex[:12]}")
-
-
 def default_output_dir(spark: SparkSession, job: str, input_dir: str) -> str:
     """Stable output folder of a job for an input, below the shared folder.
 
@@ -56,8 +51,3 @@ def default_output_dir(spark: SparkSession, job: str, input_dir: str) -> str:
     tag = uuid.uuid5(uuid.NAMESPACE_URL, os.path.abspath(input_dir)).hex[:12]
     return os.path.join(shared_dir(spark), "eventlens", "jobs", job, tag)
 
-
-def ensure_spark_checkpoint_dir(spark: SparkSession) -> None:
-    """Point ``SparkContext`` checkpoints at the shared folder, for ``df.checkpoint()``."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(os.path.join(shared_dir(spark), "rdd-checkpoints"))

@@ -87,3 +87,15 @@ def test_on_error_modes(spark):
     assert sorted(r.reason or "" for r in kept) == ["", "fewer than 3 fields"]
     with pytest.raises(Exception, match="malformed line"):
         parsers.parse_feed(df, "receipt", on_error="fail").collect()
+
+
+def test_read_lines_batch_and_stream(spark, tmp_path):
+    from eventlens.sources.tables import read_lines
+    folder = tmp_path / "logs"
+    folder.mkdir()
+    # made-up feed lines for the test
+    (folder / "a.log").write_text("7,42,2,pv,1700000000\n8,43,2,buy,1700000001\n")
+    batch = read_lines(spark, str(folder))
+    assert sorted(r.line for r in batch.collect()) == ["7,42,2,pv,1700000000", "8,43,2,buy,1700000001"]
+    stream = read_lines(spark, str(folder), streaming=True)
+    assert stream.isStreaming and stream.columns == ["line"]
