@@ -94,3 +94,53 @@ def test_revision_log_ends_at_current_rankings(spark, replay_dir, one_file_per_b
     log = streams.hot_urls_revision_log(spark, replay_dir, out)
     assert log.select("window_end").distinct().count() == current.select("window_end").distinct().count()
     assert log.count() >= current.count()
+
+
+def _arrival_copy(src: str, tables: list[str], parts: int = 5) -> str:
+    """Copy tables as ``parts`` files in stored (arrival) order, so rows can be late."""
+    dst = tempfile.mkdtemp(prefix="eventlens-arrival-")
+    for t in tables:
+        table = pq.read_table(os.path.join(src, f"{t}.parquet"))
+        out = os.path.join(dst, f"{t}.parquet")
+        os.makedirs(out)
+        step = -(-table.num_rows // parts)
+        for i in range(parts):
+            path = os.path.join(out, f"part-{i}.parquet")
+            pq.write_table(table.slice(i * step, step), path)
+            os.utime(path, (time.time() + i, time.time() + i))
+    return dst
+
+
+def _late_rows(src: str, table: str, delay_s: float) -> list[dict]:
+    """Rows whose ts lies more than ``delay_s`` below the largest ts before them in stored order."""
+    rows = pq.read_table(os.path.join(src, f"{table}.parquet")).to_pylist()
+    late, top = [], None
+    for r in rows:
+        if top is not None and r["ts"] < top - delay_s:
+            late.append(r)
+        top = r["ts"] if top is None else max(top, r["ts"])
+    return late
+
+
+def test_late_rows_only_touch_their_own_windows(spark, odd, one_file_per_batch):
+    import calendar
+    replay = _arrival_copy(odd, ["behavior_events"])
+    late = Counter(r["ts"] // 3600 * 3600 for r in _late_rows(odd, "behavior_events", 0.001)
+                   if (r["behavior"] or "").strip(" ") == "pv")
+    got = {calendar.timegm(r.window_start.timetuple()): r.page_views for r in
+           streams.page_views_stream(spark, replay, tempfile.mkdtemp(prefix="eventlens-late-")).collect()}
+    want = {calendar.timegm(r.window_start.timetuple()): r.page_views
+            for r in traffic.page_views_hourly(spark, odd).collect()}
+    assert late, "the arrival-order replay should hold late rows"
+    for hour, count in want.items():
+        assert count - late[hour] <= got.get(hour, 0) <= count, hour
+
+
+def test_late_logins_only_touch_their_own_users(spark, odd, one_file_per_batch):
+    replay = _arrival_copy(odd, ["login_events"])
+    late_users = {r["user_id"] for r in _late_rows(odd, "login_events", 5)}
+    got = Counter(tuple(r) for r in streams.login_failures_stream(
+        spark, replay, tempfile.mkdtemp(prefix="eventlens-late-")).collect() if r.user_id not in late_users)
+    want = Counter(tuple(r) for r in logins.consecutive_login_failures(spark, odd).collect()
+                   if r.user_id not in late_users)
+    assert got == want
