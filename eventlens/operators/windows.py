@@ -83,6 +83,8 @@ def segments_from_panes(panes: DataFrame, keys, n: int) -> DataFrame:
             F.struct((F.col("p") + n + 1).alias("e"), (-F.col("c")).alias("d")),
         )),
     )
+    if not keys:
+        return _blocked_segments(deltas, KEYLESS_BLOCK)
     w = Window.partitionBy(*keys).orderBy("e")
     running = deltas.select(
         *keys,
@@ -94,6 +96,38 @@ def segments_from_panes(panes: DataFrame, keys, n: int) -> DataFrame:
     return running.filter((F.col("cnt") > 0) & (F.col("e_next") > F.col("e")))
 
 
+# Window ends per block when a running sum has no key to partition by.
+KEYLESS_BLOCK = 4096
+
+
+def _blocked_segments(deltas: DataFrame, block: int) -> DataFrame:
+    """Runs of equal counts for keyless deltas (e, d), partitioned by blocks of ``block`` ends.
+
+    Each block's running sum starts from a carry-in, the sum of all deltas of
+    earlier blocks, computed on a table of one row per block. A zero delta at
+    every block start makes each block's first run begin at the block, and
+    runs are cut at block ends, so no task sorts more than one block.
+    """
+    deltas = deltas.withColumn("_b", F.floor(F.col("e") / block).cast("bigint"))
+    wb = Window.orderBy("_b")
+    sums = deltas.groupBy("_b").agg(F.sum("d").alias("_s")).select(
+        "_b", "_s", (F.sum("_s").over(wb) - F.col("_s")).alias("_carry"), F.lead("_b").over(wb).alias("_b_next"))
+    gaps = sums.filter(F.col("_b_next") > F.col("_b") + 1).select(
+        F.explode(F.sequence(F.col("_b") + 1, F.col("_b_next") - 1)).alias("_b"),
+        (F.col("_carry") + F.col("_s")).alias("_carry"))
+    starts = sums.select("_b", "_carry").unionByName(gaps)
+    zero = starts.select((F.col("_b") * block).alias("e"), F.lit(0).cast("bigint").alias("d"), "_b")
+    w = Window.partitionBy("_b").orderBy("e")
+    running = deltas.select("e", F.col("d").cast("bigint").alias("d"), "_b").unionByName(zero).select(
+        "_b", "e",
+        F.sum("d").over(w.rangeBetween(Window.unboundedPreceding, Window.currentRow)).alias("_local"),
+        F.lead("e").over(w).alias("_next"))
+    out = running.join(starts, "_b").select(
+        "e", (F.col("_local") + F.col("_carry")).alias("cnt"),
+        F.coalesce(F.col("_next"), (F.col("_b") + 1) * block).alias("e_next"))
+    return out.filter((F.col("cnt") > 0) & (F.col("e_next") > F.col("e")))
+
+
 def window_segments(df: DataFrame, keys, size, slide, ts: str = "ts") -> DataFrame:
     """``segments_from_panes`` over raw rows with an event-time column."""
     size_ms, slide_ms = duration_ms(size), duration_ms(slide)

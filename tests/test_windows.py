@@ -68,3 +68,14 @@ def test_window_bounds_are_half_open(spark):
     df = spark.createDataFrame([(1, 3600)], "k long, t long").select("k", F.timestamp_seconds("t").alias("ts"))
     rows = tumbling_counts(df, None, "1 hour").collect()
     assert [(r.window_start.hour, r.window_end.hour) for r in rows] == [(1, 2)]
+
+
+def test_keyless_runs_cross_blocks(spark, monkeypatch):
+    from eventlens.operators import windows as W
+    monkeypatch.setattr(W, "KEYLESS_BLOCK", 7)   # many small blocks, including empty ones between events
+    df = _rows(spark, 5, n=300, span=2000)
+    got = Counter(map(tuple, W.sliding_counts(df, None, "300 seconds", "5 seconds").collect()))
+    w = F.window("ts", "300 seconds", "5 seconds")
+    want = Counter(map(tuple, df.groupBy(w.alias("w")).count().select(
+        F.col("w.start"), F.col("w.end"), "count").collect()))
+    assert got == want
