@@ -145,12 +145,34 @@ def run_to_end(spark: SparkSession, start: Callable[[], DataStreamWriter], out_d
     is started with an ``availableNow`` trigger and awaited, twice when the
     marker has to be written.
     """
-    query = start().trigger(availableNow=True).start()
-    query.awaitTermination()
+    _run_available(spark, start)
     if end_of_input and not all(_markers_written(spark, out_dir, t) for t in tables):
         write_markers(spark, out_dir, tables, times)
+        _run_available(spark, start)
+
+
+def state_partitions(spark: SparkSession) -> int:
+    """State-store partitions for a new streaming query.
+
+    ``eventlens.stream.statePartitions`` if set, else the cluster's default
+    parallelism: enough tasks to spread keyed state over every core, without
+    the fixed per-partition cost of a large batch-oriented shuffle setting.
+    """
+    value = spark.conf.get("eventlens.stream.statePartitions", None)
+    return int(value) if value else max(1, spark.sparkContext.defaultParallelism)
+
+
+def _run_available(spark: SparkSession, start: Callable[[], DataStreamWriter]) -> None:
+    # A query copies the session settings when it starts, and the number of
+    # state partitions is fixed by its first run (later runs read it from the
+    # checkpoint), so the setting is changed only around the start.
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions(spark)))
+    try:
         query = start().trigger(availableNow=True).start()
-        query.awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    query.awaitTermination()
 
 
 def log_write(df: DataFrame, root: str, batch_id: int, partition_by=None) -> None:
