@@ -92,16 +92,20 @@ def routed_output(spark: SparkSession, run_path: str, by: str, value: str) -> Da
     return spark.read.parquet(os.path.join(run_path, f"{by}={value}"))
 
 
-def publish_lines(df: DataFrame, value_col: str = "line", format: str = "kafka", table_dir: str | None = None,
+def publish_lines(df: DataFrame, value_col="line", format: str = "kafka", table_dir: str | None = None,
                   **options) -> str | None:
     """Publish one keyless message per row whose value is ``value_col`` unchanged.
 
+    ``value_col`` is a column name or a Column, for example
+    ``F.to_csv(F.struct(...))`` to publish typed rows as CSV lines.
+
     ``format="kafka"`` needs the Kafka connector plus ``topic`` and
     ``kafka.bootstrap.servers`` options. ``format="text"`` writes the messages
     as lines of text files in a new run of ``table_dir``, for places with no
     broker; the run's path is returned.
     """
-    out = df.select(F.col(value_col).cast("string").alias("value"))
+    value = F.col(value_col) if isinstance(value_col, str) else value_col
+    out = df.select(value.cast("string").alias("value"))
     if format == "kafka":
         out.write.format("kafka").options(**options).save()
         return None

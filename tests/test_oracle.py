@@ -1,4 +1,4 @@
-"""Every query that has reference SQL beside its code equals that SQL on the
+"""Every query that has expected-result SQL beside its code equals that SQL on the
 small and the odd data folders (nulls, repeated rows, repeated keys)."""
 
 from __future__ import annotations

@@ -1,5 +1,5 @@
 """Order statuses, deadlines and reconciliation on hand-built rows, plus a
-per-tx_id Python reference for the one-slot matcher."""
+per-tx_id brute-force Python version of the one-slot matcher."""
 
 from __future__ import annotations
 
@@ -59,7 +59,7 @@ def test_interval_bounds_and_reconcile(spark):
     assert sorted(x.tx_id for x in P.unmatched_receipts(p, r).collect()) == ["c", "d", "z"]
 
 
-def _ref_one_slot(pays, recs, tol=5):
+def _brute_one_slot(pays, recs, tol=5):
     rows = [(tx, t, 0, oid, None) for oid, tx, t in pays] + [(tx, t, 1, None, ch) for tx, ch, t in recs]
     by = {}
     for r in rows:
@@ -93,7 +93,7 @@ def _ref_one_slot(pays, recs, tol=5):
     return sorted(out, key=repr)
 
 
-def test_one_slot_matcher_matches_reference(spark):
+def test_one_slot_matcher_matches_brute_force(spark):
     rnd = random.Random(3)
     pays = [(rnd.randint(1, 40), f"t{rnd.randint(1, 25)}", rnd.randint(0, 60)) for _ in range(120)]
     recs = [(f"t{rnd.randint(1, 25)}", rnd.choice(["wechat", "alipay"]), rnd.randint(0, 60)) for _ in range(110)]
@@ -105,6 +105,6 @@ def test_one_slot_matcher_matches_reference(spark):
     p, r = _sides(spark, pays, recs)
     got = sorted(((x.tx_id, x.status, x.order_id, _sec(x.pay_time), x.pay_channel, _sec(x.receipt_time))
                   for x in P.reconcile_one_slot(p, r).collect()), key=repr)
-    assert got == _ref_one_slot(pays, recs)
+    assert got == _brute_one_slot(pays, recs)
     assert len(got) - sum(1 for g in got if g[1] == "matched") + 2 * sum(
         1 for g in got if g[1] == "matched") == len(pays) + len(recs)

@@ -1,5 +1,5 @@
 """Login failure pairs, bursts and the create-then-pay pattern on hand-built rows,
-and against straightforward per-key Python references on random rows."""
+and against straightforward brute-force Python versions on random rows."""
 
 from __future__ import annotations
 
@@ -34,7 +34,7 @@ def test_pairs_rules(spark):
     assert got == [(1, 100, 101), (1, 101, 102), (4, 100, 101), (7, 300, 300)]
 
 
-def _ref_pairs(rows, within=2):
+def _brute_pairs(rows, within=2):
     out = []
     by = {}
     for r in rows:
@@ -47,7 +47,7 @@ def _ref_pairs(rows, within=2):
     return sorted(out)
 
 
-def _ref_bursts(rows, span=2, min_failures=2):
+def _brute_bursts(rows, span=2, min_failures=2):
     out = []
     by = {}
     for r in rows:
@@ -83,19 +83,19 @@ def _random_logins(seed, n=600):
     return rows
 
 
-def test_pairs_match_reference_on_random_rows(spark):
+def test_pairs_match_brute_force_on_random_rows(spark):
     rows = _random_logins(7)
     got = sorted((r.user_id, _sec(r.first_attempt.ts), _sec(r.second_attempt.ts))
                  for r in S.failure_pairs(_logins(spark, rows)).collect())
-    assert got == _ref_pairs(rows)
+    assert got == _brute_pairs(rows)
 
 
-def test_bursts_match_reference(spark):
+def test_bursts_match_brute_force(spark):
     rows = _random_logins(11) + [(9, "x", "fail", 50), (9, "x", "fail", 52), (9, "x", "fail", 53),
                                  (9, "x", "fail", 60), (9, "x", "success", 61), (9, "x", "fail", 61)]
     got = sorted((r.user_id, _sec(r.first_fail_time), _sec(r.last_fail_time), r.failures)
                  for r in S.failure_bursts(_logins(spark, rows)).collect())
-    want = _ref_bursts(rows)
+    want = _brute_bursts(rows)
     assert got == want
     assert (9, 50, 52, 2) in got
 
