@@ -46,8 +46,11 @@ def default_output_dir(spark: SparkSession, job: str, input_dir: str) -> str:
     """Stable output folder of a job for an input, below the shared folder.
 
     Stable, so that a rerun lands next to (and supersedes) the earlier run and
-    a restarted stream finds its checkpoint.
+    a restarted stream finds its checkpoint; versioned, so that a new release
+    starts fresh checkpoints.
     """
+    from eventlens import __version__
+
     tag = uuid.uuid5(uuid.NAMESPACE_URL, os.path.abspath(input_dir)).hex[:12]
-    return os.path.join(shared_dir(spark), "eventlens", "jobs", job, tag)
+    return os.path.join(shared_dir(spark), "eventlens", __version__, "jobs", job, tag)
 
