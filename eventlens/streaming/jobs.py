@@ -455,6 +455,8 @@ def ad_geo_stream(spark: SparkSession, data_dir: str, output_dir: str | None = N
     blacklist_root = os.path.join(out, "blacklist")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        # Two outputs read this micro-batch; keep it so the stateful step runs once.
+        batch = batch.persist()
         warnings = batch.filter((F.col("kind") == "warn") & (F.col("user_id") != MARKER_KEY)).select(
             "user_id", "ad_id", F.date_from_unix_date(F.col("day").cast("int")).alias("day"),
             F.col("ts").alias("warning_time"), F.lit(f"Click over {max_clicks} times today").alias("message"))
@@ -463,6 +465,7 @@ def ad_geo_stream(spark: SparkSession, data_dir: str, output_dir: str | None = N
             "province", F.floor(F.unix_millis("ts") / slide_ms).cast("bigint").alias("p")).agg(
             F.count(F.lit(1)).alias("c"))
         windows(panes, batch_id)
+        batch.unpersist()
 
     def start():
         return capped.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).outputMode("append")
