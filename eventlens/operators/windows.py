@@ -50,7 +50,8 @@ def tumbling_counts(df: DataFrame, keys=None, size="1 hour", ts: str = "ts",
     size_ms = duration_ms(size)
     keys = _keys(keys)
     start = F.floor(F.unix_millis(F.col(ts)) / size_ms).cast("bigint") * size_ms
-    out = df.groupBy(start.alias("_start"), *keys).agg(F.count(F.lit(1)).alias(count_name))
+    out = df.filter(F.col(ts).isNotNull()).groupBy(start.alias("_start"), *keys).agg(
+        F.count(F.lit(1)).alias(count_name))
     return out.select(
         F.timestamp_millis("_start").alias("window_start"),
         F.timestamp_millis(F.col("_start") + size_ms).alias("window_end"),
