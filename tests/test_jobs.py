@@ -58,3 +58,11 @@ def test_publish_keeps_lines_exact(spark):
     want = sorted(r.line for r in spark.read.parquet(os.path.join(_data("odd"), "feed_lines.parquet"))
                   .filter("feed = 'behavior'").collect())
     assert got == want
+
+
+def test_command_line_runs_a_job(spark, capsys):
+    from eventlens.jobs.__main__ import main
+    out = tempfile.mkdtemp(prefix="eventlens-cli-")
+    assert main(["page_view_job", "--input", _data(), "--output", out, "--param", "size=1 hour"]) == 0
+    assert "page_view_job:" in capsys.readouterr().out
+    assert read_table_dir(spark, os.path.join(out, "page_views")).count() > 0
