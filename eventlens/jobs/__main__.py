@@ -1,6 +1,6 @@
 """Command-line entry point for the batch and streaming jobs.
 
-    spark-submit --py-files eventlens.zip -m eventlens.jobs hot_items_job \\
+    spark-submit --py-files eventlens.zip eventlens/jobs/__main__.py hot_items_job \\
         --input /data/shop --output /out/hot_items --param n=3 --param slide="5 seconds"
 
     python -m eventlens.jobs --list
