@@ -198,18 +198,24 @@ def committed_attempts(spark: SparkSession, batch_dir: str) -> list[str]:
     return out
 
 
+# Committed attempt per (log root, batch id). A committed batch never changes,
+# so only batches not seen yet are checked again.
+_COMMITTED: dict[str, dict[int, str]] = {}
+
+
 def log_paths(spark: SparkSession, root: str, upto: int | None = None) -> list[str]:
     """One committed attempt per logged batch, for batches up to ``upto``."""
-    paths = []
+    known = _COMMITTED.setdefault(root, {})
     for name in _fs_list(spark, root):
         if not name.startswith("batch="):
             continue
-        if upto is not None and int(name.split("=", 1)[1]) > upto:
+        batch = int(name.split("=", 1)[1])
+        if batch in known:
             continue
         attempts = committed_attempts(spark, os.path.join(root, name))
         if attempts:
-            paths.append(attempts[0])
-    return paths
+            known[batch] = attempts[0]
+    return [path for batch, path in sorted(known.items()) if upto is None or batch <= upto]
 
 
 def log_read(spark: SparkSession, root: str, schema: str, upto: int | None = None) -> DataFrame:

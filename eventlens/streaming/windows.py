@@ -67,7 +67,13 @@ def window_batch_handler(spark: SparkSession, keys: list[str], keys_ddl: str, n:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         log_write(batch.select(*keys, "p", "c"), pane_root, batch_id)
-        log = log_read(spark, pane_root, schema, upto=batch_id)
+        log = log_read(spark, pane_root, schema, upto=batch_id).persist()
+        try:
+            _compute_due(log, batch_id)
+        finally:
+            log.unpersist()
+
+    def _compute_due(log: DataFrame, batch_id: int) -> None:
         stats = log.agg(
             F.max(F.when(F.col("_batch") < batch_id, F.col("p"))).alias("prev"),
             F.max("p").alias("cur"),
