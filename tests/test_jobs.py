@@ -66,3 +66,13 @@ def test_command_line_runs_a_job(spark, capsys):
     assert main(["page_view_job", "--input", _data(), "--output", out, "--param", "size=1 hour"]) == 0
     assert "page_view_job:" in capsys.readouterr().out
     assert read_table_dir(spark, os.path.join(out, "page_views")).count() > 0
+
+
+def test_console_results_and_csv_publishing(spark, capsys):
+    from eventlens.sources.sinks import publish_lines, write_results
+    df = spark.createDataFrame([(1, "pv"), (2, "buy")], "user_id long, behavior string")
+    assert write_results(df, format="console", label="made-up rows") is None
+    assert "made-up rows" in capsys.readouterr().out
+    out = tempfile.mkdtemp(prefix="eventlens-publish-")
+    path = publish_lines(df, F.to_csv(F.struct("user_id", "behavior")), "text", out)
+    assert sorted(r.value for r in spark.read.text(path).collect()) == ["1,pv", "2,buy"]
