@@ -1,9 +1,10 @@
 """Whole batch jobs: raw lines in, quarantine plus result tables out.
 
 Every job takes the input location (a folder holding the raw ``feed_lines``
-or ``access_log`` table), an output location and its parameters. Malformed
-lines never fail a job: they go to a ``quarantine`` table with their text and a
-reason. Results are written as a new run of each output table (see
+or ``access_log`` table), an output location and its parameters. The raw lines
+are read once: one write stores the typed valid rows and, as the quarantine,
+the rejected lines with their text and a reason (``parsed/<feed>``), so
+malformed lines never fail a job. Results are written as a new run of each output table (see
 ``eventlens.sources.sinks``), so a rerun supersedes the previous outputs.
 Derived outputs such as reports are computed from the written result table,
 which also cuts the lineage. Each job returns its main result, read back.
@@ -30,11 +31,43 @@ def _out(spark: SparkSession, job: str, input_dir: str, output_dir: str | None)
     return output_dir or default_output_dir(spark, job, input_dir)
 
 
+def _ingest(spark: SparkSession, annotated: DataFrame, columns: list[str], source: str, out: str,
+            name: str) -> DataFrame:
+    """Parse once: typed valid rows and rejected lines go to one table in one pass.
+
+    The ``parsed/<name>`` table has a ``status=valid`` partition with the typed
+    columns and a ``status=rejected`` partition, the quarantine, with each
+    rejected line, its source and the reason. The raw lines are read once, and
+    the job continues from the typed rows, which also cuts the lineage.
+    """
+    rejected = F.col("reason").isNotNull()
+    staged = annotated.select(
+        *columns,
+        F.when(rejected, F.col("line")).alias("line"),
+        "reason",
+        F.lit(source).alias("source"),
+        F.when(rejected, "rejected").otherwise("valid").alias("status"),
+    )
+    run = write_version(staged, os.path.join(out, "parsed", name), partition_by="status")
+    parsed = spark.read.schema(staged.schema).option("basePath", run).parquet(run)
+    return parsed.filter(F.col("status") == "valid").select(*columns)
+
+
+def quarantine(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
+    """The rejected lines of a job's latest run for one input: source, line, reason."""
+    from eventlens.sources.sinks import latest_version
+
+    run = latest_version(spark, os.path.join(output_dir, "parsed", name))
+    if run is None:
+        raise FileNotFoundError(f"no parsed {name} table under {output_dir}")
+    return (spark.read.option("basePath", run).parquet(run).filter(F.col("status") == "rejected")
+            .select("source", "line", "reason"))
+
+
 def _ingest_feed(spark: SparkSession, input_dir: str, feed: str, out: str) -> DataFrame:
-    """Parse one feed, write its rejected lines to the quarantine, return valid rows."""
+    """Parse one feed into the job's parsed table and return its valid typed rows."""
     annotated = parsers.annotate_feed(tables.feed_lines(spark, input_dir, feed), feed)
-    write_version(parsers.rejected_rows(annotated, feed), os.path.join(out, "quarantine", feed))
-    return parsers.valid_rows(annotated, parsers.feed_columns(feed))
+    return _ingest(spark, annotated, parsers.feed_columns(feed), feed, out, feed)
 
 
 def _save(spark: SparkSession, df: DataFrame, out: str, name: str) -> DataFrame:
@@ -56,8 +89,7 @@ def hot_urls_job(spark: SparkSession, input_dir: str, output_dir: str | None = N
     """Access-log lines -> top ``n`` requested URLs per sliding window, with text reports."""
     out = _out(spark, "hot_urls_job", input_dir, output_dir)
     annotated = parsers.annotate_access_log(tables.access_lines(spark, input_dir))
-    write_version(parsers.rejected_rows(annotated, "access"), os.path.join(out, "quarantine", "access"))
-    requests = parsers.valid_rows(annotated, parsers.ACCESS_COLUMNS)
+    requests = _ingest(spark, annotated, parsers.ACCESS_COLUMNS, "access", out, "access")
     ranked = _save(spark, T.hot_urls(requests, n, size, slide), out, "rankings")
     _save(spark, T.hot_urls_report(ranked), out, "reports")
     return ranked

@@ -38,8 +38,9 @@ def test_rerun_supersedes(spark):
     assert first == second == read_table_dir(spark, os.path.join(out, "page_views")).count()
     assert latest_version(spark, os.path.join(out, "page_views")).endswith(
         sorted(os.listdir(os.path.join(out, "page_views")))[-1])
-    quarantine = read_table_dir(spark, os.path.join(out, "quarantine", "behavior"))
-    assert quarantine.filter(F.col("source") != "behavior").count() == 0
+    rejected = jobs.quarantine(spark, out, "behavior")
+    assert rejected.count() > 0 and rejected.filter(F.col("source") != "behavior").count() == 0
+    assert rejected.count() == ingest.ingest_quarantine(spark, _data()).filter(F.col("source") == "behavior").count()
 
 
 def test_routed_outputs_hold_only_their_status(spark):
