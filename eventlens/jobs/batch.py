@@ -4,10 +4,10 @@ Every job takes the input location (a folder holding the raw ``feed_lines``
 or ``access_log`` table), an output location and its parameters. The raw lines
 are read once: one write stores the typed valid rows and, as the quarantine,
 the rejected lines with their text and a reason (``parsed/<feed>``), so
-malformed lines never fail a job. Results are written as a new run of each output table (see
-``eventlens.sources.sinks``), so a rerun supersedes the previous outputs.
-Derived outputs such as reports are computed from the written result table,
-which also cuts the lineage. Each job returns its main result, read back.
+malformed lines never fail a job. Results are written as a new run of each
+output table (see ``eventlens.sources.sinks``), so a rerun supersedes the
+previous outputs. Derived outputs such as reports are computed from the
+written result table. Each job returns its main result, read back.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from eventlens.operators import sequences as S
 from eventlens.operators import traffic as T
 from eventlens.session import default_output_dir, use_utc
 from eventlens.sources import parsers, tables
-from eventlens.sources.sinks import publish_lines, write_version
+from eventlens.sources.sinks import latest_version, publish_lines, write_version
 
 
 def _out(spark: SparkSession, job: str, input_dir: str, output_dir: str | None) -> str:
@@ -55,8 +55,6 @@ def _ingest(spark: SparkSession, annotated: DataFrame, columns: list[str], sourc
 
 def quarantine(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
     """The rejected lines of a job's latest run for one input: source, line, reason."""
-    from eventlens.sources.sinks import latest_version
-
     run = latest_version(spark, os.path.join(output_dir, "parsed", name))
     if run is None:
         raise FileNotFoundError(f"no parsed {name} table under {output_dir}")
