@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from eventlens.llm.batches import bounded
 from eventlens.llm.lexicon import compile_words, places
-from eventlens.llm.storage import ship
+from eventlens.llm.storage import saved, ship
 from eventlens.llm.vocabulary import Vocabulary, read_vocabulary
 
 #: White space as Unicode defines it.
@@ -52,7 +52,7 @@ RECENT_PARTS = regex.compile(
 )
 HAS_RECENT = re.compile(f"[{RECENT}]")
 LONGEST = 32
-REMEMBERED = 400_000
+REMEMBERED = 150_000
 PIECE = 1 << 20
 
 
@@ -90,7 +90,7 @@ def frequent_words(docs: DataFrame, text_col: str, most: int) -> list[str]:
     """The ``most`` frequent words over all texts (ties: in word order), up to LONGEST characters each."""
     counts = docs.select(F.col(text_col).alias("text")).mapInArrow(_count_words, "word string, n long")
     totals = counts.where(F.length("word") <= LONGEST).groupBy("word").agg(F.sum("n").alias("n"))
-    return [r.word for r in totals.orderBy(F.desc("n"), "word").limit(most).collect()]
+    return [r.word for r in saved(totals.orderBy(F.desc("n"), "word").limit(most)).collect()]
 
 
 def pack(arrays: dict[str, np.ndarray]) -> bytes:

@@ -23,28 +23,28 @@ def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def _id_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """SHA-256 and CRC-32 of each row's ids as little-endian 32-bit integers."""
+def _id_checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each row's ids by their CRC-32 as little-endian 32-bit integers."""
     for batch in batches:
-        raw = [memoryview(ids.values.to_numpy()).cast("B") for ids in batch["ids"]]
-        hashes = [pa.array([hashlib.sha256(r).hexdigest() for r in raw], pa.string()), pa.array([zlib.crc32(r) for r in raw], pa.int64())]
-        yield pa.RecordBatch.from_arrays([c for n, c in zip(batch.schema.names, batch.columns) if n != "ids"] + hashes,
-                                         names=[n for n in batch.schema.names if n != "ids"] + ["ids_sha256", "ids_crc32"])
+        sums = pa.array([zlib.crc32(ids.values.to_numpy()) for ids in batch["ids"]], pa.int64())
+        yield pa.RecordBatch.from_arrays([*batch.columns[:3], sums], names=["doc_id", "start", "n_tokens", "ids_crc32"])
 
 
-def with_id_hashes(rows: DataFrame) -> DataFrame:
-    """Replace the ids column by ids_sha256 and ids_crc32."""
-    kept = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema if f.name != "ids")
-    return rows.mapInArrow(_id_hashes, f"{kept}, ids_sha256 string, ids_crc32 long")
+def _coding_digests(batches: Iterator[pa.RecordBatch], name: str) -> Iterator[pa.RecordBatch]:
+    """Digests of each row's ids and of the text that they decode to."""
+    for batch in encoding.bounded_lists(batches):
+        ids = [row.values.to_numpy() for row in batch["ids"]]
+        hashes = [[hashlib.sha256(x).hexdigest() for x in part] for part in (ids, (encoding.coder(name).decode(i).encode() for i in ids))]
+        columns = [batch["doc_id"], pa.array(map(len, ids), pa.int64()), *(pa.array(h, pa.string()) for h in hashes)]
+        yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document; digests of both results."""
     docs = read_table(spark, data_dir, "documents")
     prepared = encoding.prepare(docs, tokenizer_path())
-    decoded = encoding.decode(encoding.encode(docs, prepared), prepared)
-    digests = decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2("decoded", 256).alias("decoded_sha256"), "ids")
-    return with_id_hashes(digests).select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
+    schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
+    return encoding.encode(docs, prepared).mapInArrow(partial(_coding_digests, name=prepared), schema)
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +57,7 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files and describe each document as read back from them."""
     path = new_folder(spark, "tokens")
     token_files.write_tokens(read_table(spark, data_dir, "documents"), path, tokenizer_path())
-    return with_id_hashes(token_files.read_tokens(spark, path)).select("doc_id", "start", "n_tokens", "ids_crc32")
+    return token_files.read_tokens(spark, path).mapInArrow(_id_checksums, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def held_out() -> Column:

@@ -10,6 +10,7 @@ tokens lie before each file, one row per file.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache, partial
 
@@ -21,8 +22,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from eventlens.llm.batches import bounded
-from eventlens.llm.encoding import REMEMBERED, WORDS, as_lists, stretches
+from eventlens.llm.encoding import REMEMBERED, WORDS, as_lists, split_word, stretches
 from eventlens.llm.storage import ship
+from eventlens.llm.vocabulary import byte_letters
 
 LAYOUT = {
     "parquet.writer.version": "v2",
@@ -35,35 +37,34 @@ LAYOUT = {
     "parquet.enable.dictionary#n_tokens": "false",
     "compression": "zstd",
 }
-TEXT_BYTES_PER_FILE = 256 << 20
+TEXT_BYTES_PER_FILE = 64 << 20
 
 
-class WordTokenizer:
-    """The tokenizers library, asked once for each distinct word of a worker's texts."""
+class WordTokenizer(dict):
+    """Token ids of words, as little-endian 32-bit integers; the tokenizers library's model makes those not yet held.
+
+    Texts with special tokens are encoded in one go, everything else word by word.
+    """
 
     def __init__(self, path: str):
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        self.model, self.letters = self.tokenizer.model, {byte: letter for letter, byte in byte_letters().items()}
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        ids = array("I")
+        for part in split_word(word):
+            ids.extend([t.id for t in self.model.tokenize(part.encode().decode("latin-1").translate(self.letters))])
+        self[word] = ids.tobytes()
+        return self[word]
 
     def encode(self, text: str) -> bytes:
-        """Token ids as little-endian 32-bit integers. Texts with special tokens are encoded in one go."""
         if any(s in text for s in self.special):
-            return self._ids([text])[0]
-        out = []
-        for piece in stretches(text):
-            words = WORDS.findall(piece)
-            if new := list(set(words).difference(self.known)):
-                if len(self.known) + len(new) > REMEMBERED:
-                    self.known.clear()
-                    new = list(set(words))
-                self.known.update(zip(new, self._ids(new)))
-            out += map(self.known.__getitem__, words)
-        return b"".join(out)
+            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        return b"".join(b"".join(map(self.__getitem__, WORDS.findall(piece))) for piece in stretches(text))
 
 
 @lru_cache(maxsize=1)
@@ -90,7 +91,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
     Documents go in ascending doc_id order (null ids first; repeated ids by
     text), each followed by ``end_id``. A null text has the end id alone.
     Columns other than doc_id and text are ignored. ``files`` defaults to one
-    for each 256 MB of text.
+    for each 64 MB of text.
     """
     spark, rows = docs.sparkSession, docs.select(F.col("doc_id").cast("long"), F.col("text"))
     if files is None:
