@@ -110,9 +110,11 @@ def train(labelled: DataFrame, rows: int = 2400) -> LanguageModel:
     """
     labelled = labelled.where("lang is not null and text rlike '\\\\p{L}'")
     languages = labelled.select("lang").distinct().count()
-    order = Window.partitionBy("lang").orderBy("h", "doc_id")
-    ranked = labelled.select("lang", "doc_id", F.xxhash64("doc_id").alias("h")).withColumn("n", F.row_number().over(order))
-    chosen = ranked.where(F.col("n") <= rows // max(1, languages)).select("doc_id").distinct()
+    chosen, share = labelled.select("lang", "doc_id", F.xxhash64("doc_id").alias("h")), rows // max(1, languages)
+    for part in (F.pmod("h", F.lit(256)), F.lit(0)):  # first within parts of a language, so that a common one is spread
+        order = Window.partitionBy("lang", part).orderBy("h", "doc_id")
+        chosen = chosen.withColumn("n", F.row_number().over(order)).where(F.col("n") <= share)
+    chosen = chosen.select("doc_id").distinct()
     sample = labelled.select("doc_id", "lang", "text").join(F.broadcast(chosen), "doc_id").select("lang", "text")
     found = sample.mapInArrow(_feature_batches, "lang string, x binary").limit(2 * rows).collect()
     found.sort(key=lambda r: (r.lang, bytes(r.x)))

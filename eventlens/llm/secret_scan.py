@@ -106,13 +106,15 @@ def redact(docs: DataFrame, mark: str = "[secret]", rules: list[Rule] | None = N
 
     Null texts stay null, and texts without secrets stay as they are.
     """
-    found = find_secrets(docs.withColumn("whole", F.col("text")), rules)
+    found = find_secrets(docs.select("doc_id", "text", F.struct(*docs.columns).alias("row")), rules)
+    whole = F.col("row.text")
 
     def step(done, span):
-        between = F.substring("whole", done["at"] + 1, F.greatest(F.lit(0), span["start"] - done["at"]))
+        between = F.substring(whole, done["at"] + 1, F.greatest(F.lit(0), span["start"] - done["at"]))
         more = F.concat(done["text"], between, F.when(span["start"] >= done["at"], F.lit(mark)).otherwise(F.lit("")))
         return F.struct(F.greatest(span["end"], done["at"]).alias("at"), more.alias("text"))
 
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-    text = F.aggregate("spans", start, step, lambda done: F.concat(done["text"], F.substring("whole", done["at"] + 1, F.length("whole"))))
-    return found.withColumn("text", F.when(F.size("spans") > 0, text).otherwise(F.col("whole"))).select(docs.columns)
+    text = F.aggregate("spans", start, step, lambda done: F.concat(done["text"], F.substring(whole, done["at"] + 1, F.length(whole))))
+    text = F.when(F.size("spans") > 0, text).otherwise(whole)
+    return found.select(*[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])

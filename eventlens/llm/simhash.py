@@ -170,7 +170,7 @@ def near_duplicates(
 
 def drop_near_duplicates(docs: DataFrame, width: int = 3, radius: int = 2) -> DataFrame:
     """The rows, unchanged, but one of each group of near-duplicates; a repeated row counts as its own copy."""
-    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
-    groups = near_duplicates(keyed, width, radius, id_col="row_key")
+    keyed = docs.select(F.xxhash64("doc_id", "text").alias("row_key"), F.struct(*docs.columns).alias("row"))
+    groups = near_duplicates(keyed, width, radius, id_col="row_key", text_col="row.text")
     chosen = groups.where("row_key = component_id").select("row_key").distinct()
-    return keyed.join(chosen, "row_key", "left_semi").dropDuplicates(["row_key"]).select(docs.columns)
+    return keyed.join(chosen, "row_key", "left_semi").dropDuplicates(["row_key"]).select("row.*")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from eventlens.llm.batches import bounded
-from eventlens.llm.encoding import REMEMBERED, WORDS, as_lists, split_word, stretches
+from eventlens.llm.encoding import WORDS, as_lists, split_word, stretches
 from eventlens.llm.storage import ship
 from eventlens.llm.vocabulary import byte_letters
 
@@ -37,6 +37,7 @@ LAYOUT = {
     "parquet.enable.dictionary#n_tokens": "false",
     "compression": "zstd",
 }
+MOST_WORDS = 400_000
 TEXT_BYTES_PER_FILE = 64 << 20
 
 
@@ -53,7 +54,7 @@ class WordTokenizer(dict):
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= REMEMBERED:
+        if len(self) >= MOST_WORDS:
             self.clear()
         ids = array("I")
         for part in split_word(word):
