@@ -29,19 +29,19 @@ def trim_spaces(c) -> Column:
 def strict_long(c) -> Column:
     """Text to bigint when it is an optional '-' then ASCII digits in range, else NULL."""
     c = col(c)
-    return F.when(c.rlike("^-?[0-9]+$"), c.try_cast("bigint"))
+    return F.when(c.rlike(r"\A-?[0-9]+\z"), c.try_cast("bigint"))
 
 
 def strict_int(c) -> Column:
     """Text to int when it is an optional '-' then ASCII digits in int range, else NULL."""
     c = col(c)
-    return F.when(c.rlike("^-?[0-9]+$"), c.try_cast("int"))
+    return F.when(c.rlike(r"\A-?[0-9]+\z"), c.try_cast("int"))
 
 
 def seconds_to_ts(c) -> Column:
     """Epoch seconds (bigint) to a timestamp; NULL when out of timestamp range."""
     c = col(c)
-    return F.when(F.abs(c) <= F.lit(MAX_EPOCH_SECONDS), F.timestamp_seconds(c))
+    return F.when(c.between(-MAX_EPOCH_SECONDS, MAX_EPOCH_SECONDS), F.timestamp_seconds(c))
 
 
 def epoch_seconds(c) -> Column:

@@ -23,7 +23,7 @@ from eventlens.operators import sequences as S
 from eventlens.operators import traffic as T
 from eventlens.session import default_output_dir, use_utc
 from eventlens.sources import parsers, tables
-from eventlens.sources.sinks import latest_version, publish_lines, write_version
+from eventlens.sources.sinks import latest_version, publish_lines, write_version, read_run
 
 
 def _out(spark: SparkSession, job: str, input_dir: str, output_dir: str | None) -> str:
@@ -58,7 +58,8 @@ def quarantine(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
     run = latest_version(spark, os.path.join(output_dir, "parsed", name))
     if run is None:
         raise FileNotFoundError(f"no parsed {name} table under {output_dir}")
-    return (spark.read.option("basePath", run).parquet(run).filter(F.col("status") == "rejected")
+    schema = "source string, line string, reason string, status string"
+    return (spark.read.schema(schema).option("basePath", run).parquet(run).filter(F.col("status") == "rejected")
             .select("source", "line", "reason"))
 
 
@@ -154,9 +155,9 @@ def order_timeout_pattern_job(spark: SparkSession, input_dir: str, output_dir: s
     pairs = S.followed_by(orders, "order_id", "create", "pay", within).select(
         "order_id", F.col("first_time").alias("create_time"), F.col("second_time").alias("pay_time"),
         F.when(F.col("matched"), "payed successfully").otherwise("timeout").alias("result"))
-    run = write_version(pairs.withColumn("output", F.when(F.col("result") == "timeout", "timeouts")
-                                         .otherwise("paid")), os.path.join(out, "results"), partition_by="output")
-    return spark.read.option("basePath", run).parquet(run).select("order_id", "create_time", "pay_time", "result")
+    results = pairs.withColumn("output", F.when(F.col("result") == "timeout", "timeouts").otherwise("paid"))
+    run = write_version(results, os.path.join(out, "results"), partition_by="output")
+    return read_run(spark, run, results).select("order_id", "create_time", "pay_time", "result")
 
 
 def order_status_job(spark: SparkSession, input_dir: str, output_dir: str | None = None,
@@ -166,7 +167,7 @@ def order_status_job(spark: SparkSession, input_dir: str, output_dir: str | None
     orders = _ingest_feed(spark, input_dir, "order", out)
     status = P.payment_status(orders, timeout)
     run = write_version(status, os.path.join(out, "status"), partition_by="status")
-    return spark.read.option("basePath", run).parquet(run).select("order_id", "status", "create_time", "pay_time")
+    return read_run(spark, run, status).select("order_id", "status", "create_time", "pay_time")
 
 
 def tx_match_job(spark: SparkSession, input_dir: str, output_dir: str | None = None,
@@ -177,7 +178,7 @@ def tx_match_job(spark: SparkSession, input_dir: str, output_dir: str | None = N
     recs = P.receipt_rows(_ingest_feed(spark, input_dir, "receipt", out))
     result = P.reconcile(pays, recs, tolerance)
     run = write_version(result, os.path.join(out, "reconciliation"), partition_by="status")
-    return spark.read.option("basePath", run).parquet(run).select(*P.RECONCILE_COLUMNS)
+    return read_run(spark, run, result).select(*P.RECONCILE_COLUMNS)
 
 
 def tx_match_join_job(spark: SparkSession, input_dir: str, output_dir: str | None = None,

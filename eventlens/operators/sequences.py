@@ -190,9 +190,10 @@ def followed_by(events: DataFrame, key: str, first: str, second: str, within,
         F.when(F.col("_is_first"), F.array(F.lit(0))).otherwise(F.array(F.lit(0), F.lit(-1)))
     ).alias("_shift")).withColumn("_pb", F.col("_b") + F.col("_shift"))
     w = (Window.partitionBy(key, "_pb")
-         .orderBy(F.asc("_t"), F.desc("_is_first"), F.asc_nulls_first(tie_col))
-         .rowsBetween(1, Window.unboundedFollowing))
-    nxt = F.first(F.when(~F.col("_is_first"), F.struct("_t", "ts")), ignorenulls=True).over(w)
+         .orderBy(F.desc("_t"), F.asc("_is_first"), F.desc_nulls_last(tie_col))
+         .rowsBetween(Window.unboundedPreceding, -1))
+    # In reverse order the next event is the last one seen, which a growing frame keeps at hand.
+    nxt = F.last(F.when(~F.col("_is_first"), F.struct("_t", "ts")), ignorenulls=True).over(w)
     starts = copies.select(key, "_is_first", "_shift", "_t", "ts", nxt.alias("_next"))
     starts = starts.filter(F.col("_is_first") & (F.col("_shift") == 0))
     in_time = F.col("_next").isNotNull() & (F.col("_next._t") - F.col("_t") < width)

@@ -42,8 +42,8 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
-def default_output_dir(spark: SparkSession, job: str, input_dir: str) -> str:
-    """Stable output folder of a job for an input, below the shared folder.
+def default_output_dir(spark: SparkSession, job: str, input_dir: str, *settings) -> str:
+    """Stable output folder of a job for an input and its settings, below the shared folder.
 
     Stable, so that a rerun lands next to (and supersedes) the earlier run and
     a restarted stream finds its checkpoint; versioned, so that a new release
@@ -51,6 +51,6 @@ def default_output_dir(spark: SparkSession, job: str, input_dir: str) -> str:
     """
     from eventlens import __version__
 
-    tag = uuid.uuid5(uuid.NAMESPACE_URL, os.path.abspath(input_dir)).hex[:12]
+    tag = uuid.uuid5(uuid.NAMESPACE_URL, os.path.abspath(input_dir) + repr(settings) * bool(settings)).hex[:12]
     return os.path.join(shared_dir(spark), "eventlens", __version__, "jobs", job, tag)
 

@@ -83,8 +83,12 @@ def route(spark: SparkSession, df: DataFrame, by: str, table_dir: str) -> DataFr
     job. Returns the union of the outputs in the original column order.
     """
     path = write_version(df, table_dir, partition_by=by)
-    out = spark.read.option("basePath", path).parquet(path)
-    return out.select(*[F.col(c).cast(df.schema[c].dataType) if c == by else F.col(c) for c in df.columns])
+    return read_run(spark, path, df)
+
+
+def read_run(spark: SparkSession, path: str, written: DataFrame) -> DataFrame:
+    """A run read back with the columns of what was written; a run without rows has them too."""
+    return spark.read.option("basePath", path).schema(written.schema).parquet(path).select(written.columns)
 
 
 def routed_output(spark: SparkSession, run_path: str, by: str, value: str) -> DataFrame:

@@ -144,11 +144,21 @@ def run_to_end(spark: SparkSession, start: Callable[[], DataStreamWriter], out_d
     ``start`` returns a configured writer (sink, checkpoint, output mode); it
     is started with an ``availableNow`` trigger and awaited, twice when the
     marker has to be written.
+
+    The marker ends the stream for good: every later row would count as late.
+    So if a run that has ended finds new input, it raises an error instead of
+    dropping the rows; use ``end_of_input=False`` while more input may come.
     """
-    _run_available(spark, start)
-    if end_of_input and not all(_markers_written(spark, out_dir, t) for t in tables):
-        write_markers(spark, out_dir, tables, times)
+    ended = os.path.join(out_dir, "ended", "-".join(tables))
+    was_ended = bool(tables) and path_exists(spark, ended)
+    rows = _run_available(spark, start)
+    if was_ended and rows:
+        raise RuntimeError(f"{rows} new rows came after the end of input; replay all input into another folder than {out_dir}")
+    if end_of_input and tables and not was_ended:
+        if not all(_markers_written(spark, out_dir, t) for t in tables):
+            write_markers(spark, out_dir, tables, times)
         _run_available(spark, start)
+        _mkdirs(spark, ended)
 
 
 def state_partitions(spark: SparkSession) -> int:
@@ -162,7 +172,8 @@ def state_partitions(spark: SparkSession) -> int:
     return int(value) if value else max(1, spark.sparkContext.defaultParallelism)
 
 
-def _run_available(spark: SparkSession, start: Callable[[], DataStreamWriter]) -> None:
+def _run_available(spark: SparkSession, start: Callable[[], DataStreamWriter]) -> int:
+    """Process what is available; returns how many rows the last micro-batches read."""
     # A query copies the session settings when it starts, and the number of
     # state partitions is fixed by its first run (later runs read it from the
     # checkpoint), so the setting is changed only around the start.
@@ -173,6 +184,7 @@ def _run_available(spark: SparkSession, start: Callable[[], DataStreamWriter]) -
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
     query.awaitTermination()
+    return sum(p["numInputRows"] for p in query.recentProgress)
 
 
 def log_write(df: DataFrame, root: str, batch_id: int, partition_by=None) -> None:

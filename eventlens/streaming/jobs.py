@@ -53,9 +53,9 @@ def _before_marker(col: str):
 TWO_MARKERS = (MARKER_SECONDS, MARKER_SECONDS + 7200)
 
 
-def _out(spark: SparkSession, job: str, data_dir: str, output_dir: str | None) -> str:
+def _out(spark: SparkSession, job: str, data_dir: str, output_dir: str | None, *settings) -> str:
     use_utc(spark)
-    return output_dir or default_output_dir(spark, job, data_dir)
+    return output_dir or default_output_dir(spark, job, data_dir, *settings)
 
 
 def _file_sink(df: DataFrame, path: str, checkpoint: str, mode: str = "append", partition_by=None):
@@ -124,7 +124,7 @@ def running_visitors_stream(spark: SparkSession, data_dir: str, output_dir: str
     emits the buckets that changed. Each trigger logs the changed buckets' bit
     counts; an hour's so-far count is the sum of its buckets' latest counts.
     """
-    out = _out(spark, "running_visitors_stream", data_dir, output_dir)
+    out = _out(spark, "running_visitors_stream", data_dir, output_dir, bits, seed)
     pv = _page_view_stream(spark, data_dir, out).filter(F.col("user_id").isNotNull())
     pos = hash_position("user_id", bits, seed)
     bitmaps = (pv.select("ts", pos.alias("pos")).withWatermark("ts", "1 millisecond")
@@ -171,7 +171,7 @@ def pay_receipt_pairs_stream(spark: SparkSession, data_dir: str, output_dir: str
     A stream-stream inner join with a time-range condition; each side's state
     is dropped once the watermark passes its time plus the tolerance.
     """
-    out = _out(spark, "pay_receipt_pairs_stream", data_dir, output_dir)
+    out = _out(spark, "pay_receipt_pairs_stream", data_dir, output_dir, tolerance_s)
     pays, recs = _pay_receipt_streams(spark, data_dir, out)
     pairs = pays.join(recs, _within(pays, recs, tolerance_s), "inner").select(
         "order_id", "tx_id", "pay_time", "pay_channel", "receipt_time")
@@ -189,7 +189,7 @@ def reconcile_stream(spark: SparkSession, data_dir: str, output_dir: str | None
     A stream-stream full outer join; its rows are labelled and written to one
     output folder per status (matched, unmatched_pay, unmatched_receipt).
     """
-    out = _out(spark, "reconcile_stream", data_dir, output_dir)
+    out = _out(spark, "reconcile_stream", data_dir, output_dir, tolerance_s)
     pays, recs = _pay_receipt_streams(spark, data_dir, out)
     joined = pays.join(recs, _within(pays, recs, tolerance_s), "full_outer")
     status = (F.when(F.col("order_id").isNotNull() & F.col("r_tx_id").isNotNull(), "matched")
@@ -225,7 +225,7 @@ def _sliding_job(spark, out, name, events, keys, keys_ddl, size, slide, delay, c
 def hot_items_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 3,
                      size="1 hour", slide="5 seconds", end_of_input: bool = True) -> DataFrame:
     """Top ``k`` items per sliding window, appended once per window as event time passes its end."""
-    out = _out(spark, "hot_items_stream", data_dir, output_dir)
+    out = _out(spark, "hot_items_stream", data_dir, output_dir, k, size, slide)
     pv = _page_view_stream(spark, data_dir, out).select("item_id", "ts")
     root, slide_ms, _ = _sliding_job(spark, out, "hot_items", pv, ["item_id"], "item_id bigint", size, slide,
                                      "1 millisecond", lambda n: top_k_compute(n, k, "views"),
@@ -268,7 +268,7 @@ def hot_urls_revision_log(spark: SparkSession, data_dir: str, output_dir: str |
 
 def _run_hot_urls(spark, data_dir, output_dir=None, k=5, size="10 minutes", slide="5 seconds",
                   disorder="1 second", lateness="60 seconds", end_of_input=True) -> str:
-    out = _out(spark, "hot_urls_stream", data_dir, output_dir)
+    out = _out(spark, "hot_urls_stream", data_dir, output_dir, k, size, slide, disorder, lateness)
     annotated = _url_requests(spark, data_dir, out)
     rejected = parsers.rejected_rows(annotated, "access").filter(~F.col("line").endswith("\u0000end-of-input"))
     run_to_end(spark, _file_sink(rejected, os.path.join(out, "quarantine"), os.path.join(out, "_checkpoints", "q")),
@@ -288,7 +288,7 @@ def _marketing_events(spark, data_dir, out):
 def marketing_channel_job(spark: SparkSession, data_dir: str, output_dir: str | None = None, size="1 hour",
                           slide="10 seconds", end_of_input: bool = True) -> DataFrame:
     """Non-uninstall marketing events per channel and behaviour per sliding window, appended as windows close."""
-    out = _out(spark, "marketing_channel_job", data_dir, output_dir)
+    out = _out(spark, "marketing_channel_job", data_dir, output_dir, size, slide)
     events = _marketing_events(spark, data_dir, out).select("channel", "behavior", "ts")
     keys = ["channel", "behavior"]
     root, slide_ms, n = _sliding_job(spark, out, "by_channel", events, keys, "channel string, behavior string",
@@ -302,7 +302,7 @@ def marketing_channel_job(spark: SparkSession, data_dir: str, output_dir: str |
 def marketing_total_job(spark: SparkSession, data_dir: str, output_dir: str | None = None, size="1 hour",
                         slide="10 seconds", end_of_input: bool = True) -> DataFrame:
     """Non-uninstall marketing events over all channels per sliding window, appended as windows close."""
-    out = _out(spark, "marketing_total_job", data_dir, output_dir)
+    out = _out(spark, "marketing_total_job", data_dir, output_dir, size, slide)
     events = _marketing_events(spark, data_dir, out).select("ts")
     root, slide_ms, n = _sliding_job(spark, out, "total", events, [], "", size, slide, "1 millisecond",
                                      lambda n: counts_compute(n, "events"), ["marketing_events"], end_of_input)
@@ -345,7 +345,7 @@ def login_failures_stream(spark: SparkSession, data_dir: str, output_dir: str |
     disorder) passes them, then are matched in event-time order; a warning is
     appended once and never revised.
     """
-    out = _out(spark, "login_failures_stream", data_dir, output_dir)
+    out = _out(spark, "login_failures_stream", data_dir, output_dir, delay)
     events = _login_stream(spark, data_dir, out, delay)
     path = _rule_job(spark, out, "alerts", events, ["user_id"], rules.AdjacentFailures, rules.login_order,
                      LOGIN_ALERT_SCHEMA, ["login_events"], end_of_input)
@@ -356,7 +356,7 @@ def login_failures_stream(spark: SparkSession, data_dir: str, output_dir: str |
 def login_failure_bursts_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None,
                                 delay="5 seconds", end_of_input: bool = True) -> DataFrame:
     """Failure bursts per user, each emitted once the watermark passes its first failure plus 2 s."""
-    out = _out(spark, "login_failure_bursts_stream", data_dir, output_dir)
+    out = _out(spark, "login_failure_bursts_stream", data_dir, output_dir, delay)
     events = _login_stream(spark, data_dir, out, delay)
     path = _rule_job(spark, out, "bursts", events, ["user_id"], rules.FailureBursts, rules.login_order,
                      BURST_SCHEMA, ["login_events"], end_of_input)
@@ -431,7 +431,7 @@ def ad_geo_stream(spark: SparkSession, data_dir: str, output_dir: str | None = N
     adds its passed clicks to province pane counts, from which the windows that
     became complete are counted.
     """
-    out = _out(spark, "ad_geo_stream", data_dir, output_dir)
+    out = _out(spark, "ad_geo_stream", data_dir, output_dir, max_clicks, size, slide)
     raw = table_stream(spark, data_dir, "ad_clicks", out)
     clicks = raw.select("user_id", "ad_id", F.btrim("province", F.lit(" ")).alias("province"), "city",
                         seconds_to_ts("ts").alias("ts")).withWatermark("ts", "1 millisecond").select(
@@ -477,7 +477,7 @@ def ad_geo_stream(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def ad_geo_stream_blacklist(spark: SparkSession, data_dir: str, output_dir: str | None = None, **params) -> DataFrame:
     """The blacklist side output of ``ad_geo_stream`` (running the job if needed)."""
-    ad_geo_stream(spark, data_dir, output_dir, **params)
-    out = _out(spark, "ad_geo_stream", data_dir, output_dir)
+    out = _out(spark, "ad_geo_stream_blacklist", data_dir, output_dir, *sorted(params.items()))
+    ad_geo_stream(spark, data_dir, out, **params)
     return log_read(spark, os.path.join(out, "blacklist"),
                     "user_id bigint, ad_id bigint, day date, warning_time timestamp, message string").drop("_batch")
