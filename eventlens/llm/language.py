@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -87,12 +88,17 @@ def fit(x: np.ndarray, labels: list[str]) -> LanguageModel:
     if not languages:
         return LanguageModel([], np.zeros((0, 1)), np.zeros((FEATURES + 1, 1)), np.ones(1))
     code = codewords(len(languages))
-    x = np.hstack([x, np.ones((len(x), 1), x.dtype)]).astype(np.float64)
     where = np.searchsorted(languages, labels)
     y, share = code[where], 1 / np.bincount(where)[where]
-    scaled = x * np.sqrt(share / share.mean())[:, None]
-    weights = scaled.T @ np.linalg.solve(scaled @ scaled.T + 0.02 * np.eye(len(x)), y * np.sqrt(share / share.mean())[:, None])
-    right = ((x @ weights) * y > 0).mean(0)
+    root = np.sqrt(share / share.mean())[:, None]
+    products = (x @ x.T).astype(np.float64)
+    products += 1  # every row's constant feature
+    products *= root
+    products *= root.T
+    products.flat[::len(x) + 1] += 0.02
+    parts = root * np.linalg.solve(products, y * root)
+    weights = np.vstack([x.T @ parts.astype(np.float32), parts.sum(0, keepdims=True)])
+    right = ((x @ weights[:-1] + weights[-1]) * y > 0).mean(0)
     return LanguageModel(languages, code, weights.astype(np.float32), right / right.sum())
 
 
@@ -111,15 +117,19 @@ def train(labelled: DataFrame, rows: int = 2400) -> LanguageModel:
     labelled = labelled.where("lang is not null and text rlike '\\\\p{L}'")
     languages = labelled.select("lang").distinct().count()
     chosen, share = labelled.select("lang", "doc_id", F.xxhash64("doc_id").alias("h")), rows // max(1, languages)
-    for part in (F.pmod("h", F.lit(256)), F.lit(0)):  # first within parts of a language, so that a common one is spread
-        order = Window.partitionBy("lang", part).orderBy("h", "doc_id")
+    for parts in (512, 8, 1):  # first within parts of a language, so that a common one is spread
+        order = Window.partitionBy("lang", F.pmod("h", F.lit(parts))).orderBy("h", "doc_id")
         chosen = chosen.withColumn("n", F.row_number().over(order)).where(F.col("n") <= share)
     chosen = chosen.select("doc_id").distinct()
     sample = labelled.select("doc_id", "lang", "text").join(F.broadcast(chosen), "doc_id").select("lang", "text")
-    found = sample.mapInArrow(_feature_batches, "lang string, x binary").limit(2 * rows).collect()
-    found.sort(key=lambda r: (r.lang, bytes(r.x)))
-    x = np.frombuffer(b"".join(r.x for r in found), np.float32).reshape(-1, FEATURES)
-    return fit(x, [r.lang for r in found])
+    found = sample.mapInArrow(_feature_batches, "lang string, x binary").limit(2 * rows).toArrow()
+    labels, raw = found["lang"].to_pylist(), found["x"].combine_chunks()
+    order = sorted(range(len(labels)), key=lambda i: (labels[i], crc32(raw[i].as_buffer())))
+    x = np.empty((len(order), FEATURES), np.float32)
+    for at, i in enumerate(order):
+        x[at] = np.frombuffer(raw[i].as_buffer(), np.float32)
+    del found, raw
+    return fit(x, [labels[i] for i in order])
 
 
 def _predict_batches(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterator[pa.RecordBatch]:
