@@ -113,7 +113,8 @@ def _blocked_segments(deltas: DataFrame, block: int) -> DataFrame:
     wb = Window.orderBy("_b")
     sums = deltas.groupBy("_b").agg(F.sum("d").alias("_s")).select(
         "_b", "_s", (F.sum("_s").over(wb) - F.col("_s")).alias("_carry"), F.lead("_b").over(wb).alias("_b_next"))
-    gaps = sums.filter(F.col("_b_next") > F.col("_b") + 1).select(
+    # Where nothing is carried over, the empty blocks up to the next event have no counts.
+    gaps = sums.filter((F.col("_b_next") > F.col("_b") + 1) & (F.col("_carry") + F.col("_s") > 0)).select(
         F.explode(F.sequence(F.col("_b") + 1, F.col("_b_next") - 1)).alias("_b"),
         (F.col("_carry") + F.col("_s")).alias("_carry"))
     starts = sums.select("_b", "_carry").unionByName(gaps)

@@ -187,8 +187,12 @@ def _run_available(spark: SparkSession, start: Callable[[], DataStreamWriter]) -
     return sum(p["numInputRows"] for p in query.recentProgress)
 
 
-def log_write(df: DataFrame, root: str, batch_id: int, partition_by=None) -> None:
-    """Write one micro-batch's rows to the batch log exactly once."""
+def log_write(df: DataFrame, root: str, batch_id: int, partition_by=None, newest: int | None = None) -> None:
+    """Write one micro-batch's rows to the batch log exactly once.
+
+    ``newest`` is kept in the folder's name, so that readers can tell which
+    batches they need without opening them (see ``log_batches``).
+    """
     spark = df.sparkSession
     batch_dir = os.path.join(root, f"batch={batch_id}")
     if committed_attempts(spark, batch_dir):
@@ -196,7 +200,8 @@ def log_write(df: DataFrame, root: str, batch_id: int, partition_by=None) -> Non
     writer = df.withColumn("_batch", F.lit(batch_id).cast("bigint")).write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(partition_by)
-    writer.parquet(os.path.join(batch_dir, f"attempt={uuid.uuid4().hex[:12]}"))
+    mark = "" if newest is None else f"{NEWEST}{newest}"
+    writer.parquet(os.path.join(batch_dir, f"attempt={uuid.uuid4().hex[:12]}{mark}"))
 
 
 def committed_attempts(spark: SparkSession, batch_dir: str) -> list[str]:
@@ -210,13 +215,15 @@ def committed_attempts(spark: SparkSession, batch_dir: str) -> list[str]:
     return out
 
 
+NEWEST = "-newest="
+
 # Committed attempt per (log root, batch id). A committed batch never changes,
 # so only batches not seen yet are checked again.
 _COMMITTED: dict[str, dict[int, str]] = {}
 
 
-def log_paths(spark: SparkSession, root: str, upto: int | None = None) -> list[str]:
-    """One committed attempt per logged batch, for batches up to ``upto``."""
+def log_batches(spark: SparkSession, root: str, upto: int | None = None) -> dict[int, tuple[str, int | None]]:
+    """(path, newest) of one committed attempt per logged batch, for batches up to ``upto``."""
     known = _COMMITTED.setdefault(root, {})
     for name in _fs_list(spark, root):
         if not name.startswith("batch="):
@@ -227,12 +234,20 @@ def log_paths(spark: SparkSession, root: str, upto: int | None = None) -> list[s
         attempts = committed_attempts(spark, os.path.join(root, name))
         if attempts:
             known[batch] = attempts[0]
-    return [path for batch, path in sorted(known.items()) if upto is None or batch <= upto]
+    return {
+        batch: (path, int(path.rsplit(NEWEST, 1)[1]) if NEWEST in os.path.basename(path) else None)
+        for batch, path in sorted(known.items()) if upto is None or batch <= upto
+    }
 
 
-def log_read(spark: SparkSession, root: str, schema: str, upto: int | None = None) -> DataFrame:
-    """All logged rows (with ``_batch``) up to a batch; empty with ``schema`` if none."""
-    paths = log_paths(spark, root, upto)
+def log_read(spark: SparkSession, root: str, schema: str, upto: int | None = None,
+             since: int | None = None) -> DataFrame:
+    """Logged rows (with ``_batch``) up to a batch; empty with ``schema`` if none.
+
+    ``since`` leaves out batches whose ``newest`` value is smaller.
+    """
+    batches = log_batches(spark, root, upto).values()
+    paths = [path for path, newest in batches if since is None or (newest is not None and newest >= since)]
     if not paths:
         return spark.createDataFrame([], f"{schema}, _batch bigint")
     return spark.read.schema(f"{schema}, _batch bigint").parquet(*paths)

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.operators.windows import duration_ms, segments_from_panes, top_k_from_panes
-from eventlens.streaming.core import MARKER_SECONDS, log_read, log_write
+from eventlens.streaming.core import MARKER_SECONDS, log_batches, log_read, log_write
 
 
 def pane_stream(events: DataFrame, keys: list[str], slide, delay: str) -> DataFrame:
@@ -66,33 +66,31 @@ def window_batch_handler(spark: SparkSession, keys: list[str], keys_ddl: str, n:
     schema = _pane_schema(keys_ddl)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        log_write(batch.select(*keys, "p", "c"), pane_root, batch_id)
-        log = log_read(spark, pane_root, schema, upto=batch_id).persist()
+        changed = batch.select(*keys, "p", "c").persist()
         try:
-            _compute_due(log, batch_id)
+            span = changed.agg(F.min("p").alias("oldest"), F.max("p").alias("newest")).first()
+            log_write(changed, pane_root, batch_id, newest=span["newest"])
+            _compute_due(changed, span["oldest"], batch_id)
         finally:
-            log.unpersist()
-
-    def _compute_due(log: DataFrame, batch_id: int) -> None:
-        stats = log.agg(
-            F.max(F.when(F.col("_batch") < batch_id, F.col("p"))).alias("prev"),
-            F.max("p").alias("cur"),
-            F.min(F.when(F.col("_batch") == batch_id, F.col("p"))).alias("changed_min"),
-        ).first()
-        if stats["cur"] is None:
+            changed.unpersist()
+
+    def _compute_due(changed: DataFrame, oldest: int | None, batch_id: int) -> None:
+        newest = {b: p for b, (_, p) in log_batches(spark, pane_root, upto=batch_id).items() if p is not None}
+        if not newest:
             return
+        before = max((p for b, p in newest.items() if b < batch_id), default=None)
         step = (0 if revise else 1) if shift is None else shift
-        prev = None if stats["prev"] is None else stats["prev"] + step
-        cur = stats["cur"] + step
+        prev = None if before is None else before + step
+        cur = max(newest.values()) + step
         lo = prev
-        if revise and prev is not None and stats["changed_min"] is not None:
-            lo = min(prev, stats["changed_min"])
+        if revise and prev is not None and oldest is not None:
+            lo = min(prev, oldest)
         if lo is not None and cur <= lo:
             return
-        panes = _current_panes(log, keys, merge)
-        if lo is not None:
-            panes = panes.filter(F.col("p") >= lo + 1 - n)
-        panes = panes.filter(F.col("p") < cur)
+        # The due windows reach back to this pane; batches with older panes only are not opened.
+        first = None if lo is None else lo + 1 - n
+        log = log_read(spark, pane_root, schema, upto=batch_id, since=first).filter(F.col("p") < cur)
+        panes = _current_panes(log if first is None else log.filter(F.col("p") >= first), keys, merge)
         rows = compute(panes, keys)
         due = F.col("w") <= cur
         if lo is not None:
@@ -100,7 +98,7 @@ def window_batch_handler(spark: SparkSession, keys: list[str], keys_ddl: str, n:
         rows = rows.filter(due)
         if revise and prev is not None:
             # Windows already published are redone only when one of their panes changed.
-            late = log.filter((F.col("_batch") == batch_id) & (F.col("p") < prev))
+            late = changed.filter(F.col("p") < prev)
             touched = late.select(F.explode(F.sequence(F.col("p") + 1, F.col("p") + n)).alias("w")).distinct()
             rows = rows.join(touched.withColumn("_touched", F.lit(True)), "w", "left").filter(
                 (F.col("w") > prev) | F.col("_touched").isNotNull()).drop("_touched")

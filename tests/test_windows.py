@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventlens.operators.windows import sliding_counts, sliding_top_k, top_n_per_group, tumbling_counts
+from eventlens.operators.windows import sliding_counts, sliding_top_k, top_n_per_group, tumbling_counts, window_segments
 
 SCHEMA = T.StructType([T.StructField("k", T.LongType()), T.StructField("ts", T.TimestampType())])
 
@@ -79,3 +79,9 @@ def test_keyless_runs_cross_blocks(spark, monkeypatch):
     want = Counter(map(tuple, df.groupBy(w.alias("w")).count().select(
         F.col("w.start"), F.col("w.end"), "count").collect()))
     assert got == want
+
+
+def test_a_far_future_event_adds_no_empty_blocks(spark):
+    events = spark.sql("select timestamp_seconds(s) as ts from values (0), (5), (250000000000) as t(s)")
+    runs = window_segments(events, [], "1 hour", "10 seconds")
+    assert sorted((r.e, r.cnt, r.e_next) for r in runs.collect()) == [(1, 2, 361), (25000000001, 1, 25000000361)]
