@@ -22,8 +22,9 @@ from eventlens.operators import payments as P
 from eventlens.operators import sequences as S
 from eventlens.operators import traffic as T
 from eventlens.session import default_output_dir, use_utc
-from eventlens.sources import parsers, tables
-from eventlens.sources.sinks import latest_version, publish_lines, write_version, read_run
+from eventlens.sources import tables
+from eventlens.sources.sinks import publish_lines, read_run, write_version
+from eventlens.sources.staging import stage_access_log, stage_feed
 
 
 def _out(spark: SparkSession, job: str, input_dir: str, output_dir: str | None) -> str:
@@ -31,44 +32,6 @@ def _out(spark: SparkSession, job: str, input_dir: str, output_dir: str | None)
     return output_dir or default_output_dir(spark, job, input_dir)
 
 
-def _ingest(spark: SparkSession, annotated: DataFrame, columns: list[str], source: str, out: str,
-            name: str) -> DataFrame:
-    """Parse once: typed valid rows and rejected lines go to one table in one pass.
-
-    The ``parsed/<name>`` table has a ``status=valid`` partition with the typed
-    columns and a ``status=rejected`` partition, the quarantine, with each
-    rejected line, its source and the reason. The raw lines are read once, and
-    the job continues from the typed rows, which also cuts the lineage.
-    """
-    rejected = F.col("reason").isNotNull()
-    staged = annotated.select(
-        *columns,
-        F.when(rejected, F.col("line")).alias("line"),
-        "reason",
-        F.lit(source).alias("source"),
-        F.when(rejected, "rejected").otherwise("valid").alias("status"),
-    )
-    run = write_version(staged, os.path.join(out, "parsed", name), partition_by="status")
-    parsed = spark.read.schema(staged.schema).option("basePath", run).parquet(run)
-    return parsed.filter(F.col("status") == "valid").select(*columns)
-
-
-def quarantine(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
-    """The rejected lines of a job's latest run for one input: source, line, reason."""
-    run = latest_version(spark, os.path.join(output_dir, "parsed", name))
-    if run is None:
-        raise FileNotFoundError(f"no parsed {name} table under {output_dir}")
-    schema = "source string, line string, reason string, status string"
-    return (spark.read.schema(schema).option("basePath", run).parquet(run).filter(F.col("status") == "rejected")
-            .select("source", "line", "reason"))
-
-
-def _ingest_feed(spark: SparkSession, input_dir: str, feed: str, out: str) -> DataFrame:
-    """Parse one feed into the job's parsed table and return its valid typed rows."""
-    annotated = parsers.annotate_feed(tables.feed_lines(spark, input_dir, feed), feed)
-    return _ingest(spark, annotated, parsers.feed_columns(feed), feed, out, feed)
-
-
 def _save(spark: SparkSession, df: DataFrame, out: str, name: str) -> DataFrame:
     return spark.read.parquet(write_version(df, os.path.join(out, name)))
 
@@ -77,7 +40,7 @@ def hot_items_job(spark: SparkSession, input_dir: str, output_dir: str | None =
                   size="1 hour", slide="5 seconds") -> DataFrame:
     """Behaviour lines -> top ``n`` viewed items per sliding window, with text reports."""
     out = _out(spark, "hot_items_job", input_dir, output_dir)
-    pv = T.only_behavior(_ingest_feed(spark, input_dir, "behavior", out), "pv")
+    pv = T.only_behavior(stage_feed(spark, input_dir, "behavior", out), "pv")
     ranked = _save(spark, T.hot_items(pv, n, size, slide), out, "rankings")
     _save(spark, T.hot_items_report(ranked), out, "reports")
     return ranked
@@ -87,8 +50,7 @@ def hot_urls_job(spark: SparkSession, input_dir: str, output_dir: str | None = N
                  size="10 minutes", slide="5 seconds") -> DataFrame:
     """Access-log lines -> top ``n`` requested URLs per sliding window, with text reports."""
     out = _out(spark, "hot_urls_job", input_dir, output_dir)
-    annotated = parsers.annotate_access_log(tables.access_lines(spark, input_dir))
-    requests = _ingest(spark, annotated, parsers.ACCESS_COLUMNS, "access", out, "access")
+    requests = stage_access_log(spark, input_dir, out)
     ranked = _save(spark, T.hot_urls(requests, n, size, slide), out, "rankings")
     _save(spark, T.hot_urls_report(ranked), out, "reports")
     return ranked
@@ -97,7 +59,7 @@ def hot_urls_job(spark: SparkSession, input_dir: str, output_dir: str | None = N
 def page_view_job(spark: SparkSession, input_dir: str, output_dir: str | None = None, size="1 hour") -> DataFrame:
     """Behaviour lines -> page views per tumbling UTC hour."""
     out = _out(spark, "page_view_job", input_dir, output_dir)
-    pv = T.only_behavior(_ingest_feed(spark, input_dir, "behavior", out), "pv")
+    pv = T.only_behavior(stage_feed(spark, input_dir, "behavior", out), "pv")
     return _save(spark, T.page_views(pv, size), out, "page_views")
 
 
@@ -105,7 +67,7 @@ def unique_visitor_job(spark: SparkSession, input_dir: str, output_dir: str | No
                        size="1 hour") -> DataFrame:
     """Behaviour lines -> exact distinct page-viewing users per tumbling UTC hour."""
     out = _out(spark, "unique_visitor_job", input_dir, output_dir)
-    pv = T.only_behavior(_ingest_feed(spark, input_dir, "behavior", out), "pv")
+    pv = T.only_behavior(stage_feed(spark, input_dir, "behavior", out), "pv")
     return _save(spark, T.unique_visitors(pv, size), out, "unique_visitors")
 
 
@@ -117,7 +79,7 @@ def hashed_visitor_job(spark: SparkSession, input_dir: str, output_dir: str | No
     aggregation, so no state survives the run or leaks into a rerun.
     """
     out = _out(spark, "hashed_visitor_job", input_dir, output_dir)
-    pv = T.only_behavior(_ingest_feed(spark, input_dir, "behavior", out), "pv")
+    pv = T.only_behavior(stage_feed(spark, input_dir, "behavior", out), "pv")
     return _save(spark, T.hashed_visitors(pv, size, bits, seed), out, "hashed_visitors")
 
 
@@ -125,7 +87,7 @@ def ad_geo_job(spark: SparkSession, input_dir: str, output_dir: str | None = Non
                size="1 hour", slide="5 seconds") -> DataFrame:
     """Ad-click lines -> fraud cap, blacklist warnings (side table), passed clicks per province."""
     out = _out(spark, "ad_geo_job", input_dir, output_dir)
-    clicks = _ingest_feed(spark, input_dir, "ad_click", out)
+    clicks = stage_feed(spark, input_dir, "ad_click", out)
     _save(spark, M.blacklist_warnings(clicks, max_clicks=max_clicks), out, "blacklist")
     passed = M.cap_clicks(clicks, max_clicks=max_clicks)
     return _save(spark, M.clicks_by_province(passed, size, slide), out, "province_clicks")
@@ -135,7 +97,7 @@ def login_fail_job(spark: SparkSession, input_dir: str, output_dir: str | None =
                    within="2 seconds") -> DataFrame:
     """Login lines -> a warning per adjacent failure pair of a user within ``within``."""
     out = _out(spark, "login_fail_job", input_dir, output_dir)
-    logins = _ingest_feed(spark, input_dir, "login", out)
+    logins = stage_feed(spark, input_dir, "login", out)
     return _save(spark, S.consecutive_failures(logins, within, message="login fail in 2 seconds."), out, "alerts")
 
 
@@ -143,7 +105,7 @@ def login_fail_pattern_job(spark: SparkSession, input_dir: str, output_dir: str
                            within="2 seconds") -> DataFrame:
     """Login lines -> a match per failure immediately followed by another within ``within``."""
     out = _out(spark, "login_fail_pattern_job", input_dir, output_dir)
-    logins = _ingest_feed(spark, input_dir, "login", out)
+    logins = stage_feed(spark, input_dir, "login", out)
     return _save(spark, S.consecutive_failures(logins, within, message="login fail"), out, "alerts")
 
 
@@ -151,7 +113,7 @@ def order_timeout_pattern_job(spark: SparkSession, input_dir: str, output_dir: s
                               within="15 minutes") -> DataFrame:
     """Order lines -> each create paired with the next pay within ``within``; timeouts to a side output."""
     out = _out(spark, "order_timeout_pattern_job", input_dir, output_dir)
-    orders = _ingest_feed(spark, input_dir, "order", out)
+    orders = stage_feed(spark, input_dir, "order", out)
     pairs = S.followed_by(orders, "order_id", "create", "pay", within).select(
         "order_id", F.col("first_time").alias("create_time"), F.col("second_time").alias("pay_time"),
         F.when(F.col("matched"), "payed successfully").otherwise("timeout").alias("result"))
@@ -164,7 +126,7 @@ def order_status_job(spark: SparkSession, input_dir: str, output_dir: str | None
                      timeout="15 minutes") -> DataFrame:
     """Order lines -> one final status per order; paid to the main output, others to side outputs."""
     out = _out(spark, "order_status_job", input_dir, output_dir)
-    orders = _ingest_feed(spark, input_dir, "order", out)
+    orders = stage_feed(spark, input_dir, "order", out)
     status = P.payment_status(orders, timeout)
     run = write_version(status, os.path.join(out, "status"), partition_by="status")
     return read_run(spark, run, status).select("order_id", "status", "create_time", "pay_time")
@@ -174,8 +136,8 @@ def tx_match_job(spark: SparkSession, input_dir: str, output_dir: str | None = N
                  tolerance="5 seconds") -> DataFrame:
     """Order and receipt lines -> matched pairs, unmatched pays and unmatched receipts (three outputs)."""
     out = _out(spark, "tx_match_job", input_dir, output_dir)
-    pays = P.pays_of(_ingest_feed(spark, input_dir, "order", out))
-    recs = P.receipt_rows(_ingest_feed(spark, input_dir, "receipt", out))
+    pays = P.pays_of(stage_feed(spark, input_dir, "order", out))
+    recs = P.receipt_rows(stage_feed(spark, input_dir, "receipt", out))
     result = P.reconcile(pays, recs, tolerance)
     run = write_version(result, os.path.join(out, "reconciliation"), partition_by="status")
     return read_run(spark, run, result).select(*P.RECONCILE_COLUMNS)
@@ -185,23 +147,23 @@ def tx_match_join_job(spark: SparkSession, input_dir: str, output_dir: str | Non
                       lower="-5 seconds", upper="5 seconds") -> DataFrame:
     """Order and receipt lines -> every pay-receipt pair of one tx id within the bounds."""
     out = _out(spark, "tx_match_join_job", input_dir, output_dir)
-    pays = P.pays_of(_ingest_feed(spark, input_dir, "order", out))
-    recs = P.receipt_rows(_ingest_feed(spark, input_dir, "receipt", out))
+    pays = P.pays_of(stage_feed(spark, input_dir, "order", out))
+    recs = P.receipt_rows(stage_feed(spark, input_dir, "receipt", out))
     return _save(spark, P.interval_join(pays, recs, lower, upper), out, "pairs")
 
 
 def behavior_replay_publish_job(spark: SparkSession, input_dir: str, output_dir: str | None = None,
-                                format: str = "text", **options) -> DataFrame:
+                                format: str = "parquet", **options) -> DataFrame:
     """Publish every behaviour feed line, valid or not, as one keyless message.
 
     With ``format="kafka"`` the lines go to a topic (pass ``topic`` and
     ``kafka.bootstrap.servers``) and the published lines are returned as read
-    from the input; with the default ``text`` they are written as text files
-    and read back.
+    from the input. Otherwise they are written as files of that format, by
+    default as a table with a ``value`` column, and read back.
     """
     out = _out(spark, "behavior_replay_publish_job", input_dir, output_dir)
     lines = tables.feed_lines(spark, input_dir, "behavior")
-    path = publish_lines(lines, "line", format, os.path.join(out, "messages"), **options)
+    path = publish_lines(lines, "line", format, os.path.join(out, f"messages-{format}"), **options)
     if path is None:
         return lines.select(F.col("line").alias("value"))
-    return spark.read.option("lineSep", "\n").text(path)
+    return spark.read.format(format).schema("value string").options(**({"lineSep": "\n"} if format == "text" else {})).load(path)

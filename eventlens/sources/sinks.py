@@ -106,13 +106,17 @@ def publish_lines(df: DataFrame, value_col="line", format: str = "kafka", table_
     ``format="kafka"`` needs the Kafka connector plus ``topic`` and
     ``kafka.bootstrap.servers`` options. ``format="text"`` writes the messages
     as lines of text files in a new run of ``table_dir``, for places with no
-    broker; the run's path is returned.
+    broker, and fails on a message with a line break; other file formats keep
+    every message. The run's path is returned.
     """
     value = F.col(value_col) if isinstance(value_col, str) else value_col
     out = df.select(value.cast("string").alias("value"))
     if format == "kafka":
         out.write.format("kafka").options(**options).save()
         return None
+    if format == "text":
+        broken = F.raise_error(F.lit("a message with a line break does not fit a text file; use another format"))
+        out = out.select(F.when(F.contains("value", F.lit("\n")), broken).otherwise(F.col("value")).alias("value"))
     path = os.path.join(table_dir, _run_folder())
     out.write.mode("errorifexists").options(**options).format(format).save(path)
     return path

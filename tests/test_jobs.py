@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from eventlens.jobs import batch as jobs
 from eventlens.plans import ingest, orders
 from eventlens.sources.sinks import latest_version, read_table_dir
+from eventlens.sources.staging import quarantine
 
 
 def _data(folder="sf0.001"):
@@ -38,7 +39,7 @@ def test_rerun_supersedes(spark):
     assert first == second == read_table_dir(spark, os.path.join(out, "page_views")).count()
     assert latest_version(spark, os.path.join(out, "page_views")).endswith(
         sorted(os.listdir(os.path.join(out, "page_views")))[-1])
-    rejected = jobs.quarantine(spark, out, "behavior")
+    rejected = quarantine(spark, out, "behavior")
     assert rejected.count() > 0 and rejected.filter(F.col("source") != "behavior").count() == 0
     assert rejected.count() == ingest.ingest_quarantine(spark, _data()).filter(F.col("source") == "behavior").count()
 
@@ -77,3 +78,21 @@ def test_console_results_and_csv_publishing(spark, capsys):
     out = tempfile.mkdtemp(prefix="eventlens-publish-")
     path = publish_lines(df, F.to_csv(F.struct("user_id", "behavior")), "text", out)
     assert sorted(r.value for r in spark.read.text(path).collect()) == ["1,pv", "2,buy"]
+
+
+def test_parsing_writes_its_rejected_lines(spark):
+    out = tempfile.mkdtemp(prefix="eventlens-parse-")
+    ingest.parse_login_lines(spark, _data("odd"), out)
+    ingest.parse_access_log(spark, _data("odd"), out)
+    whole = ingest.ingest_quarantine(spark, _data("odd"), out)
+    assert read_table_dir(spark, os.path.join(out, "quarantine")).count() == whole.count()
+    for name in ("login", "access"):
+        want = sorted(r.line for r in whole.filter(F.col("source") == name).collect())
+        assert want and sorted(r.line for r in quarantine(spark, out, name).collect()) == want
+
+
+def test_published_lines_keep_line_breaks(spark, tmp_path):
+    # A made-up feed line with a line break inside.
+    spark.createDataFrame([("behavior", "1,2\n3")], "feed string, line string").write.parquet(f"{tmp_path}/in/feed_lines.parquet")
+    got = jobs.behavior_replay_publish_job(spark, f"{tmp_path}/in", f"{tmp_path}/out").collect()
+    assert [r.value for r in got] == ["1,2\n3"]
