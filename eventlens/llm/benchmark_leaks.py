@@ -1,7 +1,7 @@
 """Benchmark passages inside documents.
 
-A window with as many shingles as a benchmark item is compared with the item in
-three steps. Only windows that have enough benchmark shingles to be similar at
+A window with as many shingles as a benchmark item, or a whole text that has
+fewer, is compared with the item in three steps. Only windows that have enough benchmark shingles to be similar at
 all get a SimHash fingerprint. A multi-index over blocks of the items'
 fingerprints then names every item within a Hamming radius: if two 64-bit values
 differ in at most RADIUS bits, some 8-bit block differs in at most one. The
@@ -79,22 +79,23 @@ class Items:
         at = np.minimum(np.searchsorted(self.shingles, hashes), len(self.shingles) - 1)
         held = np.flatnonzero(self.shingles[at] == hashes)
         for size in self.lengths.tolist():
-            if size > len(hashes) or len(held) < self.similarity * size:
+            if len(held) < self.similarity * size:
                 break
+            length = min(size, len(hashes))
             known = np.zeros(len(hashes) + 1, np.int64)
             known[held + 1] = np.isin(hashes[held], self.by_size[size])
             known = np.cumsum(known)
-            starts = np.flatnonzero(known[size:] - known[:-size] >= self.similarity * size)
+            starts = np.flatnonzero(known[length:] - known[:-length] >= self.similarity * size)
             for start in starts.tolist():
-                window = hashes[start:start + size]
-                fingerprint = np.packbits(2 * bits(window).sum(0, dtype=np.int64) > size, bitorder="little")
+                window = hashes[start:start + length]
+                fingerprint = np.packbits(2 * bits(window).sum(0, dtype=np.int64) > length, bitorder="little")
                 items = self.near(fingerprint, size)
                 if len(items):
                     have = Counter(window.tolist())
                     for i in items.tolist():
                         shared = sum((have & self.counts[i]).values())
-                        if shared >= self.similarity * (2 * size - shared):
-                            yield i, first + start, size + WIDTH - 1, shared / (2 * size - shared)
+                        if shared >= self.similarity * (length + size - shared):
+                            yield i, first + start, length + WIDTH - 1, shared / (length + size - shared)
 
     def search(self, text: str | None) -> dict[int, tuple[int, int, float]]:
         """Per item found in a text: first word, number of words and similarity of its best (first) window."""
@@ -136,7 +137,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -
     """(doc_id, item_id, first_word, n_words, similarity): the best window of each benchmark item in each document.
 
     Words are runs of letters, digits and non-ASCII characters in lower case;
-    similarity is the weighted Jaccard similarity of five-word shingles. Items
+    similarity is the weighted Jaccard similarity of five-word shingles. A text
+    shorter than an item is compared with it as a whole. Items
     under five words are no evidence and match nothing. Null and empty texts
     match nothing; repeated documents are each reported. Other columns are ignored.
     """
