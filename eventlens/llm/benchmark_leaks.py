@@ -2,10 +2,9 @@
 
 A window with as many shingles as a benchmark item, or a whole text that has
 fewer, is compared with the item in three steps. Only windows that have enough benchmark shingles to be similar at
-all get a SimHash fingerprint. A multi-index over blocks of the items'
-fingerprints then names every item within a Hamming radius: if two 64-bit values
-differ in at most RADIUS bits, some 8-bit block differs in at most one. The
-exact weighted similarity of the shingles decides.
+all are looked at. A similar item lacks only a few of a window's shingles, so it
+holds one of any few more: the items that hold the window's rarest shingles are
+all that can be similar. The exact weighted similarity of the shingles decides.
 """
 
 from __future__ import annotations
@@ -13,6 +12,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from functools import partial, reduce
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +25,6 @@ from pyspark.sql.pandas.types import to_arrow_type
 from eventlens.llm.batches import bounded, word_runs
 
 WIDTH = 5
-BLOCKS = 8
-RADIUS = 2 * BLOCKS - 1
 #: A-Z become a-z, and ASCII punctuation separates words.
 PLAIN = bytes(ord(chr(b).lower()) if b < 128 and chr(b).isalnum() else b if b >= 128 else 32 for b in range(256))
 SLICE_BYTES = 16 << 20
@@ -42,12 +40,8 @@ def shingles(words: list[bytes]) -> np.ndarray:
     return out
 
 
-def bits(hashes: np.ndarray) -> np.ndarray:
-    return np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-
-
 class Items:
-    """Benchmark items with the shingles they hold and a multi-index over their fingerprints."""
+    """Benchmark items with the shingles they hold, and for each shingle the items that hold it."""
 
     def __init__(self, items: list[tuple[object, str]], similarity: float):
         self.similarity = similarity
@@ -58,40 +52,36 @@ class Items:
         self.lengths = np.unique(self.sizes)
         self.by_size = {n: np.unique(np.concatenate([h for _, h in found if len(h) == n])) for n in self.lengths.tolist()}
         self.shingles = np.unique(np.concatenate([*self.by_size.values(), np.zeros(0, np.uint64)]))
-        prints = [np.packbits(2 * bits(h).sum(0, dtype=np.int64) > len(h), bitorder="little") for _, h in found]
-        self.prints = np.array(prints, np.uint8).reshape(-1, BLOCKS)
-        near = np.bitwise_count(np.arange(256, dtype=np.uint8)[:, None] ^ np.arange(256, dtype=np.uint8)) <= 1
-        self.index = {
-            (size, block, value): np.flatnonzero(near[value][self.prints[:, block]] & (self.sizes == size))
-            for size in self.lengths.tolist() for block in range(BLOCKS)
-            for value in np.flatnonzero(near[self.prints[self.sizes == size, block]].any(0)).tolist()
-        }
-
-    def near(self, fingerprint: np.ndarray, size: int) -> np.ndarray:
-        """Items of a size whose fingerprints differ in at most RADIUS bits."""
-        hits = [self.index[k] for k in ((size, b, v) for b, v in enumerate(fingerprint.tolist())) if k in self.index]
-        if not hits:
-            return np.zeros(0, np.int64)
-        items = np.unique(np.concatenate(hits))
-        return items[np.bitwise_count(self.prints[items] ^ fingerprint).sum(1) <= RADIUS]
+        held = [np.unique(h) for _, h in found]
+        each, owners = np.concatenate([*held, np.zeros(0, np.uint64)]), np.repeat(np.arange(len(held)), [len(h) for h in held])
+        order = np.argsort(each, kind="stable")
+        self.owners = owners[order]
+        #: Where each shingle's owners start; a last shingle without owners stands for all that no item holds.
+        self.bounds = np.append(np.searchsorted(each[order], self.shingles), [len(each), len(each)])
+
+    def holders(self, places: np.ndarray, size: int) -> np.ndarray:
+        """Items of a size that hold any of the shingles at the given places."""
+        items = np.unique(np.concatenate([self.owners[self.bounds[p]:self.bounds[p + 1]] for p in places.tolist()]))
+        return items[self.sizes[items] == size]
 
     def _search(self, hashes: np.ndarray, first: int) -> Iterator[tuple[int, int, int, float]]:
         at = np.minimum(np.searchsorted(self.shingles, hashes), len(self.shingles) - 1)
-        held = np.flatnonzero(self.shingles[at] == hashes)
+        at[self.shingles[at] != hashes] = len(self.shingles)
+        held, owned = np.flatnonzero(at < len(self.shingles)), self.bounds[at + 1] - self.bounds[at]
         for size in self.lengths.tolist():
-            if len(held) < self.similarity * size:
-                break
             length = min(size, len(hashes))
+            least = ceil(self.similarity * (length + size) / (1 + self.similarity) - 1e-6)  # shingles that similar texts share
+            if len(held) < least:
+                break
             known = np.zeros(len(hashes) + 1, np.int64)
             known[held + 1] = np.isin(hashes[held], self.by_size[size])
             known = np.cumsum(known)
-            starts = np.flatnonzero(known[length:] - known[:-length] >= self.similarity * size)
-            for start in starts.tolist():
-                window = hashes[start:start + length]
-                fingerprint = np.packbits(2 * bits(window).sum(0, dtype=np.int64) > length, bitorder="little")
-                items = self.near(fingerprint, size)
+            for start in np.flatnonzero(known[length:] - known[:-length] >= least).tolist():
+                window = slice(start, start + length)
+                rarest = np.argsort(owned[window], kind="stable")[:length - least + 1]
+                items = self.holders(at[window][rarest], size)
                 if len(items):
-                    have = Counter(window.tolist())
+                    have = Counter(hashes[window].tolist())
                     for i in items.tolist():
                         shared = sum((have & self.counts[i]).values())
                         if shared >= self.similarity * (length + size - shared):
