@@ -3,8 +3,9 @@
 Each text gets a few counts in one pass, without leaving its row. Quantile
 sketches of the resulting rates are built per language and source, and merged
 per language and for everything where a group is small. A group's limits lie
-several of its own spreads beyond its bulk, so uniform sources lose nothing and
-only rows far outside their own group fail.
+several spreads of its middle half from its median, so uniform sources lose
+nothing and only rows far outside their own group fail. Where junk widens that
+half too, the spreads of the language and of the whole corpus bound the limits.
 """
 
 from __future__ import annotations
@@ -76,23 +77,29 @@ def group_limits(rated: DataFrame, spread: float, least: int) -> DataFrame:
     own = parts.select("lang", "source", F.struct("n", *RATES).alias("own"))
     lang, whole = merged(parts, ["lang"], "wide").withColumnRenamed("lang", "l"), merged(parts, [], "whole")
     joined = own.join(lang, F.col("lang").eqNullSafe(F.col("l"))).join(F.broadcast(whole))
-    use = joined.select("lang", "source", F.when(F.col("own.n") >= least, F.col("own")).when(F.col("wide.n") >= least, F.col("wide")).otherwise(F.col("whole")).alias("use"))
-    quantile = lambda r, q: F.kll_sketch_get_quantile_double(F.col(f"use.{r}"), F.lit(q))
+    large = lambda name, other: F.when(F.col(f"{name}.n") >= least, F.col(name)).otherwise(F.col(other))
+    use = joined.withColumn("wide", large("wide", "whole")).withColumn("own", large("own", "wide"))
     limits = []
     for rate, slack in RATES.items():
-        low, middle, high = (quantile(rate, q) for q in (0.1, 0.5, 0.9))
-        reach = F.greatest(spread * (high - low), F.lit(slack))
-        limits += [(middle - reach).alias(f"low_{rate}"), (middle + reach).alias(f"high_{rate}")]
+        lows, highs = [], []
+        for level in ("own", "wide", "whole"):
+            if level == "whole" and rate == "word_length":
+                continue  # some languages have no blanks between words
+            low, middle, high = (F.kll_sketch_get_quantile_double(F.col(f"{level}.{rate}"), F.lit(q)) for q in (0.25, 0.5, 0.75))
+            own, reach = middle if level == "own" else own, F.greatest(spread * (high - low), F.lit(slack))
+            lows.append(F.least(own, middle) - reach)
+            highs.append(F.greatest(own, middle) + reach)
+        limits += [F.greatest(*lows).alias(f"low_{rate}"), F.least(*highs).alias(f"high_{rate}")]
     return saved(use.select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), *limits))
 
 
-def judge(docs: DataFrame, spread: float = 3.0, least: int = 200) -> DataFrame:
+def judge(docs: DataFrame, spread: float = 6.0, least: int = 200) -> DataFrame:
     """Each row's counts, ``base_failed`` and ``kept``; columns other than doc_id, text, lang and source are ignored.
 
     base_failed: under 20 words, or over 30 % of the words in repeated windows.
     kept: not base_failed, and symbols, repeated lines, repeated words and word
     length within the limits of the row's language and source. ``spread`` is
-    how many times the distance between the 10th and 90th percentile the limits
+    how many times the distance between the 25th and 75th percentile the limits
     lie from the median. Null languages and sources are groups of their own.
     """
     counts = saved(text_counts(docs.select("doc_id", "lang", "source", "text")))
