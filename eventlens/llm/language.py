@@ -151,9 +151,14 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 def _known_batches(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterator[pa.RecordBatch]:
     for batch in bounded(batches):
-        yield batch.filter(pa.array([lang != UNKNOWN for lang, _, _ in model.predict(batch["text"].to_pylist())]))
+        texts = batch["text"].to_pylist()
+        known = [lang != UNKNOWN for lang, _, _ in model.predict(texts)] if model.languages else [bool(t and LETTER.search(t)) for t in texts]
+        yield batch.filter(pa.array(known, pa.bool_()))
 
 
 def keep_known(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The rows, unchanged, that are in some language: ``und`` goes, ambiguous texts stay."""
+    """The rows, unchanged, that are in some language: ``und`` goes, ambiguous texts stay.
+
+    A model that knows no language can't tell, so every text with a letter stays.
+    """
     return docs.mapInArrow(partial(_known_batches, model=model), docs.schema)
