@@ -1,8 +1,8 @@
 """Personal data in texts: fixed patterns, and more identifiers learnt from their contexts.
 
 Emails, IP addresses, card and phone numbers of the usual written forms are
-seeds. The two words before a seed are a lexical pattern for its kind ("call me
-at"). Looser candidates (numbers without a country code, "name (at) host.org")
+seeds. The last one, two and three words before a seed are lexical patterns for
+its kind ("tel", "me at", "call me at"). Looser candidates (numbers without a country code, "name (at) host.org")
 that stand behind such patterns are instances of a bipartite graph with them.
 Confidence flows over the graph in turns: a pattern is as good as its instances,
 an instance as good as its best patterns together. Candidates behind patterns
@@ -20,6 +20,8 @@ from eventlens.llm.storage import saved
 BASE = ("email", "ip", "card", "phone")
 NAME = "[A-Za-z0-9._%+-]"
 HOST = "[A-Za-z0-9-]"
+WORD = r"[\p{L}\p{M}]++"
+GAP = r"[^\p{L}\p{M}\p{N}]"
 
 
 def _small_parts(value: Column) -> Column:
@@ -42,18 +44,20 @@ LOOSE = [
 FITS = {"loose_number": ("phone", "card"), "loose_email": ("email",)}
 
 
-def pattern_of(before: Column) -> Column:
-    """The last two words before a span, in lower case; null if there are fewer."""
-    found = F.regexp_extract(F.lower(before), r"(?<!\S)(\p{L}[^\s0-9]*\s+\p{L}[^\s0-9]*)\s*$", 1)
-    return F.when(found != "", F.regexp_replace(found, r"\s+", " "))
+def patterns_of(before: Column) -> Column:
+    """The last word, two words and three words before a span, in lower case and without punctuation; numbers end them."""
+    found = F.regexp_extract(F.lower(before), rf"(?<![\p{{L}}\p{{M}}\p{{N}}])((?:{WORD}{GAP}+){{0,2}}{WORD}){GAP}*$", 1)
+    words = F.filter(F.split(found, f"{GAP}+"), lambda w: w != "")
+    return F.transform(words, lambda _, i: F.array_join(F.slice(words, -1 - i, i + 1), " "))
 
 
 def trusted_patterns(instances: DataFrame, turns: int = 3, confidence: float = 0.6, seeds: int = 3) -> DataFrame:
-    """(pattern, kind) pairs that can be trusted.
+    """(pattern, kind, trust) of the patterns that can be trusted.
 
     ``instances`` has (pattern, kind, value, seed): which value stands behind
     which pattern, and whether it is a seed of that kind. A pattern needs
-    ``seeds`` different seeds and, at the end, at least ``confidence``.
+    ``seeds`` different seeds and, at the end, at least ``confidence``. Patterns
+    of different lengths often come from one place, so they don't add up.
     """
     edges = saved(instances.groupBy("pattern", "kind", "value").agg(F.max("seed").alias("seed")))
     enough = edges.groupBy("pattern", "kind").agg(F.sum(F.col("seed").cast("int")).alias("seeds")).where(F.col("seeds") >= seeds)
@@ -63,10 +67,11 @@ def trusted_patterns(instances: DataFrame, turns: int = 3, confidence: float = 0
     for turn in range(turns):
         patterns = scored.groupBy("pattern", "kind").agg((F.sum("score") / (F.count("*") + 1)).alias("trust"))
         if turn + 1 < turns:
-            doubt = F.exp(F.sum(F.log(1 - F.least("trust", F.lit(0.999)))))
+            length, doubts = F.size(F.split("pattern", " ")), F.log(1 - F.least("trust", F.lit(0.999)))
+            doubt = F.exp(F.least(*[F.sum(F.when(length == n, doubts)) for n in (1, 2, 3)]))
             values = edges.join(patterns, ["pattern", "kind"]).groupBy("kind", "value").agg((1 - doubt).alias("belief"))
             scored = edges.join(values, ["kind", "value"]).withColumn("score", F.greatest(score, "belief"))
-    return patterns.where(F.col("trust") >= confidence).select("pattern", "kind")
+    return patterns.where(F.col("trust") >= confidence).select("pattern", "kind", F.round("trust", 6).alias("trust"))
 
 
 def find_personal_data(docs: DataFrame, turns: int = 3, confidence: float = 0.6, seeds: int = 3) -> DataFrame:
@@ -74,7 +79,7 @@ def find_personal_data(docs: DataFrame, turns: int = 3, confidence: float = 0.6,
 
     Spans have start, rank, end and kind, ends exclusive, in code points.
     Spans of the fixed patterns always stay. Learnt ones have the kind of their
-    pattern and never overlap a fixed one. Rows come out as often as they come
+    most trusted pattern and never overlap a fixed one. Rows come out as often as they come
     in, with null ids too; null and empty texts have no spans.
     """
     kinds = {r.kind: i for i, r in enumerate(RULES)}
@@ -86,14 +91,15 @@ def find_personal_data(docs: DataFrame, turns: int = 3, confidence: float = 0.6,
 
     def behind(spans: str) -> DataFrame:
         each = found.where(F.size(spans) > 0).select("key", F.explode(spans).alias("s"))
-        return each.select("key", "s.start", "s.end", "s.kind", F.lower("s.value").alias("value"), pattern_of(F.col("s.before")).alias("pattern")).where("pattern is not null")
+        return each.select("key", "s.start", "s.end", "s.kind", F.lower("s.value").alias("value"), F.explode(patterns_of(F.col("s.before"))).alias("pattern"))
 
     fits = F.create_map(*[x for k, v in FITS.items() for x in (F.lit(k), F.array(*map(F.lit, v)))])
     unseen = behind("loose").withColumn("kind", F.explode(fits[F.col("kind")]))
     instances = behind("fixed").withColumn("seed", F.lit(True)).unionByName(unseen.withColumn("seed", F.lit(False)))
     trusted = trusted_patterns(instances.select("pattern", "kind", "value", "seed"), turns, confidence, seeds)
     ranks = F.create_map(*[F.lit(x) for k in kinds.items() for x in k])
-    learnt = unseen.join(trusted, ["pattern", "kind"]).groupBy("key", "start", "end").agg(F.min(ranks[F.col("kind")]).alias("rank"))
+    best = F.max(F.struct("trust", (-ranks[F.col("kind")]).alias("rank")))
+    learnt = unseen.join(trusted, ["pattern", "kind"]).groupBy("key", "start", "end").agg((-best["rank"]).alias("rank"))
     names = F.array(*map(F.lit, kinds))
     span = F.struct("start", "rank", "end", names[F.col("rank")].alias("kind"))
     more = learnt.groupBy("key").agg(F.collect_list(span).alias("more"))
