@@ -7,15 +7,17 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import partial
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.llm import (
-    benchmark_leaks, encoding, language, personal_data, quality, secret_scan, sharding, simhash, spans, token_files,
+    benchmark_leaks, encoding, language, packing, personal_data, quality, ranked_search, resampling, secret_scan, sharding, simhash, spans, token_files,
 )
 from eventlens.llm.storage import new_folder
+from eventlens.llm.text_tokens import ship_tokenizer
 from eventlens.sources.tables import read_table
 
 
@@ -104,3 +106,29 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = docs.select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
     placed = sharding.assign_shards(rows, 8, ["doc_id", "text_crc32"])
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", F.col("slot").cast("long"), F.lit(None).cast("int").alias("grown_shard"))
+
+
+def _piece_checksums(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator[pa.RecordBatch]:
+    """Place, length and CRC-32 of every piece of the texts; the ids themselves stay in the task."""
+    kinds = {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64()}
+    pieces = ((i, piece, start, len(ids), zlib.crc32(ids)) for i, piece, start, ids in packing.piece_batches(batches, tokenizer, capacity=1024, end_id=2))
+    while rows := list(islice(pieces, 10000)):
+        yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*rows), kinds.values())], names=list(kinds))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack the tokens of all documents into sequences of 1024; one row per piece of a document."""
+    docs = read_table(spark, data_dir, "documents").select(F.col("doc_id").cast("long"), "text")
+    work = partial(_piece_checksums, tokenizer=ship_tokenizer(spark, tokenizer_path()))
+    return packing.pack(docs.mapInArrow(work, "doc_id long, piece int, start long, length long, ids_crc32 long"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return ranked_search.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), top=50)
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw the tenth of the documents that resembles the benchmark texts, by single words."""
+    drawn = resampling.resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), percent=10, most=1)
+    return drawn.drop("n_words")

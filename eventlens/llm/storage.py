@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from eventlens.session import shared_dir
 
@@ -34,3 +35,18 @@ def ship(spark: SparkSession, what: str, content: bytes) -> str:
     out.close()
     spark.sparkContext.addFile(path.toString())
     return name
+
+
+def ranked(rows: DataFrame, *order: Column) -> DataFrame:
+    """The rows, saved, with ``rank`` from 1 in the given order; no task sorts or counts more than its share.
+
+    Rows are dealt out by ranges of the order, numbered inside their partition,
+    and moved up by the sizes of the partitions before theirs.
+    """
+    sorted_rows = saved(rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("place", F.monotonically_increasing_id()))
+    part = F.shiftright("place", 33)
+    sizes = sorted_rows.groupBy(part.alias("part")).agg(F.count("*").alias("n"))
+    before = F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
+    starts = sizes.select("part", F.coalesce(before, F.lit(0)).alias("before"))  # one row per partition
+    found = sorted_rows.join(F.broadcast(starts), part == F.col("part"))
+    return found.select(*rows.columns, (F.col("before") + F.col("place") - F.shiftleft("part", 33) + 1).alias("rank"))
