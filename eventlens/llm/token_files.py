@@ -10,21 +10,18 @@ tokens lie before each file, one row per file.
 
 from __future__ import annotations
 
-from array import array
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkFiles, TaskContext
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from eventlens.llm.batches import bounded
-from eventlens.llm.encoding import WORDS, as_lists, split_word, stretches
-from eventlens.llm.storage import ship
-from eventlens.llm.vocabulary import byte_letters
+from eventlens.llm.encoding import as_lists
+from eventlens.llm.text_tokens import ship_tokenizer, text_tokenizer
 
 LAYOUT = {
     "parquet.writer.version": "v2",
@@ -37,47 +34,14 @@ LAYOUT = {
     "parquet.enable.dictionary#n_tokens": "false",
     "compression": "zstd",
 }
-MOST_WORDS = 400_000
 TEXT_BYTES_PER_FILE = 64 << 20
 
 
-class WordTokenizer(dict):
-    """Token ids of words, as little-endian 32-bit integers; the tokenizers library's model makes those not yet held.
-
-    Texts with special tokens are encoded in one go, everything else word by word.
-    """
-
-    def __init__(self, path: str):
-        super().__init__()
-        self.tokenizer = Tokenizer.from_file(path)
-        self.model, self.letters = self.tokenizer.model, {byte: letter for letter, byte in byte_letters().items()}
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= MOST_WORDS:
-            self.clear()
-        ids = array("I")
-        for part in split_word(word):
-            ids.extend([t.id for t in self.model.tokenize(part.encode().decode("latin-1").translate(self.letters))])
-        self[word] = ids.tobytes()
-        return self[word]
-
-    def encode(self, text: str) -> bytes:
-        if any(s in text for s in self.special):
-            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-        return b"".join(b"".join(map(self.__getitem__, WORDS.findall(piece))) for piece in stretches(text))
-
-
-@lru_cache(maxsize=1)
-def word_tokenizer(name: str) -> WordTokenizer:
-    return WordTokenizer(SparkFiles.get(name))
-
-
 def _encode_sorted(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int) -> Iterator[pa.RecordBatch]:
     """Rows of one file: tokens with the end id, and how many tokens of the file lie before them."""
     before, part, end = 0, TaskContext.get().partitionId(), np.array([end_id], "<u4").tobytes()
     for batch in bounded(batches):
-        ids = [word_tokenizer(tokenizer).encode(t or "") + end for t in batch["text"].to_pylist()]
+        ids = [text_tokenizer(tokenizer).encode(t or "").tobytes() + end for t in batch["text"].to_pylist()]
         counts = np.array([len(i) // 4 for i in ids], np.int64)
         yield pa.RecordBatch.from_arrays(
             [batch["doc_id"], pa.array(np.full(len(ids), part, np.int32)), pa.array(before + np.cumsum(counts) - counts), pa.array(counts), as_lists(ids)],
@@ -98,8 +62,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
     if files is None:
         size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         files = max(spark.sparkContext.defaultParallelism, -(-size // TEXT_BYTES_PER_FILE))
-    with open(tokenizer_file, "rb") as f:
-        tokenizer = ship(spark, "tokenizer", f.read())
+    tokenizer = ship_tokenizer(spark, tokenizer_file)
     ordered = rows.repartitionByRange(files, "doc_id").sortWithinPartitions("doc_id", "text")
     schema = "doc_id long, file int, place long, n_tokens long, ids array<int>"
     ordered.mapInArrow(partial(_encode_sorted, tokenizer=tokenizer, end_id=end_id), schema).write.options(**LAYOUT).parquet(f"{path}/files")
