@@ -31,6 +31,7 @@ from eventlens.llm.text_tokens import ship_tokenizer, text_tokenizer
 ISLAND = 8192
 PARENTS = 5
 CHILDREN = 12
+MOST_TASKS = 10_000
 
 Packing = list[tuple[int, ...]]
 
@@ -183,13 +184,14 @@ def pack(rows: DataFrame, capacity: int = 1024, length_col: str = "length", epoc
     numbered = saved(rows.select(F.struct(*columns).alias("row"), length.alias("length"), F.monotonically_increasing_id().alias("number")))
     short, whole = numbered.where(F.col("length") < capacity), numbered.where(F.col("length") >= capacity)
     islands = max(1, -(-short.count() // ISLAND))
-    spread = short.withColumn("island", F.pmod(F.xxhash64("number"), F.lit(islands)))
+    tasks = min(islands, MOST_TASKS)  # set here, since an island's data is small for the time that it takes
+    spread = short.withColumn("island", F.pmod(F.xxhash64("number"), F.lit(islands))).repartition(tasks, "island")
     sizes = spread.groupBy("island", "length").agg(F.count("*").alias("n"))
     form = "island long, packing array<array<long>>"
     packings = spark.createDataFrame([], form)
     for epoch in range(epochs):
         here = F.col("island")
-        arrived = packings.select(F.explode(F.array_distinct(F.array(here, (here + 1) % islands))).alias("island"), "packing")
+        arrived = packings.select(F.explode(F.array_distinct(F.array(here, (here + 1) % islands))).alias("island"), "packing").repartition(tasks, "island")
         packings = sizes.groupBy("island").cogroup(arrived.groupBy("island")).applyInArrow(_epoch(capacity, epoch), form)
     schema = StructType([numbered.schema["row"]]).add("sequence_id", LongType()).add("offset", LongType())
     placed = spread.groupBy("island").cogroup(packings.groupBy("island")).applyInArrow(_place, schema)
