@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.llm.batches import bounded
-from eventlens.llm.storage import ranked
+from eventlens.llm.storage import ranked, saved
 
 #: A-Z become a-z; other ASCII characters than letters, digits and line breaks are blanks.
 LETTERS = bytes(ord(chr(b).lower()) if b < 128 and chr(b).isalnum() else b if b >= 128 or b == 10 else 32 for b in range(256))
@@ -136,6 +136,6 @@ def resample(
     gain = gains(*(run_counts(texts, most, buckets) for texts in (rows, target)))
     weighed = rows.mapInArrow(partial(_weigh, most=most, gain=gain), "doc_id long, n_words long, n_features long, weight long")
     scored = weighed.withColumn("score", F.col("weight") + noise(F.col("doc_id"), seed)).withColumn("short", F.col("n_words") < least_words)
-    placed = ranked(scored, F.col("short"), F.desc("score"), F.col("doc_id"), F.col("n_features"), F.col("weight"))
+    placed = ranked(saved(scored), F.col("short"), F.desc("score"), F.col("doc_id"), F.col("n_features"), F.col("weight"))
     drawn = placed.where("not short").count() * percent // 100
     return placed.select("doc_id", "n_words", "n_features", "weight", "score", F.when(F.col("rank") <= drawn, F.col("rank")).alias("rank"))
