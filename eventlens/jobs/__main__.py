@@ -16,6 +16,7 @@ import argparse
 import sys
 
 from eventlens.jobs import batch
+from eventlens.streaming import first_rankings, landing
 from eventlens.streaming import jobs as streams
 
 JOBS = {
@@ -47,6 +48,8 @@ JOBS = {
     "order_pay_within_timeout_stream": streams.order_pay_within_timeout_stream,
     "reconcile_stream": streams.reconcile_stream,
     "pay_receipt_pairs_stream": streams.pay_receipt_pairs_stream,
+    "feed_landing_job": landing.feed_landing_job,
+    "hot_urls_stream_early_rankings": first_rankings.hot_urls_stream_early_rankings,
 }
 
 

@@ -84,8 +84,11 @@ def segments_from_panes(panes: DataFrame, keys, n: int) -> DataFrame:
             F.struct((F.col("p") + n + 1).alias("e"), (-F.col("c")).alias("d")),
         )),
     )
-    if not keys:
-        return _blocked_segments(deltas, KEYLESS_BLOCK)
+    return segments_from_deltas(deltas, keys) if keys else _blocked_segments(deltas, KEYLESS_BLOCK)
+
+
+def segments_from_deltas(deltas: DataFrame, keys: list[str]) -> DataFrame:
+    """Constant-count runs of window ends per key from count changes ``d`` at window ends ``e``: *keys, e, e_next, cnt."""
     w = Window.partitionBy(*keys).orderBy("e")
     running = deltas.select(
         *keys,

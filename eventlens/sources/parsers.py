@@ -59,12 +59,13 @@ def annotate_feed(lines: DataFrame, feed: str, line_col: str = "line") -> DataFr
     return lines.select(F.col(line_col).alias("line"), *typed, reason.alias("reason"))
 
 
-def annotate_access_log(lines: DataFrame, line_col: str = "line") -> DataFrame:
+def annotate_access_log(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse web-server log lines ``IP - USER dd/MM/yyyy:HH:mm:ss ZONE METHOD URL``.
 
     Fields split at every single space, so a doubled space makes an empty field
     and shifts the rest. The time is read as UTC whatever the zone field says.
-    The session must be in UTC (see ``eventlens.session.use_utc``).
+    The session must be in UTC (see ``eventlens.session.use_utc``). ``keep``
+    names other columns of ``lines`` to carry along.
     """
     parts = F.split(F.col(line_col), " ", -1)
     time_text = F.get(parts, 3)
@@ -72,6 +73,7 @@ def annotate_access_log(lines: DataFrame, line_col: str = "line") -> DataFrame:
     ts = F.when(shape_ok, F.try_to_timestamp(time_text, F.lit(ACCESS_TIME_PATTERN)))
     reason = F.when(F.size(parts) < 7, F.lit("fewer than 7 fields")).when(ts.isNull(), F.lit("bad time"))
     return lines.select(
+        *keep,
         F.col(line_col).alias("line"),
         F.get(parts, 0).alias("ip"),
         F.get(parts, 1).alias("user_id"),

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import time
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,16 +56,18 @@ def _fs_list(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory()]
 
 
-def latest_version(spark: SparkSession, table_dir: str) -> str | None:
-    """Path of the newest complete run of a table, or None."""
-    runs = sorted(n for n in _fs_list(spark, table_dir) if n.startswith("run-"))
-    for name in reversed(runs):
+def complete_versions(spark: SparkSession, table_dir: str) -> Iterator[str]:
+    """Paths of a table's complete runs, newest first."""
+    for name in sorted((n for n in _fs_list(spark, table_dir) if n.startswith("run-")), reverse=True):
         path = os.path.join(table_dir, name)
-        jvm = spark.sparkContext._jvm
-        marker = jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS"))
+        marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS"))
         if marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker):
-            return path
-    return None
+            yield path
+
+
+def latest_version(spark: SparkSession, table_dir: str) -> str | None:
+    """Path of the newest complete run of a table, or None."""
+    return next(complete_versions(spark, table_dir), None)
 
 
 def read_table_dir(spark: SparkSession, table_dir: str, format: str = "parquet") -> DataFrame:

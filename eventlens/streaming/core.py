@@ -40,6 +40,8 @@ TABLE_SCHEMAS = {
     "login_events": "user_id bigint, ip string, event_type string, ts bigint",
     "order_events": "order_id bigint, event_type string, tx_id string, ts bigint",
     "receipts": "tx_id string, pay_channel string, ts bigint",
+    "feed_lines": "feed string, line string",
+    "access_arrivals": "ingest_seq bigint, line string",
 }
 
 # End-of-input marker: 2200-01-01T00:00:00Z, and a key no real row uses.
@@ -78,33 +80,25 @@ def marker_dir(out_dir: str, table: str) -> str:
     return os.path.join(out_dir, "_markers", table)
 
 
-def table_stream(spark: SparkSession, data_dir: str, table: str, out_dir: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """The table as a stream of raw rows, unioned with the job's marker stream.
+def raw_stream(spark: SparkSession, data_dir: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The table as a stream of raw rows; files that are added later are taken up.
 
     ``max_files_per_trigger`` (or the session setting
     ``eventlens.stream.maxFilesPerTrigger``) bounds each micro-batch's input.
     """
-    schema = TABLE_SCHEMAS[table]
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(TABLE_SCHEMAS[table])
     if max_files_per_trigger is None:
         max_files_per_trigger = spark.conf.get("eventlens.stream.maxFilesPerTrigger", None)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    main = reader.parquet(_table_glob(data_dir, table))
-    mdir = marker_dir(out_dir, table)
-    _mkdirs(spark, mdir)
-    markers = spark.readStream.schema(schema).parquet(mdir)
-    return main.unionByName(markers)
-
+    return reader.parquet(_table_glob(data_dir, table))
 
-def with_event_time(df: DataFrame, col: str = "ts", delay: str = "1 millisecond") -> DataFrame:
-    """Declare ``col`` the event time with a watermark ``delay`` of allowed disorder.
 
-    In-order input still needs a positive delay: a row whose time equals the
-    watermark would otherwise be treated as late.
-    """
-    return df.withWatermark(col, delay)
+def table_stream(spark: SparkSession, data_dir: str, table: str, out_dir: str) -> DataFrame:
+    """``raw_stream`` unioned with the job's marker stream."""
+    mdir = marker_dir(out_dir, table)
+    make_folder(spark, mdir)
+    return raw_stream(spark, data_dir, table).unionByName(spark.readStream.schema(TABLE_SCHEMAS[table]).parquet(mdir))
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -113,7 +107,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
 
 
-def _mkdirs(spark: SparkSession, path: str) -> None:
+def make_folder(spark: SparkSession, path: str) -> None:
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(jpath)
@@ -137,7 +131,37 @@ def _markers_written(spark: SparkSession, out_dir: str, table: str) -> bool:
     return any(s.getPath().getName().startswith("part-") for s in fs.listStatus(jpath) if s.isFile())
 
 
-def run_to_end(spark: SparkSession, start: Callable[[], DataStreamWriter], out_dir: str, tables: list[str],
+def input_state(spark: SparkSession, data_dir: str, tables: list[str]) -> str:
+    """How many files and bytes the tables hold; changes whenever input is added."""
+    out = []
+    for table in tables:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(data_dir, f"{table}.parquet"))
+        held = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(path)
+        out.append(f"{table}: {held.getFileCount()} files, {held.getLength()} bytes")
+    return "\n".join(out)
+
+
+def refuse_new_input(spark: SparkSession, out_dir: str, data_dir: str, tables: list[str]) -> str:
+    """The present state of the input; raises an error if the job has ended its input and more has come since.
+
+    Nothing is read, so the new rows are neither lost nor half used.
+    """
+    state, closing = input_state(spark, data_dir, tables), os.path.join(out_dir, "closing", "-".join(tables))
+    if tables and path_exists(spark, closing):
+        before = "\n".join(r.value for r in spark.read.text(closing).collect())
+        if sorted(before.split("\n")) != sorted(state.split("\n")):
+            raise RuntimeError(f"new input came after the end of input ({before} before, {state} now); replay all input into another folder than {out_dir}")
+    return state
+
+
+def end_input(spark: SparkSession, out_dir: str, tables: list[str], state: str) -> None:
+    """Note that the input ends with ``state``, as ``refuse_new_input`` returned it before the input was read."""
+    closing = os.path.join(out_dir, "closing", "-".join(tables))
+    if not path_exists(spark, closing):
+        spark.createDataFrame([(line,) for line in state.split("\n")], "value string").coalesce(1).write.text(closing)
+
+
+def run_to_end(spark: SparkSession, start: Callable[[], DataStreamWriter], out_dir: str, data_dir: str, tables: list[str],
                times: tuple[int, ...] = (MARKER_SECONDS,), end_of_input: bool = True) -> None:
     """Process everything available, then (for a bounded replay) the end-of-input marker.
 
@@ -146,19 +170,20 @@ def run_to_end(spark: SparkSession, start: Callable[[], DataStreamWriter], out_d
     marker has to be written.
 
     The marker ends the stream for good: every later row would count as late.
-    So if a run that has ended finds new input, it raises an error instead of
-    dropping the rows; use ``end_of_input=False`` while more input may come.
+    So a rerun that finds new input in ``tables`` raises an error before it
+    reads any, every time; use ``end_of_input=False`` while more may come.
     """
     ended = os.path.join(out_dir, "ended", "-".join(tables))
-    was_ended = bool(tables) and path_exists(spark, ended)
-    rows = _run_available(spark, start)
-    if was_ended and rows:
-        raise RuntimeError(f"{rows} new rows came after the end of input; replay all input into another folder than {out_dir}")
-    if end_of_input and tables and not was_ended:
+    state = refuse_new_input(spark, out_dir, data_dir, tables)
+    if tables and path_exists(spark, ended):
+        return
+    _run_available(spark, start)
+    if end_of_input and tables:
+        end_input(spark, out_dir, tables, state)
         if not all(_markers_written(spark, out_dir, t) for t in tables):
             write_markers(spark, out_dir, tables, times)
         _run_available(spark, start)
-        _mkdirs(spark, ended)
+        make_folder(spark, ended)
 
 
 def state_partitions(spark: SparkSession) -> int:
@@ -172,8 +197,7 @@ def state_partitions(spark: SparkSession) -> int:
     return int(value) if value else max(1, spark.sparkContext.defaultParallelism)
 
 
-def _run_available(spark: SparkSession, start: Callable[[], DataStreamWriter]) -> int:
-    """Process what is available; returns how many rows the last micro-batches read."""
+def _run_available(spark: SparkSession, start: Callable[[], DataStreamWriter]) -> None:
     # A query copies the session settings when it starts, and the number of
     # state partitions is fixed by its first run (later runs read it from the
     # checkpoint), so the setting is changed only around the start.
@@ -184,7 +208,6 @@ def _run_available(spark: SparkSession, start: Callable[[], DataStreamWriter]) -
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
     query.awaitTermination()
-    return sum(p["numInputRows"] for p in query.recentProgress)
 
 
 def log_write(df: DataFrame, root: str, batch_id: int, partition_by=None, newest: int | None = None) -> None:

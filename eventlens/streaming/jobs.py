@@ -90,7 +90,7 @@ def page_views_stream(spark: SparkSession, data_dir: str, output_dir: str | None
               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "page_views"))
     path = os.path.join(out, "page_views")
     run_to_end(spark, _file_sink(counts, path, os.path.join(out, "_checkpoints", "page_views")),
-               out, ["behavior_events"], end_of_input=end_of_input)
+               out, data_dir, ["behavior_events"], end_of_input=end_of_input)
     schema = "window_start timestamp, window_end timestamp, page_views bigint"
     return _read_sink(spark, path, schema).filter(_before_marker("window_start"))
 
@@ -110,7 +110,7 @@ def unique_visitors_stream(spark: SparkSession, data_dir: str, output_dir: str |
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "visitors")
     path = os.path.join(out, "unique_visitors")
     run_to_end(spark, _file_sink(per_hour, path, os.path.join(out, "_checkpoints", "unique_visitors")),
-               out, ["behavior_events"], end_of_input=end_of_input)
+               out, data_dir, ["behavior_events"], end_of_input=end_of_input)
     schema = "window_start timestamp, window_end timestamp, visitors bigint"
     return _read_sink(spark, path, schema).filter(_before_marker("window_start"))
 
@@ -139,7 +139,7 @@ def running_visitors_stream(spark: SparkSession, data_dir: str, output_dir: str
     def start():
         return (bitmaps.writeStream.foreachBatch(handle).outputMode("update")
                 .option("checkpointLocation", os.path.join(out, "_checkpoints", "running_visitors")))
-    run_to_end(spark, start, out, ["behavior_events"], end_of_input=end_of_input)
+    run_to_end(spark, start, out, data_dir, ["behavior_events"], end_of_input=end_of_input)
     log = log_read(spark, root, "window_start timestamp, window_end timestamp, bucket bigint, bits_set bigint")
     latest = log.groupBy("window_start", "window_end", "bucket").agg(F.max_by("bits_set", "_batch").alias("n"))
     return (latest.groupBy("window_start", "window_end").agg(F.sum("n").cast("bigint").alias("so_far"))
@@ -176,7 +176,7 @@ def pay_receipt_pairs_stream(spark: SparkSession, data_dir: str, output_dir: str
     pairs = pays.join(recs, _within(pays, recs, tolerance_s), "inner").select(
         "order_id", "tx_id", "pay_time", "pay_channel", "receipt_time")
     path = os.path.join(out, "pairs")
-    run_to_end(spark, _file_sink(pairs, path, os.path.join(out, "_checkpoints", "pairs")), out,
+    run_to_end(spark, _file_sink(pairs, path, os.path.join(out, "_checkpoints", "pairs")), out, data_dir,
                ["order_events", "receipts"], end_of_input=end_of_input)
     schema = "order_id bigint, tx_id string, pay_time timestamp, pay_channel string, receipt_time timestamp"
     return _read_sink(spark, path, schema)
@@ -198,7 +198,7 @@ def reconcile_stream(spark: SparkSession, data_dir: str, output_dir: str | None
                          "pay_time", "pay_channel", "receipt_time")
     path = os.path.join(out, "reconciliation")
     run_to_end(spark, _file_sink(rows, path, os.path.join(out, "_checkpoints", "reconciliation"),
-                                 partition_by="status"), out, ["order_events", "receipts"], end_of_input=end_of_input)
+                                 partition_by="status"), out, data_dir, ["order_events", "receipts"], end_of_input=end_of_input)
     schema = ("tx_id string, order_id bigint, pay_time timestamp, pay_channel string, receipt_time timestamp, "
               "status string")
     return _read_sink(spark, path, schema).select(
@@ -207,7 +207,7 @@ def reconcile_stream(spark: SparkSession, data_dir: str, output_dir: str | None
 
 # -- sliding windows on the pane log -----------------------------------------
 
-def _sliding_job(spark, out, name, events, keys, keys_ddl, size, slide, delay, compute_fn, tables,
+def _sliding_job(spark, out, data_dir, name, events, keys, keys_ddl, size, slide, delay, compute_fn, tables,
                  end_of_input, revise=False):
     slide_ms = duration_ms(slide)
     n = duration_ms(size) // slide_ms
@@ -218,7 +218,7 @@ def _sliding_job(spark, out, name, events, keys, keys_ddl, size, slide, delay, c
     def start():
         return (panes.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
                 .outputMode("update" if revise else "append"))
-    run_to_end(spark, start, out, tables, times=TWO_MARKERS, end_of_input=end_of_input)
+    run_to_end(spark, start, out, data_dir, tables, times=TWO_MARKERS, end_of_input=end_of_input)
     return result_root, slide_ms, n
 
 
@@ -227,7 +227,7 @@ def hot_items_stream(spark: SparkSession, data_dir: str, output_dir: str | None
     """Top ``k`` items per sliding window, appended once per window as event time passes its end."""
     out = _out(spark, "hot_items_stream", data_dir, output_dir, k, size, slide)
     pv = _page_view_stream(spark, data_dir, out).select("item_id", "ts")
-    root, slide_ms, _ = _sliding_job(spark, out, "hot_items", pv, ["item_id"], "item_id bigint", size, slide,
+    root, slide_ms, _ = _sliding_job(spark, out, data_dir, "hot_items", pv, ["item_id"], "item_id bigint", size, slide,
                                      "1 millisecond", lambda n: top_k_compute(n, k, "views"),
                                      ["behavior_events"], end_of_input)
     res = latest_results(spark, root, "w bigint, rank int, item_id bigint, views bigint", slide_ms)
@@ -272,10 +272,10 @@ def _run_hot_urls(spark, data_dir, output_dir=None, k=5, size="10 minutes", slid
     annotated = _url_requests(spark, data_dir, out)
     rejected = parsers.rejected_rows(annotated, "access").filter(~F.col("line").endswith("\u0000end-of-input"))
     run_to_end(spark, _file_sink(rejected, os.path.join(out, "quarantine"), os.path.join(out, "_checkpoints", "q")),
-               out, [], end_of_input=False)
+               out, data_dir, [], end_of_input=False)
     requests = parsers.valid_rows(annotated, ["url", "ts"])
     delay_s = (duration_ms(disorder) + duration_ms(lateness)) / 1000
-    _sliding_job(spark, out, "hot_urls", requests, ["url"], "url string", size, slide, f"{delay_s} seconds",
+    _sliding_job(spark, out, data_dir, "hot_urls", requests, ["url"], "url string", size, slide, f"{delay_s} seconds",
                  lambda n: top_k_compute(n, k, "requests"), ["access_log"], end_of_input, revise=True)
     return out
 
@@ -291,7 +291,7 @@ def marketing_channel_job(spark: SparkSession, data_dir: str, output_dir: str |
     out = _out(spark, "marketing_channel_job", data_dir, output_dir, size, slide)
     events = _marketing_events(spark, data_dir, out).select("channel", "behavior", "ts")
     keys = ["channel", "behavior"]
-    root, slide_ms, n = _sliding_job(spark, out, "by_channel", events, keys, "channel string, behavior string",
+    root, slide_ms, n = _sliding_job(spark, out, data_dir, "by_channel", events, keys, "channel string, behavior string",
                                      size, slide, "1 millisecond", lambda n: counts_compute(n, "events"),
                                      ["marketing_events"], end_of_input)
     res = latest_results(spark, root, "channel string, behavior string, events bigint, w bigint", slide_ms)
@@ -304,7 +304,7 @@ def marketing_total_job(spark: SparkSession, data_dir: str, output_dir: str | No
     """Non-uninstall marketing events over all channels per sliding window, appended as windows close."""
     out = _out(spark, "marketing_total_job", data_dir, output_dir, size, slide)
     events = _marketing_events(spark, data_dir, out).select("ts")
-    root, slide_ms, n = _sliding_job(spark, out, "total", events, [], "", size, slide, "1 millisecond",
+    root, slide_ms, n = _sliding_job(spark, out, data_dir, "total", events, [], "", size, slide, "1 millisecond",
                                      lambda n: counts_compute(n, "events"), ["marketing_events"], end_of_input)
     res = latest_results(spark, root, "events bigint, w bigint", slide_ms)
     return res.select(F.timestamp_millis((F.col("w") - n) * slide_ms).alias("window_start"),
@@ -313,12 +313,12 @@ def marketing_total_job(spark: SparkSession, data_dir: str, output_dir: str | No
 
 # -- per-key rules in event-time order ----------------------------------------
 
-def _rule_job(spark, out, name, events, keys, rule, sort_key, schema, tables, end_of_input, ordered=True,
+def _rule_job(spark, out, data_dir, name, events, keys, rule, sort_key, schema, tables, end_of_input, ordered=True,
               partition_by=None, times=(MARKER_SECONDS,)):
     result = apply_rule(events, keys, rule, sort_key, schema, ordered)
     path = os.path.join(out, name)
     run_to_end(spark, _file_sink(result, path, os.path.join(out, "_checkpoints", name), partition_by=partition_by),
-               out, tables, times=times, end_of_input=end_of_input)
+               out, data_dir, tables, times=times, end_of_input=end_of_input)
     return path
 
 
@@ -347,7 +347,7 @@ def login_failures_stream(spark: SparkSession, data_dir: str, output_dir: str |
     """
     out = _out(spark, "login_failures_stream", data_dir, output_dir, delay)
     events = _login_stream(spark, data_dir, out, delay)
-    path = _rule_job(spark, out, "alerts", events, ["user_id"], rules.AdjacentFailures, rules.login_order,
+    path = _rule_job(spark, out, data_dir, "alerts", events, ["user_id"], rules.AdjacentFailures, rules.login_order,
                      LOGIN_ALERT_SCHEMA, ["login_events"], end_of_input)
     return _read_sink(spark, path, "user_id bigint, first_fail_time timestamp, last_fail_time timestamp, "
                                    "message string")
@@ -358,7 +358,7 @@ def login_failure_bursts_stream(spark: SparkSession, data_dir: str, output_dir:
     """Failure bursts per user, each emitted once the watermark passes its first failure plus 2 s."""
     out = _out(spark, "login_failure_bursts_stream", data_dir, output_dir, delay)
     events = _login_stream(spark, data_dir, out, delay)
-    path = _rule_job(spark, out, "bursts", events, ["user_id"], rules.FailureBursts, rules.login_order,
+    path = _rule_job(spark, out, data_dir, "bursts", events, ["user_id"], rules.FailureBursts, rules.login_order,
                      BURST_SCHEMA, ["login_events"], end_of_input)
     return _read_sink(spark, path, "user_id bigint, first_fail_time timestamp, last_fail_time timestamp, "
                                    "failures bigint")
@@ -383,7 +383,7 @@ def order_pay_within_timeout_stream(spark: SparkSession, data_dir: str, output_d
     schema = T.StructType([
         T.StructField("order_id", T.LongType()), T.StructField("create_time", T.TimestampType()),
         T.StructField("pay_time", T.TimestampType()), T.StructField("status", T.StringType())])
-    path = _rule_job(spark, out, "pattern", _order_stream(spark, data_dir, out), ["order_id"], rules.CreateThenPay,
+    path = _rule_job(spark, out, data_dir, "pattern", _order_stream(spark, data_dir, out), ["order_id"], rules.CreateThenPay,
                      rules.order_order, schema, ["order_events"], end_of_input, partition_by="status")
     return _read_sink(spark, path, "order_id bigint, create_time timestamp, pay_time timestamp, status string")
 
@@ -395,7 +395,7 @@ def order_deadline_stream(spark: SparkSession, data_dir: str, output_dir: str |
     schema = T.StructType([
         T.StructField("order_id", T.LongType()), T.StructField("status", T.StringType()),
         T.StructField("deadline", T.TimestampType())])
-    path = _rule_job(spark, out, "verdicts", _order_stream(spark, data_dir, out), ["order_id"],
+    path = _rule_job(spark, out, data_dir, "verdicts", _order_stream(spark, data_dir, out), ["order_id"],
                      rules.DeadlineVerdict, rules.order_order, schema, ["order_events"], end_of_input)
     return _read_sink(spark, path, "order_id bigint, status string, deadline timestamp")
 
@@ -412,7 +412,7 @@ def order_status_stream(spark: SparkSession, data_dir: str, output_dir: str | No
         T.StructField("order_id", T.LongType()), T.StructField("status", T.StringType()),
         T.StructField("create_time", T.TimestampType()), T.StructField("pay_time", T.TimestampType()),
         T.StructField("version", T.LongType())])
-    path = _rule_job(spark, out, "transitions", _order_stream(spark, data_dir, out, False), ["order_id"],
+    path = _rule_job(spark, out, data_dir, "transitions", _order_stream(spark, data_dir, out, False), ["order_id"],
                      rules.StatusTransitions, rules.order_order, schema, ["order_events"], end_of_input,
                      ordered=False)
     log = _read_sink(spark, path, "order_id bigint, status string, create_time timestamp, pay_time timestamp, "
@@ -469,7 +469,7 @@ def ad_geo_stream(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
     def start():
         return capped.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).outputMode("append")
-    run_to_end(spark, start, out, ["ad_clicks"], times=TWO_MARKERS, end_of_input=end_of_input)
+    run_to_end(spark, start, out, data_dir, ["ad_clicks"], times=TWO_MARKERS, end_of_input=end_of_input)
     res = latest_results(spark, result_root, "province string, clicks bigint, w bigint", slide_ms)
     return res.select(F.timestamp_millis((F.col("w") - n) * slide_ms).alias("window_start"),
                       F.timestamp_millis(F.col("w") * slide_ms).alias("window_end"), "province", "clicks")

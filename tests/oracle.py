@@ -10,7 +10,9 @@ from collections import Counter
 import duckdb
 
 TABLES = ["behavior_events", "access_log", "marketing_events", "ad_clicks", "login_events",
-          "order_events", "receipts", "feed_lines", "customer", "nation"]
+          "order_events", "receipts", "feed_lines", "customer", "nation",
+          "behavior_arrivals", "access_arrivals", "marketing_arrivals", "ad_click_arrivals", "login_arrivals",
+          "order_arrivals", "receipt_arrivals"]
 
 
 def duck(data_dir: str):

@@ -8,10 +8,10 @@ import os
 import pytest
 
 from eventlens.jobs import batch as jobs
-from eventlens.plans import ingest, logins, marketing, orders, traffic
+from eventlens.plans import arrivals, ingest, logins, marketing, orders, traffic
 from tests.oracle import assert_same, read_sql
 
-MODULES = [traffic, marketing, logins, orders, ingest, jobs]
+MODULES = [arrivals, traffic, marketing, logins, orders, ingest, jobs]
 CASES = [
     (m, f[:-4])
     for m in MODULES
