@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.columns import trim_spaces, utc_day
-from eventlens.operators.windows import sliding_counts, top_n_per_group
+from eventlens.operators.windows import duration_ms, sliding_counts, top_n_per_group
 
 
 def exclude_behavior(df: DataFrame, value: str = "UNINSTALL", col: str = "behavior") -> DataFrame:
@@ -91,3 +91,26 @@ def province_clicks_daily(clicks: DataFrame, keys=("user_id", "ad_id"), max_clic
         (F.col("clicks") - F.coalesce("passed", F.lit(0))).alias("dropped"),
         F.coalesce("warned_pairs", F.lit(0)).alias("warned_pairs"),
     )
+
+
+def install_retention(events: DataFrame, within="24 hours") -> DataFrame:
+    """Per UTC day and channel, the installs and how many were undone: day, channel, installs, lost, retention.
+
+    An install is lost if its user uninstalls later, but at most ``within``
+    later, through whatever channel. An unknown user's installs are never lost.
+
+    Time is divided into buckets as wide as ``within``, and uninstalls also go
+    into the bucket before theirs, so each install meets all that can undo it.
+    """
+    width = duration_ms(within) * 1000
+    timed = events.where("ts is not null").select("user_id", "channel", "behavior", "ts", F.unix_micros("ts").alias("t"), F.floor(F.unix_micros("ts") / width).alias("b"))
+    none = F.lit(None).cast("bigint")
+    installs = timed.where(F.col("behavior") == "INSTALL").select("user_id", "b", "t", "channel", "ts", none.alias("undone"))
+    gone = timed.where((F.col("behavior") == "UNINSTALL") & F.col("user_id").isNotNull()).select("user_id", "b", "t").distinct()
+    gone = gone.select("user_id", F.explode(F.array("b", F.col("b") - 1)).alias("b"), "t", F.lit(None).cast("string").alias("channel"),
+                       F.lit(None).cast("timestamp").alias("ts"), F.col("t").alias("undone"))
+    later = Window.partitionBy("user_id", "b").orderBy(F.desc("t")).rangeBetween(Window.unboundedPreceding, -1)
+    met = installs.unionByName(gone).withColumn("next", F.min("undone").over(later)).where("undone is null")
+    return met.groupBy(utc_day(F.unix_seconds("ts")).alias("day"), "channel").agg(
+        F.count("*").alias("installs"), F.count_if(F.col("next") <= F.col("t") + width).alias("lost")
+    ).withColumn("retention", (F.col("installs") - F.col("lost")) / F.col("installs"))

@@ -11,16 +11,13 @@ its time buckets. The exact range test runs after the join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from eventlens.functions.columns import utc_day
-from eventlens.operators.scan import KeyScanner, ship_by_value, sorted_scan
+from eventlens.operators.sessions import with_run
 from eventlens.operators.windows import duration_ms
 
-ship_by_value(__name__)
-
 RECONCILE_COLUMNS = ["tx_id", "status", "order_id", "pay_time", "pay_channel", "receipt_time"]
 
 
@@ -173,70 +170,6 @@ def unmatched_receipts(pays: DataFrame, receipts: DataFrame, tolerance="5 second
     return _lone_receipts(rm, _value_pairs(pm, rm, duration_ms(tolerance))).select(*_REC_KEYS)
 
 
-RECONCILE_SCHEMA = T.StructType([
-    T.StructField("tx_id", T.StringType()),
-    T.StructField("status", T.StringType()),
-    T.StructField("order_id", T.LongType()),
-    T.StructField("pay_time", T.TimestampType()),
-    T.StructField("pay_channel", T.StringType()),
-    T.StructField("receipt_time", T.TimestampType()),
-])
-RECONCILE_COUNTED_SCHEMA = T.StructType(RECONCILE_SCHEMA.fields + [T.StructField("n", T.LongType())])
-
-
-class OneSlotMatcher(KeyScanner):
-    """One waiting row per side over one tx_id's (tx_id, t, side, order_id, pay_channel, m) rows.
-
-    ``m`` identical rows are applied at once. At most one slot is ever filled
-    (a row meeting the other side's waiting row matches it), so a run of m
-    identical rows gives: a match if the other side waits, then each further
-    row displaces the previous one (emitted unmatched) and the last one waits.
-    Emitted rows carry a count ``n`` of identical output rows.
-    """
-
-    def __init__(self, tol_us: int):
-        super().__init__(1)
-        self.tol_us = tol_us
-
-    def start(self, key):
-        self.tx = key[0]
-        self.slot = [None, None]
-
-    def _lone(self, side, value, n=1):
-        if n <= 0:
-            return
-        t, ident = value
-        if side == 0:
-            self.emit((self.tx, "unmatched_pay", ident, t, None, None, n))
-        else:
-            self.emit((self.tx, "unmatched_receipt", None, None, ident, t, n))
-
-    def step(self, row):
-        _, t, side, order_id, channel, m = row
-        for s in (0, 1):
-            if self.slot[s] is not None and t - self.slot[s][0] > self.tol_us:
-                self._lone(s, self.slot[s])
-                self.slot[s] = None
-        mine = (t, order_id if side == 0 else channel)
-        other = 1 - side
-        if self.slot[other] is not None:
-            pay, rec = (mine, self.slot[other]) if side == 0 else (self.slot[other], mine)
-            self.emit((self.tx, "matched", pay[1], pay[0], rec[1], rec[0], 1))
-            self.slot[other] = None
-            m -= 1
-            if m == 0:
-                return
-        if self.slot[side] is not None:
-            self._lone(side, self.slot[side])
-        self._lone(side, mine, m - 1)
-        self.slot[side] = mine
-
-    def end(self):
-        for s in (0, 1):
-            if self.slot[s] is not None:
-                self._lone(s, self.slot[s])
-
-
 def reconcile_one_slot(pays: DataFrame, receipts: DataFrame, tolerance="5 seconds") -> DataFrame:
     """One-to-one reconciliation when transaction ids repeat, one waiting row per side.
 
@@ -247,53 +180,34 @@ def reconcile_one_slot(pays: DataFrame, receipts: DataFrame, tolerance="5 second
     unmatched), or waits. Leftovers at the end are emitted unmatched. Every
     input row appears in exactly one output row.
 
-    Most tx_ids hold at most one row per side; their outcome is plain column
-    logic (one side only: all unmatched; one of each: matched when at most
-    ``tolerance`` apart). Only tx_ids with repeats on a two-sided id go through
-    the ordered scan, and identical rows reach it once with a count.
+    Only the row just before can ever be waiting. So a row can match that one
+    alone, if it is of the other side and in time, and in a chain of rows that
+    could each match the one before, the first two match, then the next two, and
+    so on. Nothing waits over a pause longer than ``tolerance``, so a busy
+    tx_id is cut there and spread over tasks.
     """
     tol_us = duration_ms(tolerance) * 1000
-    tagged = pays.select(
-        "tx_id", _us("pay_time").alias("t"), F.lit(0).alias("side"), "order_id",
-        F.lit(None).cast("string").alias("pay_channel"),
-    ).unionByName(receipts.select(
-        "tx_id", _us("receipt_time").alias("t"), F.lit(1).alias("side"),
-        F.lit(None).cast("bigint").alias("order_id"), "pay_channel"))
-    sizes = tagged.groupBy("tx_id").agg(
-        F.count(F.when(F.col("side") == 0, 1)).alias("_np"), F.count(F.when(F.col("side") == 1, 1)).alias("_nr"))
-    sized = tagged.join(sizes, "tx_id")
-    as_lone = F.when(F.col("side") == 0, "unmatched_pay").otherwise("unmatched_receipt")
-    cols = ["tx_id", "status", "order_id", "pay_time", "pay_channel", "receipt_time"]
-
-    def out_rows(df, status):
-        return df.select(
-            "tx_id", status.alias("status"), "order_id",
-            F.when(F.col("side") == 0, F.timestamp_micros("t")).alias("pay_time"), "pay_channel",
-            F.when(F.col("side") == 1, F.timestamp_micros("t")).alias("receipt_time"))
-
-    one_sided = out_rows(sized.filter((F.col("_np") == 0) | (F.col("_nr") == 0)), as_lone)
-    single = sized.filter((F.col("_np") == 1) & (F.col("_nr") == 1)).groupBy("tx_id").agg(
-        F.max(F.when(F.col("side") == 0, F.struct("t", "order_id"))).alias("p"),
-        F.max(F.when(F.col("side") == 1, F.struct("t", "pay_channel"))).alias("r"))
-    close = F.abs(F.col("p.t") - F.col("r.t")) <= tol_us
-    pay_ts, rec_ts = F.timestamp_micros(F.col("p.t")), F.timestamp_micros(F.col("r.t"))
-    null_ts, null_s, null_l = F.lit(None).cast("timestamp"), F.lit(None).cast("string"), F.lit(None).cast("bigint")
-    single_rows = single.select("tx_id", F.inline(F.when(close, F.array(
-        F.struct(F.lit("matched").alias("status"), F.col("p.order_id").alias("order_id"), pay_ts.alias("pay_time"),
-                 F.col("r.pay_channel").alias("pay_channel"), rec_ts.alias("receipt_time")),
-    )).otherwise(F.array(
-        F.struct(F.lit("unmatched_pay").alias("status"), F.col("p.order_id").alias("order_id"),
-                 pay_ts.alias("pay_time"), null_s.alias("pay_channel"), null_ts.alias("receipt_time")),
-        F.struct(F.lit("unmatched_receipt").alias("status"), null_l.alias("order_id"), null_ts.alias("pay_time"),
-                 F.col("r.pay_channel").alias("pay_channel"), rec_ts.alias("receipt_time")),
-    ))))
-    repeated = sized.filter((F.col("_np") >= 1) & (F.col("_nr") >= 1) & (F.col("_np") + F.col("_nr") > 2))
-    counted = repeated.groupBy("tx_id", "t", "side", "order_id", "pay_channel").agg(F.count(F.lit(1)).alias("m"))
-    order = [F.asc("t"), F.asc("side"), F.asc_nulls_first("order_id"), F.asc_nulls_first("pay_channel")]
-    scanned = sorted_scan(counted.select("tx_id", "t", "side", "order_id", "pay_channel", "m"), ["tx_id"], order,
-                          lambda: OneSlotMatcher(tol_us), RECONCILE_COUNTED_SCHEMA)
-    scanned = scanned.select("*", F.explode(F.array_repeat(F.lit(0), F.col("n").cast("int"))).alias("_r"))
-    return one_sided.select(*cols).unionByName(single_rows.select(*cols)).unionByName(scanned.select(*cols))
+    no_text, no_number = F.lit(None).cast("string"), F.lit(None).cast("bigint")
+    tagged = pays.select("tx_id", _us("pay_time").alias("t"), F.lit(0).alias("side"), "order_id", no_text.alias("pay_channel")).unionByName(
+        receipts.select("tx_id", _us("receipt_time").alias("t"), F.lit(1).alias("side"), no_number.alias("order_id"), "pay_channel"))
+    inside = Window.partitionBy("tx_id", "run").orderBy("t", "side", F.asc_nulls_first("order_id"), F.asc_nulls_first("pay_channel"))
+    could_match = (F.col("side") != F.lag("side").over(inside)) & (F.col("t") - F.lag("t").over(inside) <= tol_us)
+    rows = with_run(tagged, "tx_id", tol_us).select(
+        "*", F.coalesce(could_match, F.lit(False)).alias("follows"), F.row_number().over(inside).alias("n"),
+        F.lag(F.struct("t", "order_id", "pay_channel")).over(inside).alias("before"))
+    numbered = Window.partitionBy("tx_id", "run").orderBy("n")
+    chain_start = F.max(F.when(~F.col("follows"), F.col("n"))).over(numbered)
+    placed = rows.withColumn("second", (F.col("n") - chain_start) % 2 == 1).withColumn("met", F.lead("follows", 1, False).over(numbered))
+    is_pay, matched = F.col("side") == 0, F.col("second")
+
+    def value(name: str, pays_side: bool) -> Column:
+        """A column of the row's pay or receipt: its own, or that of the row that it matches."""
+        return F.when(is_pay if pays_side else ~is_pay, F.col(name)).when(matched, F.col("before")[name])
+
+    status = F.when(matched, "matched").when(is_pay, "unmatched_pay").otherwise("unmatched_receipt")
+    return placed.where(matched | ~F.col("met")).select(
+        "tx_id", status.alias("status"), value("order_id", True).alias("order_id"), F.timestamp_micros(value("t", True)).alias("pay_time"),
+        value("pay_channel", False).alias("pay_channel"), F.timestamp_micros(value("t", False)).alias("receipt_time"))
 
 
 def settlement(orders: DataFrame, receipts: DataFrame, timeout="15 minutes", tolerance="5 seconds") -> DataFrame:

@@ -12,15 +12,14 @@ its time buckets instead of landing in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from eventlens.operators.scan import KeyScanner, ship_by_value, sorted_scan
+from eventlens.operators.sessions import with_run
 from eventlens.operators.windows import duration_ms
 
-ship_by_value(__name__)
-
 LOGIN_ORDER = ["ts", "event_type", "ip"]
 
 
@@ -103,48 +102,27 @@ def consecutive_failures(logins: DataFrame, within="2 seconds", failure: str = "
     )
 
 
-BURST_SCHEMA = T.StructType([
-    T.StructField("user_id", T.LongType()),
-    T.StructField("first_fail_time", T.TimestampType()),
-    T.StructField("last_fail_time", T.TimestampType()),
-    T.StructField("failures", T.LongType()),
-])
+PIECE = 1024
 
 
-class BurstScanner(KeyScanner):
-    """Burst state machine over one user's (user_id, t, event_type, n) rows in order.
+def fold_rows(rows: str, state: Column, none: Column, step: Callable[[Column, Column], tuple[Column, Column]]) -> Column:
+    """A state machine over an array column: the rows that it gives out, and its last state.
 
-    ``n`` identical attempts at one time act together: failures all join the
-    burst they open or extend, and any other attempt cancels as one would.
+    ``step(state, row)`` returns the next state and an array of output rows, of
+    the type of ``none``. A fold copies what it has gathered at every step, so
+    the array is folded in pieces, and only a piece's output is copied often.
     """
+    def one(seen: Column, row: Column) -> Column:
+        after, more = step(seen["state"], row)
+        return F.struct(after.alias("state"), F.concat(seen["out"], more).alias("out"))
 
-    def __init__(self, span_us: int, min_failures: int, failure: str):
-        super().__init__(1)
-        self.span_us, self.min_failures, self.failure = span_us, min_failures, failure
-
-    def start(self, key):
-        self.user = key[0]
-        self.t0 = None
-
-    def _close(self):
-        if self.t0 is not None and self.count >= self.min_failures:
-            self.emit((self.user, self.t0, self.last, self.count))
-        self.t0 = None
-
-    def step(self, row):
-        t, is_fail, n = row[1], row[2] == self.failure, row[3]
-        if self.t0 is not None and t > self.t0 + self.span_us:
-            self._close()
-        if self.t0 is None:
-            if is_fail:
-                self.t0, self.last, self.count = t, t, n
-        elif is_fail:
-            self.last, self.count = t, self.count + n
-        else:
-            self.t0 = None
+    def piece(seen: Column, number: Column) -> Column:
+        start = F.struct(seen["state"].alias("state"), none.alias("out"))
+        done = F.array(F.aggregate(F.slice(rows, number * PIECE + 1, PIECE), start, one))
+        return F.transform(done, lambda d: F.struct(d["state"].alias("state"), F.concat(seen["out"], d["out"]).alias("out")))[0]
 
-    def end(self):
-        self._close()
+    numbers = F.sequence(F.lit(0), F.floor((F.size(rows) - 1) / PIECE).cast("int"))
+    return F.aggregate(numbers, F.struct(state.alias("state"), none.alias("out")), piece)
 
 
 def failure_bursts(logins: DataFrame, span="2 seconds", min_failures: int = 2, failure: str = "fail") -> DataFrame:
@@ -155,17 +133,33 @@ def failure_bursts(logins: DataFrame, span="2 seconds", min_failures: int = 2, f
     closes it and is read afresh. Closed bursts with at least ``min_failures``
     failures give user_id, first_fail_time, last_fail_time, failures.
 
-    Each burst depends on where the previous one opened, so this is an ordered
-    scan per user (``sorted_scan``). The ip only breaks ties between attempts
-    of one type at one time, which act alike, so attempts are first counted
-    per (user, time, type) with map-side combining: the scan then reads at most
-    one row per distinct time and type of a user, however hot the user is.
+    No burst lasts over a pause longer than ``span``, so each user's attempts
+    are cut there and every run is read on its own. The ip only breaks ties
+    between attempts of one type at one time, which act alike, so these are
+    counted first, with map-side combining.
     """
     span_us = duration_ms(span) * 1000
-    counted = logins.groupBy("user_id", _micros("ts").alias("t"), "event_type").agg(F.count(F.lit(1)).alias("n"))
-    order = [F.asc("t"), F.asc_nulls_first("event_type")]
-    return sorted_scan(counted.select("user_id", "t", "event_type", "n"), ["user_id"], order,
-                       lambda: BurstScanner(span_us, min_failures, failure), BURST_SCHEMA)
+    counted = logins.where("ts is not null").groupBy("user_id", _micros("ts").alias("t"), "event_type").agg(F.count("*").alias("n"))
+    attempts = F.sort_array(F.collect_list(F.struct("t", "event_type", "n"))).alias("attempts")
+    failures = F.sum(F.when(F.col("event_type") == failure, F.col("n")))
+    runs = with_run(counted, "user_id", span_us).groupBy("user_id", "run").agg(attempts, failures.alias("failures"))
+
+    burst = "struct<first:bigint,last:bigint,failures:bigint>"
+    nothing, no_burst = F.array().cast(f"array<{burst}>"), F.lit(None).cast(burst)
+
+    def closed(state: Column) -> Column:
+        return F.when(state["failures"] >= min_failures, F.array(state)).otherwise(nothing)
+
+    def step(state: Column, row: Column) -> tuple[Column, Column]:
+        over = row["t"] > state["first"] + span_us
+        joins = state.isNotNull() & ~over
+        opened = F.struct(F.when(joins, state["first"]).otherwise(row["t"]).alias("first"), row["t"].alias("last"),
+                          (F.when(joins, state["failures"]).otherwise(F.lit(0)) + row["n"]).alias("failures"))
+        return F.when(row["event_type"] == failure, opened), F.when(over, closed(state)).otherwise(nothing)
+
+    found = runs.where(F.col("failures") >= min_failures).select("user_id", fold_rows("attempts", no_burst, nothing, step).alias("f"))
+    bursts = found.select("user_id", F.inline(F.concat("f.out", closed(F.col("f.state")))))
+    return bursts.select("user_id", F.timestamp_micros("first").alias("first_fail_time"), F.timestamp_micros("last").alias("last_fail_time"), "failures")
 
 
 def followed_by(events: DataFrame, key: str, first: str, second: str, within,

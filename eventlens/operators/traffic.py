@@ -154,3 +154,22 @@ def hot_items_report(top: DataFrame) -> DataFrame:
 def hot_urls_report(top: DataFrame) -> DataFrame:
     """Text block per window end for a URL ranking."""
     return ranking_report(top, "url", "requests", 20)
+
+
+def category_conversion(events: DataFrame) -> DataFrame:
+    """Per category, the users who viewed it, and those who then put something in the cart or bought: category_id,
+    viewers, carted, buyers, conversion.
+
+    Only what follows a user's first view of the category counts, at the same
+    time included. A NULL category is one of its own; rows without a user are
+    left out.
+    """
+    kind = F.btrim("behavior", F.lit(" "))
+    timed = events.where("user_id is not null").select("category_id", "user_id", kind.alias("kind"), "ts")
+    per_user = timed.groupBy("category_id", "user_id").agg(
+        F.min(F.when(F.col("kind") == "pv", F.col("ts"))).alias("viewed"),
+        F.max(F.when(F.col("kind") == "cart", F.col("ts"))).alias("carted"),
+        F.max(F.when(F.col("kind") == "buy", F.col("ts"))).alias("bought")).where("viewed is not null")
+    return per_user.groupBy("category_id").agg(
+        F.count("*").alias("viewers"), F.count_if(F.col("carted") >= F.col("viewed")).alias("carted"), F.count_if(F.col("bought") >= F.col("viewed")).alias("buyers")
+    ).withColumn("conversion", F.col("buyers") / F.col("viewers"))

@@ -50,3 +50,9 @@ def province_clicks_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """All, passed and dropped clicks and warned pairs per UTC day and province."""
     use_utc(spark)
     return M.province_clicks_daily(tables.ad_clicks(spark, data_dir), max_clicks=100)
+
+
+def channel_install_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and channel, installs that are uninstalled again within 24 hours."""
+    use_utc(spark)
+    return M.install_retention(tables.marketing_events(spark, data_dir), "24 hours")

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventlens.operators import sessions
 from eventlens.operators import traffic as T
 from eventlens.session import use_utc
 from eventlens.sources import tables
@@ -87,3 +88,15 @@ def approx_unique_visitors_hourly(spark: SparkSession, data_dir: str) -> DataFra
 def hourly_traffic_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page views, exact and hashed visitors and the hashing undercount per UTC hour."""
     return T.traffic_summary(_page_views(spark, data_dir))
+
+
+def visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits of each user, cut after 30 minutes without an event."""
+    use_utc(spark)
+    return sessions.visitor_sessions(tables.behavior_events(spark, data_dir), "30 minutes")
+
+
+def category_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per item category, viewers who go on to the cart and to buying."""
+    use_utc(spark)
+    return T.category_conversion(tables.behavior_events(spark, data_dir))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState
 
-from eventlens.operators.scan import ship_by_value
+from eventlens.streaming.shipping import ship_by_value
 
 ship_by_value(__name__)
 

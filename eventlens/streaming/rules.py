@@ -7,7 +7,7 @@ next rows can still need. Times are epoch milliseconds.
 
 from __future__ import annotations
 
-from eventlens.operators.scan import ship_by_value
+from eventlens.streaming.shipping import ship_by_value
 from eventlens.streaming.ordered import Rule, nulls_first
 
 ship_by_value(__name__)

@@ -1,0 +1,15 @@
+"""Sending rule code to the Python workers of a cluster."""
+
+from __future__ import annotations
+
+import sys
+
+from pyspark import cloudpickle
+
+
+def ship_by_value(module_name: str) -> None:
+    """Pickle a module's functions and classes by value when sent to Python workers.
+
+    Workers then need no installed copy of this package: the classes travel with the task.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

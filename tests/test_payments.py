@@ -108,3 +108,14 @@ def test_one_slot_matcher_matches_brute_force(spark):
     assert got == _brute_one_slot(pays, recs)
     assert len(got) - sum(1 for g in got if g[1] == "matched") + 2 * sum(
         1 for g in got if g[1] == "matched") == len(pays) + len(recs)
+
+
+def test_a_busy_transaction_id_is_cut_at_pauses(spark):
+    rnd = random.Random(8)
+    pays = [(rnd.randint(1, 9), "busy", rnd.randrange(0, 6000)) for _ in range(900)] + [(1, "busy", 7000 + i) for i in range(60)]
+    recs = [("busy", rnd.choice(["wechat", None]), rnd.randrange(0, 6000)) for _ in range(900)] + [(None, "wechat", 1), (None, "wechat", 2)]
+    p, r = _sides(spark, pays, recs)
+    result = P.reconcile_one_slot(p, r)
+    assert "Arrow" not in result._jdf.queryExecution().toString()
+    got = sorted(((x.tx_id, x.status, x.order_id, _sec(x.pay_time), x.pay_channel, _sec(x.receipt_time)) for x in result.collect()), key=repr)
+    assert got == _brute_one_slot(pays, recs)
