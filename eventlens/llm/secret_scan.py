@@ -15,7 +15,7 @@ from re import _parser as patterns
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.llm.spans import Rule, with_spans
+from eventlens.llm.spans import Rule, before_each, let, with_spans
 
 ASSIGNED = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 RULES = [
@@ -30,6 +30,7 @@ RULES = [
 ]
 BASE = ("assign", "access", "hex")
 MOST_STRINGS = 64
+CHUNK = 1024
 
 
 def trigram_query(pattern: str) -> list[frozenset[str]]:
@@ -109,12 +110,21 @@ def redact(docs: DataFrame, mark: str = "[secret]", rules: list[Rule] | None = N
     found = find_secrets(docs.select("doc_id", "text", F.struct(*docs.columns).alias("row")), rules)
     whole = F.col("row.text")
 
-    def step(done, span):
-        between = F.substring(whole, done["at"] + 1, F.greatest(F.lit(0), span["start"] - done["at"]))
-        more = F.concat(done["text"], between, F.when(span["start"] >= done["at"], F.lit(mark)).otherwise(F.lit("")))
-        return F.struct(F.greatest(span["end"], done["at"]).alias("at"), more.alias("text"))
+    def masked(chunks, ends):
+        """The text in ``chunks``, where ``ends`` says up to where the spans before each span reach."""
+        def between(start, end):
+            first = F.floor(start / CHUNK).cast("int")
+            near = F.array_join(F.slice(chunks, first + 1, F.floor(end / CHUNK).cast("int") - first + 1), "")
+            return F.substring(near, start % CHUNK + 1, end - start)
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-    text = F.aggregate("spans", start, step, lambda done: F.concat(done["text"], F.substring(whole, done["at"] + 1, F.length(whole))))
-    text = F.when(F.size("spans") > 0, text).otherwise(whole)
+        def part(span, place):
+            done = F.get(ends, place)
+            return F.concat(between(done, F.greatest(done, span["start"])), F.when(span["start"] >= done, F.lit(mark)).otherwise(F.lit("")))
+
+        last = F.array_max(F.transform("spans", lambda s: s["end"]))
+        return F.concat(F.array_join(F.transform("spans", part), ""), between(last, F.length(whole)))
+
+    chunks = F.regexp_extract_all(whole, F.lit(f"(?s).{{1,{CHUNK}}}"), F.lit(0))
+    reached = let(F.transform("spans", lambda s: s["end"]), lambda ends: before_each(ends, lambda a, b: F.greatest(a, b)))
+    text = F.when(F.size("spans") > 0, let(chunks, lambda c: let(reached, lambda r: masked(c, r)))).otherwise(whole)
     return found.select(*[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 SPAN = "struct<start:int,rank:int,end:int,kind:string,value:string,before:string>"
 CONTEXT = 60
+STRETCH = 512
 
 
 @dataclass(frozen=True)
@@ -34,21 +35,47 @@ def digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def before_each(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each place of a non-empty array of positive numbers, all numbers before it combined (0 for the first).
+
+    Stretches of the array are combined first, so a place looks at few numbers
+    even in a very long array. ``numbers`` is used several times: bind it with ``let``.
+    """
+    def all_of(some: Column) -> Column:
+        return F.aggregate(some, F.lit(0), combine)
+
+    stretches = F.sequence(F.lit(0), F.floor((F.size(numbers) - 1) / STRETCH).cast("int"))
+    wholes = F.transform(stretches, lambda k: all_of(F.slice(numbers, k * STRETCH + 1, STRETCH)))
+
+    def at(place: Column, whole: Column) -> Column:
+        stretch = F.floor(place / STRETCH).cast("int")
+        return combine(all_of(F.slice(whole, 1, stretch)), all_of(F.slice(numbers, stretch * STRETCH + 1, place % STRETCH)))
+
+    return let(wholes, lambda whole: F.transform(numbers, lambda _, place: at(place, whole)))
+
+
 def _located(pieces: Column, found: Column, rule: Rule, rank: int) -> Column:
     """Spans of the matches that pass the rule's test, from the text between matches and the matches."""
-    def step(seen: Column, pair: Column) -> Column:
-        start = seen["at"] + F.length(pair["before"])
-        end = start + F.length(pair["value"])
-        span = F.struct(
-            start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(rule.kind).alias("kind"),
-            pair["value"].alias("value"), F.substring(pair["before"], -CONTEXT, CONTEXT).alias("before"),
-        )
-        more = F.concat(seen["spans"], F.array(span))
-        return F.struct(end.alias("at"), (F.when(rule.valid(pair["value"]), more).otherwise(seen["spans"]) if rule.valid else more).alias("spans"))
+    def spans(pairs: Column, begins: Column) -> Column:
+        def span(pair: Column, place: Column) -> Column:
+            start = F.get(begins, place) + F.length(pair["before"])
+            return F.struct(
+                start.alias("start"), F.lit(rank).alias("rank"), (start + F.length(pair["value"])).alias("end"), F.lit(rule.kind).alias("kind"),
+                pair["value"].alias("value"), F.substring(pair["before"], -CONTEXT, CONTEXT).alias("before"),
+            )
+
+        located = F.transform(pairs, span)
+        return F.filter(located, lambda s: rule.valid(s["value"])) if rule.valid else located
 
     pairs = F.zip_with(F.slice(pieces, 1, F.size(found)), found, lambda before, value: F.struct(before.alias("before"), value.alias("value")))
-    none = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
-    return F.aggregate(pairs, none, step, lambda seen: seen["spans"])
+    return let(pairs, lambda p: let(
+        F.transform(p, lambda x: F.length(x["before"]) + F.length(x["value"])),
+        lambda lengths: let(before_each(lengths, lambda a, b: a + b), lambda begins: spans(p, begins))))
 
 
 def with_spans(docs: DataFrame, rules: list[Rule], wanted: Callable[[Rule], Column] | None = None) -> DataFrame:
