@@ -17,7 +17,7 @@ from eventlens.sources.tables import read_table
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in no language at all."""
+    """Drop documents in no language at all, and name the language where it is missing."""
     return language.keep_known(docs, language.train(docs))
 
 
@@ -38,8 +38,7 @@ def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 def token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Encode the texts; the result has the ids and the text that they decode to."""
-    prepared = encoding.prepare(docs, tokenizer_path())
-    return encoding.decode(encoding.encode(docs, prepared), prepared)
+    return encoding.round_trip(docs, encoding.prepare(docs, tokenizer_path()))
 
 
 STAGES = [

@@ -220,3 +220,15 @@ def decode(encoded: DataFrame, prepared: str, id_col: str = "doc_id") -> DataFra
     kind = rows.schema["id"].dataType.simpleString()
     out = rows.mapInArrow(partial(_decode_batches, name=prepared), f"id {kind}, ids array<int>, decoded string")
     return out.withColumnRenamed("id", id_col)
+
+
+def _round_trip(batches: Iterator[pa.RecordBatch], name: str) -> Iterator[pa.RecordBatch]:
+    return _decode_batches(_encode_batches(batches, name), name)
+
+
+def round_trip(docs: DataFrame, prepared: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``decode`` of ``encode``'s result, in one Python worker per task instead of two."""
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    kind = texts.schema["id"].dataType.simpleString()
+    out = texts.mapInArrow(partial(_round_trip, name=prepared), f"id {kind}, ids array<int>, decoded string")
+    return out.withColumnRenamed("id", id_col)
