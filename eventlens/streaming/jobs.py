@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from eventlens.functions.columns import BITMAP_BITS, BITMAP_SEED, hash_position, seconds_to_ts
 from eventlens.operators.marketing import exclude_behavior
-from eventlens.operators.payments import pays_of, receipt_rows
+from eventlens.operators.payments import pays_of, receipt_rows, status_of
 from eventlens.operators.traffic import only_behavior
 from eventlens.operators.windows import duration_ms
 from eventlens.session import default_output_dir, use_utc
@@ -404,8 +404,9 @@ def order_status_stream(spark: SparkSession, data_dir: str, output_dir: str | No
                         end_of_input: bool = True) -> DataFrame:
     """Status transitions per order as they happen; returns the latest status per order.
 
-    Transitions are appended with a per-order version; the current table is
-    the highest version of each order.
+    Transitions are appended with the create and pay times that led to them. The
+    current status follows from an order's earliest times, so it is right also
+    for orders that go on after their state has expired.
     """
     out = _out(spark, "order_status_stream", data_dir, output_dir)
     schema = T.StructType([
@@ -417,9 +418,10 @@ def order_status_stream(spark: SparkSession, data_dir: str, output_dir: str | No
                      ordered=False)
     log = _read_sink(spark, path, "order_id bigint, status string, create_time timestamp, pay_time timestamp, "
                                   "version bigint")
-    latest = log.groupBy("order_id").agg(F.max_by(F.struct("status", "create_time", "pay_time"), "version").alias("s"))
-    return latest.filter(F.col("order_id") != MARKER_KEY).select(
-        "order_id", "s.status", "s.create_time", "s.pay_time")
+    times = log.where(F.col("order_id") != MARKER_KEY).groupBy("order_id").agg(
+        F.min("create_time").alias("create_time"), F.min("pay_time").alias("pay_time"))
+    status = status_of("create_time", "pay_time", rules.StatusTransitions.timeout_ms * 1000)
+    return times.select("order_id", status.alias("status"), "create_time", "pay_time")
 
 
 def ad_geo_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None, max_clicks: int = 100,

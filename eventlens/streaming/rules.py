@@ -118,21 +118,18 @@ class CreateThenPay(Rule):
 class DeadlineVerdict(Rule):
     """One verdict per created order at first create + ``timeout_ms``: paid (inclusive) or timeout.
 
-    An order whose first pay precedes its first create gets no verdict. After a
-    verdict the order is remembered for ``retention_ms`` so later rows of it
-    cannot produce a second one.
+    An order whose first pay precedes its first create gets no verdict. That an
+    order has had its verdict is remembered for good, however late its next row
+    comes, so it never gets a second one.
     """
 
     timeout_ms = 900_000
-    retention_ms = DAY_MS
 
     def initial(self):
-        return {"c": None, "closed": False, "first": None}
+        return {"c": None, "closed": False}
 
     def step(self, row):
         c = self.carry
-        if c["first"] is None:
-            c["first"] = row["t"]
         if c["closed"]:
             return
         if row["event_type"] == "create":
@@ -154,13 +151,10 @@ class DeadlineVerdict(Rule):
 
     def next_timer(self):
         c = self.carry
-        if c["c"] is not None and not c["closed"]:
-            return c["c"] + self.timeout_ms
-        return None if c["first"] is None else c["first"] + self.retention_ms
+        return c["c"] + self.timeout_ms if c["c"] is not None and not c["closed"] else None
 
     def finished(self, watermark_ms):
-        c = self.carry
-        return c["first"] is not None and c["closed"] and watermark_ms > c["first"] + self.retention_ms
+        return False
 
 
 class StatusTransitions(Rule):
@@ -168,7 +162,9 @@ class StatusTransitions(Rule):
 
     Needs no ordering: c and p are minima. 'timeout' is emitted once the
     watermark passes c + ``timeout_ms`` with no pay; a later pay turns it into
-    'paid_late'. State expires ``retention_ms`` after the order's first event.
+    'paid_late'. State expires ``retention_ms`` after the order's first event;
+    what comes later is emitted on its own, so readers take the earliest times
+    over all of an order's rows.
     """
 
     timeout_ms = 900_000

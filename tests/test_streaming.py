@@ -144,3 +144,20 @@ def test_late_logins_only_touch_their_own_users(spark, odd, one_file_per_batch):
     want = Counter(tuple(r) for r in logins.consecutive_login_failures(spark, odd).collect()
                    if r.user_id not in late_users)
     assert got == want
+
+
+def test_orders_that_go_on_for_days(spark, tmp_path, one_file_per_batch):
+    import pyarrow as pa
+    day, table = 86400, tmp_path / "in" / "order_events.parquet"
+    table.mkdir(parents=True)
+    events = [(1, "create", None, 1000), (2, "create", None, 1000), (2, "pay", "a", 1100), (3, "pay", "b", 1000),
+              (9, "create", None, 2 * day), (9, "pay", "z", 2 * day + 5),
+              (1, "pay", "c", 3 * day), (2, "create", None, 3 * day), (3, "create", None, 3 * day + 1), (8, "create", None, 3 * day + 9)]
+    for i, part in enumerate((events[:4], events[4:6], events[6:])):
+        path = table / f"{i}.parquet"
+        pq.write_table(pa.table(dict(zip(("order_id", "event_type", "tx_id", "ts"), map(list, zip(*part))))), path)
+        os.utime(path, (time.time() + i, time.time() + i))
+    schema = "order_id bigint, event_type string, tx_id string, ts bigint"
+    spark.createDataFrame(events, schema).coalesce(1).write.parquet(str(tmp_path / "whole" / "order_events.parquet"))
+    for stream, batch in ((streams.order_status_stream, orders.order_payment_status), (streams.order_deadline_stream, orders.order_deadline_check)):
+        assert _same(stream(spark, str(tmp_path / "in"), str(tmp_path / stream.__name__)), batch(spark, str(tmp_path / "whole")))
