@@ -15,7 +15,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from eventlens.jobs import batch
+from eventlens.jobs import batch, reports
 from eventlens.streaming import first_rankings, landing
 from eventlens.streaming import jobs as streams
 
@@ -33,6 +33,13 @@ JOBS = {
     "tx_match_job": batch.tx_match_job,
     "tx_match_join_job": batch.tx_match_join_job,
     "behavior_replay_publish_job": batch.behavior_replay_publish_job,
+    "alert_feed_job": batch.alert_feed_job,
+    "account_takeover_job": reports.account_takeover_job,
+    "linked_accounts_job": reports.linked_accounts_job,
+    "install_attribution_job": reports.install_attribution_job,
+    "item_page_audit_job": reports.item_page_audit_job,
+    "next_item_job": reports.next_item_job,
+    "traffic_restatement_job": reports.traffic_restatement_job,
     "marketing_channel_job": streams.marketing_channel_job,
     "marketing_total_job": streams.marketing_total_job,
     "hot_items_stream": streams.hot_items_stream,

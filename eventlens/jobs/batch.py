@@ -13,6 +13,7 @@ written result table. Each job returns its main result, read back.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,9 +22,10 @@ from eventlens.operators import marketing as M
 from eventlens.operators import payments as P
 from eventlens.operators import sequences as S
 from eventlens.operators import traffic as T
+from eventlens.operators.windows import duration_ms
 from eventlens.session import default_output_dir, use_utc
 from eventlens.sources import tables
-from eventlens.sources.sinks import publish_lines, read_run, write_version
+from eventlens.sources.sinks import publish_lines, read_run, route, write_version
 from eventlens.sources.staging import stage_access_log, stage_feed
 
 
@@ -152,6 +154,34 @@ def tx_match_join_job(spark: SparkSession, input_dir: str, output_dir: str | Non
     return _save(spark, P.interval_join(pays, recs, lower, upper), out, "pairs")
 
 
+def alert_feed_job(spark: SparkSession, input_dir: str, output_dir: str | None = None, max_clicks: int = 100, within="2 seconds",
+                   timeout="15 minutes", tolerance="5 seconds") -> DataFrame:
+    """All feed lines -> one feed of alerts for the people on call: kind, subject, alert_time.
+
+    Kinds: blacklist, login_fail (subject: the user), timeout, paid_late,
+    pay_without_create (the order), unmatched_pay, unmatched_receipt (the
+    transaction id). Each kind is an output of its own, ``alerts/<run>/kind=<kind>``.
+    One write makes them all, so readers never see new alerts of one kind
+    beside old ones of another, also if the job is stopped midway.
+    """
+    out = _out(spark, "alert_feed_job", input_dir, output_dir)
+    clicks, logins, orders, receipts = (stage_feed(spark, input_dir, feed, out) for feed in ("ad_click", "login", "order", "receipt"))
+
+    def alerts(rows: DataFrame, kind, subject: str, alert_time) -> DataFrame:
+        return rows.select(kind.alias("kind"), F.col(subject).cast("string").alias("subject"), alert_time.alias("alert_time"))
+
+    late = P.payment_status(orders, timeout).where("status <> 'paid'")
+    deadline = F.timestamp_micros(F.unix_micros("create_time") + duration_ms(timeout) * 1000)
+    lone = P.reconcile(P.pays_of(orders), P.receipt_rows(receipts), tolerance).where("status <> 'matched'")
+    feed = reduce(DataFrame.unionByName, [
+        alerts(M.blacklist_warnings(clicks, max_clicks=max_clicks), F.lit("blacklist"), "user_id", F.col("warning_time")),
+        alerts(S.consecutive_failures(logins, within), F.lit("login_fail"), "user_id", F.col("last_fail_time")),
+        alerts(late, F.col("status"), "order_id", F.coalesce(deadline, "pay_time")),
+        alerts(lone, F.col("status"), "tx_id", F.coalesce("pay_time", "receipt_time")),
+    ])
+    return route(spark, feed, "kind", os.path.join(out, "alerts"))
+
+
 def behavior_replay_publish_job(spark: SparkSession, input_dir: str, output_dir: str | None = None,
                                 format: str = "parquet", **options) -> DataFrame:
     """Publish every behaviour feed line, valid or not, as one keyless message.

@@ -96,3 +96,22 @@ def first_rankings(rows: DataFrame, key: str, k: int, size, slide, disorder, cou
         ends = ends.where(F.col("w") * slide_ms + disorder_ms <= F.lit(newest))
     ranked = top_n_per_group(ends, ["w"], [F.desc(count_name), F.asc(key)], k)
     return ranked.select(F.timestamp_millis(F.col("w") * slide_ms).alias("window_end"), "rank", key, count_name)
+
+
+def restated_traffic(rows: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Page views and visitors of each UTC hour as known at the end of every hour in which some of it arrived.
+
+    ``rows`` have ingest_seq, user_id, behavior and ts in epoch seconds. The clock is
+    the largest ts that has arrived. Returns hour, loaded_hour, page_views,
+    visitors. A visitor counts from the first loading hour on that has a view of theirs.
+    """
+    timed = rows.where("ts is not null").select("ingest_seq", "user_id", "behavior", "ts")
+    clocked = with_latest_before(timed, "ts", block_rows=block_rows).where(F.btrim("behavior", F.lit(" ")) == "pv")
+    loaded = F.floor(F.greatest("latest_before", "ts") / 3600)
+    counted = clocked.groupBy(F.floor(F.col("ts") / 3600).alias("h"), "user_id", loaded.alias("l")).agg(F.count("*").alias("n"))
+    seen_first = counted.groupBy("h", "user_id").agg(F.min("l").alias("l")).groupBy("h", "l").agg(F.count("user_id").alias("new"))
+    views = counted.groupBy("h", "l").agg(F.sum("n").alias("n")).join(seen_first, ["h", "l"], "left")
+    so_far = Window.partitionBy("h").orderBy("l")
+    return views.select(
+        F.timestamp_seconds(F.col("h") * 3600).alias("hour"), F.timestamp_seconds(F.col("l") * 3600).alias("loaded_hour"),
+        F.sum("n").over(so_far).alias("page_views"), F.coalesce(F.sum("new").over(so_far), F.lit(0)).alias("visitors"))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.columns import trim_spaces, utc_day
+from eventlens.operators.asof import with_latest
 from eventlens.operators.windows import duration_ms, sliding_counts, top_n_per_group
 
 
@@ -114,3 +115,25 @@ def install_retention(events: DataFrame, within="24 hours") -> DataFrame:
     return met.groupBy(utc_day(F.unix_seconds("ts")).alias("day"), "channel").agg(
         F.count("*").alias("installs"), F.count_if(F.col("next") <= F.col("t") + width).alias("lost")
     ).withColumn("retention", (F.col("installs") - F.col("lost")) / F.col("installs"))
+
+
+def credited_installs(events: DataFrame) -> DataFrame:
+    """Every install with the user's latest click at or before it: user_id, install_time, install_channel, click_time, click_channel.
+
+    Any channel's click counts, however old; of several at one time, the first
+    channel in alphabetical order. Repeated installs count each time.
+    """
+    timed = events.where("ts is not null").select("user_id", "behavior", "channel", F.unix_micros("ts").alias("t"))
+    clicks = timed.where("behavior = 'CLICK' and user_id is not null").groupBy("user_id", "t").agg(F.min("channel").alias("from"))
+    both = clicks.select("user_id", "t", F.struct("t", "from").alias("click")).unionByName(
+        timed.where("behavior = 'INSTALL'").select("user_id", "t", "channel", F.lit(True).alias("installed")), allowMissingColumns=True)
+    return with_latest(both, "user_id", "click").where("installed").select(
+        "user_id", F.timestamp_micros("t").alias("install_time"), F.col("channel").alias("install_channel"),
+        F.timestamp_micros("latest.t").alias("click_time"), F.col("latest.from").alias("click_channel"))
+
+
+def attribution(installs: DataFrame) -> DataFrame:
+    """``credited_installs`` per UTC day and pair of channels: day, install_channel, click_channel, installs, mean_delay_s."""
+    delay = F.unix_micros("install_time") - F.unix_micros("click_time")
+    return installs.groupBy(utc_day(F.unix_seconds("install_time")).alias("day"), "install_channel", "click_channel").agg(
+        F.count("*").alias("installs"), (F.sum(delay) / F.count(delay) / 1_000_000).alias("mean_delay_s"))

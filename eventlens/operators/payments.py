@@ -103,28 +103,30 @@ def interval_join(pays: DataFrame, receipts: DataFrame, lower="-5 seconds", uppe
     return p.join(r, cond, "inner").select(*keep_p, *keep_r)
 
 
-def _with_multiplicity(df: DataFrame, cols: list[str]) -> DataFrame:
-    return df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_m"))
+SPANS_PER_BUCKET = 12
 
 
-def _repeat(df: DataFrame, mult) -> DataFrame:
-    return df.select("*", F.explode(F.array_repeat(F.lit(0), mult.cast("int"))).alias("_rep")).drop("_rep")
+def _with_near(pays: DataFrame, receipts: DataFrame, tolerance, **values: Column) -> DataFrame:
+    """Every pay and receipt once, with ``values`` taken over the rows of its tx_id at most ``tolerance`` away.
 
-
-def _value_pairs(pm: DataFrame, rm: DataFrame, tol_ms: int) -> DataFrame:
-    """Matching pairs between multiplicity-collapsed pays and receipts."""
-    tol = f"{tol_ms} ms"
-    return interval_join(pm.withColumnRenamed("_m", "_mp"), rm.withColumnRenamed("_m", "_mr"), f"-{tol}", tol)
-
-
-def _collapsed(pays: DataFrame, receipts: DataFrame):
-    pm = _with_multiplicity(pays, ["order_id", "tx_id", "pay_time"])
-    rm = _with_multiplicity(receipts, ["tx_id", "pay_channel", "receipt_time"])
-    return pm, rm
+    Both sides are shuffled together, once, by tx_id and time bucket. Rows near
+    a bucket's edge are also visitors in the bucket beside it, where they are
+    seen but not returned. So a busy tx_id is spread over its buckets. ``known``
+    marks rows with a tx_id and a time; others can't match anything.
+    """
+    tol_us = duration_ms(tolerance) * 1000
+    width = max(SPANS_PER_BUCKET * tol_us, 1_000_000)
+    sides = pays.select("tx_id", "order_id", "pay_time", F.lit(True).alias("is_pay"), _us("pay_time").alias("t")).unionByName(
+        receipts.select("tx_id", "pay_channel", "receipt_time", F.lit(False).alias("is_pay"), _us("receipt_time").alias("t")), allowMissingColumns=True)
+    reached = F.sequence(F.floor((F.col("t") - tol_us) / width), F.floor((F.col("t") + tol_us) / width))
+    placed = sides.select("*", F.explode_outer(reached).alias("bucket"), (F.col("tx_id").isNotNull() & F.col("t").isNotNull()).alias("known"))
+    near = Window.partitionBy("tx_id", "bucket").orderBy("t").rangeBetween(-tol_us, tol_us)
+    found = placed.select("*", *[value.over(near).alias(name) for name, value in values.items()])
+    return found.where(F.col("bucket").eqNullSafe(F.floor(F.col("t") / width)))
 
 
-_PAY_KEYS = ["order_id", "tx_id", "pay_time"]
-_REC_KEYS = ["tx_id", "pay_channel", "receipt_time"]
+def _number_of(side: Column) -> Column:
+    return F.count(F.when(F.col("known") & side, 1))
 
 
 def reconcile(pays: DataFrame, receipts: DataFrame, tolerance="5 seconds") -> DataFrame:
@@ -132,42 +134,28 @@ def reconcile(pays: DataFrame, receipts: DataFrame, tolerance="5 seconds") -> Da
 
     'matched' per pay and receipt with equal tx_id at most ``tolerance`` apart;
     'unmatched_pay' per pay row with no match; 'unmatched_receipt' per receipt
-    row with no match. Identical rows are collapsed with a multiplicity first,
-    so leftovers are found by anti-joins on row values, not on row ids that a
-    recomputed task could assign differently.
+    row with no match. Repeated rows count each time.
     """
-    tol = duration_ms(tolerance)
-    pm, rm = _collapsed(pays, receipts)
-    pairs = _value_pairs(pm, rm, tol)
-    matched = _repeat(pairs, F.col("_mp") * F.col("_mr")).select(
-        "tx_id", F.lit("matched").alias("status"), "order_id", "pay_time", "pay_channel", "receipt_time")
-    return matched.unionByName(_lone_pays(pm, pairs)).unionByName(_lone_receipts(rm, pairs))
-
-
-def _lone_pays(pm: DataFrame, pairs: DataFrame) -> DataFrame:
-    lone = pm.join(pairs.select(*_PAY_KEYS).distinct(), _PAY_KEYS, "left_anti")
-    return _repeat(lone, F.col("_m")).select(
-        "tx_id", F.lit("unmatched_pay").alias("status"), "order_id", "pay_time",
-        F.lit(None).cast("string").alias("pay_channel"), F.lit(None).cast("timestamp").alias("receipt_time"))
-
-
-def _lone_receipts(rm: DataFrame, pairs: DataFrame) -> DataFrame:
-    lone = rm.join(pairs.select(*_REC_KEYS).distinct(), _REC_KEYS, "left_anti")
-    return _repeat(lone, F.col("_m")).select(
-        "tx_id", F.lit("unmatched_receipt").alias("status"), F.lit(None).cast("bigint").alias("order_id"),
-        F.lit(None).cast("timestamp").alias("pay_time"), "pay_channel", "receipt_time")
+    is_pay = F.col("is_pay")
+    receipt = F.when(F.col("known") & ~is_pay, F.struct("pay_channel", "receipt_time"))
+    rows = _with_near(pays, receipts, tolerance, near_receipts=F.collect_list(receipt), near_pays=_number_of(is_pay))
+    met = rows.where(is_pay | (F.col("near_pays") == 0)).select("*", F.explode_outer(F.when(is_pay, F.col("near_receipts"))).alias("met"))
+    status = F.when(~is_pay, "unmatched_receipt").when(F.col("met").isNull(), "unmatched_pay").otherwise("matched")
+    return met.select(
+        "tx_id", status.alias("status"), "order_id", "pay_time", F.coalesce("met.pay_channel", "pay_channel").alias("pay_channel"),
+        F.coalesce("met.receipt_time", "receipt_time").alias("receipt_time"))
 
 
 def unmatched_pays(pays: DataFrame, receipts: DataFrame, tolerance="5 seconds") -> DataFrame:
     """Pay rows with no receipt of equal tx_id within ``tolerance``: order_id, tx_id, pay_time."""
-    pm, rm = _collapsed(pays, receipts)
-    return _lone_pays(pm, _value_pairs(pm, rm, duration_ms(tolerance))).select(*_PAY_KEYS)
+    rows = _with_near(pays, receipts, tolerance, near_receipts=_number_of(~F.col("is_pay")))
+    return rows.where(F.col("is_pay") & (F.col("near_receipts") == 0)).select("order_id", "tx_id", "pay_time")
 
 
 def unmatched_receipts(pays: DataFrame, receipts: DataFrame, tolerance="5 seconds") -> DataFrame:
     """Receipt rows with no pay of equal tx_id within ``tolerance``: tx_id, pay_channel, receipt_time."""
-    pm, rm = _collapsed(pays, receipts)
-    return _lone_receipts(rm, _value_pairs(pm, rm, duration_ms(tolerance))).select(*_REC_KEYS)
+    rows = _with_near(pays, receipts, tolerance, near_pays=_number_of(F.col("is_pay")))
+    return rows.where(~F.col("is_pay") & (F.col("near_pays") == 0)).select("tx_id", "pay_channel", "receipt_time")
 
 
 def reconcile_one_slot(pays: DataFrame, receipts: DataFrame, tolerance="5 seconds") -> DataFrame:

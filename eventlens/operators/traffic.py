@@ -10,13 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.functions.columns import BITMAP_BITS, BITMAP_SEED, hash_position, trim_spaces
+from eventlens.functions.columns import BITMAP_BITS, BITMAP_SEED, hash_position, trim_spaces, utc_day
+from eventlens.operators.sequences import adjacent_pairs
 from eventlens.operators.windows import (
     daily_top_k,
     duration_ms,
     ranking_report,
     sliding_counts,
     sliding_top_k,
+    top_n_per_group,
     tumbling_counts,
 )
 
@@ -173,3 +175,34 @@ def category_conversion(events: DataFrame) -> DataFrame:
     return per_user.groupBy("category_id").agg(
         F.count("*").alias("viewers"), F.count_if(F.col("carted") >= F.col("viewed")).alias("carted"), F.count_if(F.col("bought") >= F.col("viewed")).alias("buyers")
     ).withColumn("conversion", F.col("buyers") / F.col("viewers"))
+
+
+def item_page_audit(requests: DataFrame, events: DataFrame) -> DataFrame:
+    """Requests for ``/item/<id>`` pages against page views, per UTC day and item: day, item_id, requests, page_views.
+
+    Only GET requests count, whatever their query string. Repeated rows count each time.
+    """
+    path = F.substring_index("url", "?", 1)
+    item = F.when(path.rlike(r"\A/item/[0-9]+\z"), F.substring(path, 7, 2**31 - 1).try_cast("bigint"))
+    asked = requests.where("method = 'GET'").select("ts", item.alias("item_id"), F.lit(1).alias("asked")).where("item_id is not null")
+    seen = only_behavior(events).select("ts", "item_id", F.lit(0).alias("asked"))
+    return asked.unionByName(seen).groupBy(utc_day(F.unix_seconds("ts")).alias("day"), "item_id").agg(
+        F.sum("asked").alias("requests"), F.sum(1 - F.col("asked")).alias("page_views"))
+
+
+def next_items(views: DataFrame, n: int = 5, within="30 minutes") -> DataFrame:
+    """The items that an item's viewers most often turn to next: item_id, rank, next_item_id, moves, share.
+
+    A move is a user's next view, of another item and at most ``within`` later.
+    Views of one item at one time count once; views at one time are taken in
+    the order of item_id. ``share`` is of all moves away from the item.
+    """
+    limit_ms = duration_ms(within)
+    known = views.where("user_id is not null").select("user_id", "item_id", "ts").distinct()
+    pairs = adjacent_pairs(known, "user_id", f"{limit_ms + 1} ms", ["ts", "item_id"], ["ts", "item_id"])
+    apart = F.unix_micros("cur.ts") - F.unix_micros("prev.ts")
+    moves = pairs.where((F.col("cur.item_id") != F.col("prev.item_id")) & (apart <= limit_ms * 1000)).groupBy(
+        F.col("prev.item_id").alias("item_id"), F.col("cur.item_id").alias("next_item_id")).agg(F.count("*").alias("moves"))
+    total = moves.groupBy("item_id").agg(F.sum("moves").alias("all_moves"))
+    best = top_n_per_group(moves, ["item_id"], [F.desc("moves"), F.asc("next_item_id")], n)
+    return best.join(total, "item_id").select("item_id", "rank", "next_item_id", "moves", (F.col("moves") / F.col("all_moves")).alias("share"))

@@ -8,10 +8,11 @@ import os
 import pytest
 
 from eventlens.jobs import batch as jobs
+from eventlens.jobs import reports
 from eventlens.plans import arrivals, ingest, logins, marketing, orders, traffic
 from tests.oracle import assert_same, read_sql
 
-MODULES = [arrivals, traffic, marketing, logins, orders, ingest, jobs]
+MODULES = [arrivals, traffic, marketing, logins, orders, ingest, jobs, reports]
 CASES = [
     (m, f[:-4])
     for m in MODULES

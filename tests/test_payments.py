@@ -119,3 +119,24 @@ def test_a_busy_transaction_id_is_cut_at_pauses(spark):
     assert "Arrow" not in result._jdf.queryExecution().toString()
     got = sorted(((x.tx_id, x.status, x.order_id, _sec(x.pay_time), x.pay_channel, _sec(x.receipt_time)) for x in result.collect()), key=repr)
     assert got == _brute_one_slot(pays, recs)
+
+
+def test_reconciling_equals_comparing_all_rows(spark):
+    rng = random.Random(3)
+    pays = [(i, rng.choice(["a", "a", "a", "b", None]), rng.choice([None, *range(300)])) for i in range(300)]
+    recs = [(rng.choice(["a", "b", "b", None]), rng.choice(["x", None]), rng.choice([None, *range(300)])) for _ in range(150)]
+    pays, recs = pays + pays[:20], recs + recs[:20]
+
+    def match(p, r):
+        return None not in (p[1], p[2], r[2]) and p[1] == r[0] and abs(p[2] - r[2]) <= 5
+
+    want = [(p[1], "matched", p[0], p[2], r[1], r[2]) for p in pays for r in recs if match(p, r)]
+    lone_pays = [p for p in pays if not any(match(p, r) for r in recs)]
+    lone_recs = [r for r in recs if not any(match(p, r) for p in pays)]
+    want += [(p[1], "unmatched_pay", p[0], p[2], None, None) for p in lone_pays] + [(r[0], "unmatched_receipt", None, None, r[1], r[2]) for r in lone_recs]
+    p = spark.createDataFrame(pays, "order_id long, tx_id string, t long").select("order_id", "tx_id", F.timestamp_seconds("t").alias("pay_time"))
+    r = spark.createDataFrame(recs, "tx_id string, pay_channel string, t long").select("tx_id", "pay_channel", F.timestamp_seconds("t").alias("receipt_time"))
+    got = [(x.tx_id, x.status, x.order_id, _sec(x.pay_time), x.pay_channel, _sec(x.receipt_time)) for x in P.reconcile(p, r).collect()]
+    assert sorted(map(repr, got)) == sorted(map(repr, want))
+    assert P.unmatched_pays(p, r).count() == len(lone_pays) and P.unmatched_receipts(p, r).count() == len(lone_recs)
+    assert P.reconcile(p, r)._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
