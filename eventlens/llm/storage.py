@@ -7,15 +7,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventlens.session import shared_dir
-
-
-def saved(df: DataFrame) -> DataFrame:
-    """The rows, computed once and read back from the shared checkpoint folder."""
-    context = df.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(shared_dir(df.sparkSession))
-    return df.checkpoint()
+from eventlens.session import saved, shared_dir
 
 
 def new_folder(spark: SparkSession, what: str) -> str:
