@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from eventlens.llm.batches import bounded
-from eventlens.session import saved
 from eventlens.llm.text_tokens import ship_tokenizer, text_tokenizer
+from eventlens.session import saved
 
 ISLAND = 8192
 PARENTS = 5
@@ -185,8 +185,8 @@ def pack(rows: DataFrame, capacity: int = 1024, length_col: str = "length", epoc
     short, whole = numbered.where(F.col("length") < capacity), numbered.where(F.col("length") >= capacity)
     islands = max(1, -(-short.count() // ISLAND))
     tasks = min(islands, MOST_TASKS)  # set here, since an island's data is small for the time that it takes
-    spread = short.withColumn("island", F.pmod(F.xxhash64("number"), F.lit(islands))).repartition(tasks, "island")
-    sizes = spread.groupBy("island", "length").agg(F.count("*").alias("n"))
+    settled = short.withColumn("island", F.pmod(F.xxhash64("number"), F.lit(islands)))
+    sizes = settled.groupBy("island", "length").agg(F.count("*").alias("n")).repartition(tasks, "island")
     form = "island long, packing array<array<long>>"
     packings = spark.createDataFrame([], form)
     for epoch in range(epochs):
@@ -194,6 +194,7 @@ def pack(rows: DataFrame, capacity: int = 1024, length_col: str = "length", epoc
         arrived = packings.select(F.explode(F.array_distinct(F.array(here, (here + 1) % islands))).alias("island"), "packing").repartition(tasks, "island")
         packings = sizes.groupBy("island").cogroup(arrived.groupBy("island")).applyInArrow(_epoch(capacity, epoch), form)
     schema = StructType([numbered.schema["row"]]).add("sequence_id", LongType()).add("offset", LongType())
-    placed = spread.groupBy("island").cogroup(packings.groupBy("island")).applyInArrow(_place, schema)
+    # Saved first, so that no task runs the algorithm and the placing in two Python workers at once.
+    placed = settled.repartition(tasks, "island").groupBy("island").cogroup(saved(packings).groupBy("island")).applyInArrow(_place, schema)
     alone = whole.select("row", (-1 - F.col("number")).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
     return placed.unionByName(alone).select("row.*", "sequence_id", "offset")
