@@ -25,6 +25,7 @@ from eventlens.operators.traffic import only_behavior
 from eventlens.operators.windows import duration_ms
 from eventlens.session import default_output_dir, use_utc
 from eventlens.sources import parsers
+from eventlens.sources.sinks import write_version
 from eventlens.streaming import rules
 from eventlens.streaming.core import (
     MARKER_KEY,
@@ -73,6 +74,17 @@ def _read_sink(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def _published(current: DataFrame, out: str) -> DataFrame:
+    """Write what a revising stream's results come to now, and read it back.
+
+    ``results`` below the output folder has one plain Parquet folder for each run of
+    the job; the newest complete one holds the current rows only, for any program
+    to read (``read_table_dir`` finds it).
+    """
+    path = write_version(current, os.path.join(out, "results"))
+    return current.sparkSession.read.schema(current.schema).parquet(path)
+
+
 def _page_view_stream(spark, data_dir, out):
     raw = table_stream(spark, data_dir, "behavior_events", out)
     return only_behavior(raw).select("user_id", "item_id", seconds_to_ts("ts").alias("ts"))
@@ -142,8 +154,8 @@ def running_visitors_stream(spark: SparkSession, data_dir: str, output_dir: str
     run_to_end(spark, start, out, data_dir, ["behavior_events"], end_of_input=end_of_input)
     log = log_read(spark, root, "window_start timestamp, window_end timestamp, bucket bigint, bits_set bigint")
     latest = log.groupBy("window_start", "window_end", "bucket").agg(F.max_by("bits_set", "_batch").alias("n"))
-    return (latest.groupBy("window_start", "window_end").agg(F.sum("n").cast("bigint").alias("so_far"))
-            .filter(_before_marker("window_start")))
+    so_far = latest.groupBy("window_start", "window_end").agg(F.sum("n").cast("bigint").alias("so_far"))
+    return _published(so_far.filter(_before_marker("window_start")), out)
 
 
 # -- stream-stream joins ----------------------------------------------------
@@ -253,7 +265,8 @@ def hot_urls_stream(spark: SparkSession, data_dir: str, output_dir: str | None =
     slide_ms = duration_ms(slide)
     res = latest_results(spark, os.path.join(out, "hot_urls"), "w bigint, rank int, url string, requests bigint",
                          slide_ms)
-    return res.select(F.timestamp_millis(F.col("w") * slide_ms).alias("window_end"), "rank", "url", "requests")
+    current = res.select(F.timestamp_millis(F.col("w") * slide_ms).alias("window_end"), "rank", "url", "requests")
+    return _published(current, out)
 
 
 def hot_urls_revision_log(spark: SparkSession, data_dir: str, output_dir: str | None = None, **params) -> DataFrame:
@@ -421,7 +434,7 @@ def order_status_stream(spark: SparkSession, data_dir: str, output_dir: str | No
     times = log.where(F.col("order_id") != MARKER_KEY).groupBy("order_id").agg(
         F.min("create_time").alias("create_time"), F.min("pay_time").alias("pay_time"))
     status = status_of("create_time", "pay_time", rules.StatusTransitions.timeout_ms * 1000)
-    return times.select("order_id", status.alias("status"), "create_time", "pay_time")
+    return _published(times.select("order_id", status.alias("status"), "create_time", "pay_time"), out)
 
 
 def ad_geo_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None, max_clicks: int = 100,

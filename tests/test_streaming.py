@@ -17,6 +17,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from eventlens.plans import logins, marketing, orders, traffic
+from eventlens.sources.sinks import read_table_dir
 from eventlens.streaming import jobs as streams
 
 TABLES = ["behavior_events", "access_log", "marketing_events", "ad_clicks", "login_events", "order_events",
@@ -88,6 +89,16 @@ def test_resume_from_checkpoint(spark, replay_dir, sf001, one_file_per_batch):
     assert _same(final, marketing.marketing_by_channel(spark, sf001))
 
 
+@pytest.mark.parametrize("stream,batch", CASES[2:5:2] + [(streams.order_status_stream, orders.order_payment_status)], ids=["visitors", "urls", "orders"])
+def test_any_program_can_read_current_results(spark, replay_dir, sf001, one_file_per_batch, tmp_path, stream, batch):
+    early = stream(spark, replay_dir, str(tmp_path), end_of_input=False)
+    assert _same(read_table_dir(spark, str(tmp_path / "results")), early)
+    stream(spark, replay_dir, str(tmp_path))
+    newest = sorted(p for p in (tmp_path / "results").iterdir() if (p / "_SUCCESS").exists())[-1]
+    got, want = pq.read_table(newest).num_rows, batch(spark, sf001)
+    assert got == want.count() and _same(spark.read.parquet(str(newest)), want)
+
+
 def test_revision_log_ends_at_current_rankings(spark, replay_dir, one_file_per_batch):
     out = tempfile.mkdtemp(prefix="eventlens-revisions-")
     current = streams.hot_urls_stream(spark, replay_dir, out)
