@@ -46,7 +46,8 @@ def _click_order():
     return [F.asc("ts"), F.asc("_province"), F.asc_nulls_first("city")]
 
 
-def _ranked_clicks(clicks: DataFrame, keys, limit: int) -> DataFrame:
+def ranked_clicks(clicks: DataFrame, keys, limit: int) -> DataFrame:
+    """The first ``limit`` clicks per keys and UTC day, numbered by ``_n``: keys, _province, city, ts, day, _n."""
     keys = list(keys)
     prepared = clicks.select(
         *keys, trim_spaces("province").alias("_province"), "city", "ts",
@@ -57,14 +58,14 @@ def _ranked_clicks(clicks: DataFrame, keys, limit: int) -> DataFrame:
 def cap_clicks(clicks: DataFrame, keys=("user_id", "ad_id"), max_clicks: int = 100) -> DataFrame:
     """First ``max_clicks`` clicks per keys and UTC day, ordered by ts, trimmed province, city."""
     keys = list(keys)
-    return _ranked_clicks(clicks, keys, max_clicks).select(
+    return ranked_clicks(clicks, keys, max_clicks).select(
         *keys, F.col("_province").alias("province"), "city", "ts")
 
 
 def blacklist_warnings(clicks: DataFrame, keys=("user_id", "ad_id"), max_clicks: int = 100) -> DataFrame:
     """One warning per keys and UTC day whose clicks exceed ``max_clicks``, at the first click over."""
     keys = list(keys)
-    ranked = _ranked_clicks(clicks, keys, max_clicks + 1)
+    ranked = ranked_clicks(clicks, keys, max_clicks + 1)
     return ranked.filter(F.col("_n") == max_clicks + 1).select(
         *keys, "day", F.col("ts").alias("warning_time"),
         F.lit(f"Click over {max_clicks} times today").alias("message"))
@@ -81,7 +82,7 @@ def province_clicks_daily(clicks: DataFrame, keys=("user_id", "ad_id"), max_clic
     every = clicks.groupBy(
         utc_day(F.unix_seconds("ts")).alias("day"), trim_spaces("province").alias("province")
     ).agg(F.count(F.lit(1)).alias("clicks"))
-    ranked = _ranked_clicks(clicks, keys, max_clicks + 1)
+    ranked = ranked_clicks(clicks, keys, max_clicks + 1)
     capped = ranked.groupBy("day", F.col("_province").alias("province")).agg(
         F.count(F.when(F.col("_n") <= max_clicks, 1)).alias("passed"),
         F.count(F.when(F.col("_n") == max_clicks + 1, 1)).alias("warned_pairs"),

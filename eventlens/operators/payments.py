@@ -59,12 +59,17 @@ def deadline_check(orders: DataFrame, timeout="15 minutes") -> DataFrame:
     Orders without a create, or whose first pay precedes the first create, give
     no row. Columns: order_id, status, deadline.
     """
+    return verdicts(first_times(orders), timeout).filter(F.col("status").isNotNull())
+
+
+def verdicts(times: DataFrame, timeout="15 minutes") -> DataFrame:
+    """``deadline_check`` from first times; the orders that it leaves out have no status."""
     t = duration_ms(timeout) * 1000
-    ft = first_times(orders).filter(F.col("create_time").isNotNull())
-    ft = ft.filter(F.col("pay_time").isNull() | (F.col("pay_time") >= F.col("create_time")))
+    created = F.col("create_time").isNotNull() & (F.col("pay_time").isNull() | (F.col("pay_time") >= F.col("create_time")))
     deadline = F.timestamp_micros(_us("create_time") + t)
     paid = F.col("pay_time").isNotNull() & (_us("pay_time") <= _us("create_time") + t)
-    return ft.select("order_id", F.when(paid, "paid").otherwise("timeout").alias("status"), deadline.alias("deadline"))
+    status = F.when(created & paid, "paid").when(created, "timeout")
+    return times.select("order_id", status.alias("status"), deadline.alias("deadline"))
 
 
 def with_transaction(orders: DataFrame) -> DataFrame:

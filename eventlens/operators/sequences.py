@@ -138,8 +138,22 @@ def failure_bursts(logins: DataFrame, span="2 seconds", min_failures: int = 2, f
     between attempts of one type at one time, which act alike, so these are
     counted first, with map-side combining.
     """
+    bursts = bursts_of_attempts(counted_attempts(logins), span, min_failures, failure)
+    return bursts.select("user_id", F.timestamp_micros("first").alias("first_fail_time"), F.timestamp_micros("last").alias("last_fail_time"), "failures")
+
+
+def counted_attempts(logins: DataFrame, weight: str | None = None) -> DataFrame:
+    """Attempts per user, time and type: user_id, t (microseconds), event_type, n.
+
+    A row stands for as many attempts as ``weight`` says, or for one if that is NULL.
+    """
+    n = F.count("*") if weight is None else F.sum(F.coalesce(weight, F.lit(1).cast("bigint")))
+    return logins.where("ts is not null").groupBy("user_id", _micros("ts").alias("t"), "event_type").agg(n.alias("n"))
+
+
+def bursts_of_attempts(counted: DataFrame, span="2 seconds", min_failures: int = 2, failure: str = "fail") -> DataFrame:
+    """``failure_bursts`` of ``counted_attempts``: user_id, first, last (microseconds), failures."""
     span_us = duration_ms(span) * 1000
-    counted = logins.where("ts is not null").groupBy("user_id", _micros("ts").alias("t"), "event_type").agg(F.count("*").alias("n"))
     attempts = F.sort_array(F.collect_list(F.struct("t", "event_type", "n"))).alias("attempts")
     failures = F.sum(F.when(F.col("event_type") == failure, F.col("n")))
     runs = with_run(counted, "user_id", span_us).groupBy("user_id", "run").agg(attempts, failures.alias("failures"))
@@ -158,8 +172,7 @@ def failure_bursts(logins: DataFrame, span="2 seconds", min_failures: int = 2, f
         return F.when(row["event_type"] == failure, opened), F.when(over, closed(state)).otherwise(nothing)
 
     found = runs.where(F.col("failures") >= min_failures).select("user_id", fold_rows("attempts", no_burst, nothing, step).alias("f"))
-    bursts = found.select("user_id", F.inline(F.concat("f.out", closed(F.col("f.state")))))
-    return bursts.select("user_id", F.timestamp_micros("first").alias("first_fail_time"), F.timestamp_micros("last").alias("last_fail_time"), "failures")
+    return found.select("user_id", F.inline(F.concat("f.out", closed(F.col("f.state")))))
 
 
 def followed_by(events: DataFrame, key: str, first: str, second: str, within,

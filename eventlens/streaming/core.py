@@ -162,12 +162,13 @@ def end_input(spark: SparkSession, out_dir: str, tables: list[str], state: str)
 
 
 def run_to_end(spark: SparkSession, start: Callable[[], DataStreamWriter], out_dir: str, data_dir: str, tables: list[str],
-               times: tuple[int, ...] = (MARKER_SECONDS,), end_of_input: bool = True) -> None:
+               times: tuple[int, ...] = (MARKER_SECONDS,), end_of_input: bool = True, keyed_state: bool = True) -> None:
     """Process everything available, then (for a bounded replay) the end-of-input marker.
 
     ``start`` returns a configured writer (sink, checkpoint, output mode); it
     is started with an ``availableNow`` trigger and awaited, twice when the
-    marker has to be written.
+    marker has to be written. ``keyed_state=False`` is for queries without
+    state of Spark's own, which keep the session's number of shuffle partitions.
 
     The marker ends the stream for good: every later row would count as late.
     So a rerun that finds new input in ``tables`` raises an error before it
@@ -177,12 +178,12 @@ def run_to_end(spark: SparkSession, start: Callable[[], DataStreamWriter], out_d
     state = refuse_new_input(spark, out_dir, data_dir, tables)
     if tables and path_exists(spark, ended):
         return
-    _run_available(spark, start)
+    _run_available(spark, start, keyed_state)
     if end_of_input and tables:
         end_input(spark, out_dir, tables, state)
         if not all(_markers_written(spark, out_dir, t) for t in tables):
             write_markers(spark, out_dir, tables, times)
-        _run_available(spark, start)
+        _run_available(spark, start, keyed_state)
         make_folder(spark, ended)
 
 
@@ -197,12 +198,13 @@ def state_partitions(spark: SparkSession) -> int:
     return int(value) if value else max(1, spark.sparkContext.defaultParallelism)
 
 
-def _run_available(spark: SparkSession, start: Callable[[], DataStreamWriter]) -> None:
+def _run_available(spark: SparkSession, start: Callable[[], DataStreamWriter], keyed_state: bool = True) -> None:
     # A query copies the session settings when it starts, and the number of
     # state partitions is fixed by its first run (later runs read it from the
     # checkpoint), so the setting is changed only around the start.
     previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions(spark)))
+    if keyed_state:
+        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions(spark)))
     try:
         query = start().trigger(availableNow=True).start()
     finally:
@@ -264,13 +266,14 @@ def log_batches(spark: SparkSession, root: str, upto: int | None = None) -> dict
 
 
 def log_read(spark: SparkSession, root: str, schema: str, upto: int | None = None,
-             since: int | None = None) -> DataFrame:
+             since: int | None = None, routed: bool = False) -> DataFrame:
     """Logged rows (with ``_batch``) up to a batch; empty with ``schema`` if none.
 
-    ``since`` leaves out batches whose ``newest`` value is smaller.
+    ``since`` leaves out batches whose ``newest`` value is smaller. ``routed``
+    reads a log with one folder per value of a column, without that column.
     """
     batches = log_batches(spark, root, upto).values()
     paths = [path for path, newest in batches if since is None or (newest is not None and newest >= since)]
     if not paths:
         return spark.createDataFrame([], f"{schema}, _batch bigint")
-    return spark.read.schema(f"{schema}, _batch bigint").parquet(*paths)
+    return spark.read.schema(f"{schema}, _batch bigint").option("recursiveFileLookup", routed).parquet(*paths)

@@ -1,143 +1,62 @@
-"""Per-key state machines on streams, fed in event-time order.
-
-Rows of a key reach ``applyInPandasWithState`` in arrival order, but the
-sequence rules here (adjacent failures, bursts, create-then-pay, the click cap)
-are defined in event-time order. The state of each key therefore holds a small
-reorder buffer: rows wait until the watermark has passed them (no row that
-could precede them can still arrive), are then released in order to the key's
-rule, and the rule's own small state is carried between micro-batches. Event-
-time timeouts wake a key when its buffer can be released or one of its rule's
-deadlines falls due, and remove its state once nothing more can happen.
-
-State per key is two JSON strings: the pending rows and the rule's carry.
+"""Streams in event-time order, as one batch query per micro-batch.
+
+Rows arrive in any order, but the rules here (adjacent failures, bursts,
+create-then-pay, the click cap) are defined in event-time order. So a row is
+used once the watermark, the latest event time less the allowed disorder, has
+passed it. What later micro-batches still need (rows that wait, orders that are
+open) goes to the *open log*: each micro-batch reads what the one before it
+left, and leaves its own. Everything in between is the batch operators' work on
+whole columns, so no key costs a call of its own, and a large state is a table
+on disk instead of objects in memory.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable, Iterator
+import os
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark.sql import DataFrame
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from eventlens.streaming.shipping import ship_by_value
+from eventlens.operators.windows import duration_ms
+from eventlens.streaming.core import MARKER_SECONDS, log_batches, log_write
 
-ship_by_value(__name__)
+# rule(rows, before, now, batch_id) -> what the next micro-batch needs; writes its results itself.
+# ``before`` and ``now`` are the watermark in milliseconds before (None at first) and after this micro-batch.
+Rule = Callable[[DataFrame, "int | None", int, int], DataFrame]
 
-STATE_SCHEMA = T.StructType([T.StructField("pending", T.StringType()), T.StructField("carry", T.StringType())])
 
+def latest_time(batch: DataFrame, ts: str = "ts") -> int | None:
+    """The greatest event time in milliseconds, the end-of-input marker's included."""
+    return batch.agg(F.unix_millis(F.max(ts))).first()[0]
 
-class Rule:
-    """A per-key rule over rows released in order; override the hooks.
 
-    Rows are dicts of the input columns other than the watermarked ``ts``;
-    ``t`` is the event time in epoch milliseconds. ``emit`` collects output
-    tuples in the output schema's order.
-    """
-
-    def __init__(self, key: tuple, carry: dict | None):
-        self.key = key
-        self.carry = carry if carry is not None else self.initial()
-        self.out: list[tuple] = []
-
-    def initial(self) -> dict:
-        return {}
-
-    def emit(self, row: tuple) -> None:
-        self.out.append(row)
-
-    def step(self, row: dict) -> None:
-        raise NotImplementedError
-
-    def advance(self, watermark_ms: int) -> None:
-        """Called after every row below the watermark was released."""
-
-    def next_timer(self) -> int | None:
-        """Event time (ms) at which ``advance`` must run next, if any."""
-        return None
+def without_markers(batch: DataFrame, ts: str = "ts") -> DataFrame:
+    return batch.where(F.col(ts) < F.timestamp_seconds(F.lit(MARKER_SECONDS)))
 
-    def finished(self, watermark_ms: int) -> bool:
-        """True when the key's state can be dropped."""
-        return not self.carry
 
+def ordered_handler(spark: SparkSession, rule: Rule, open_root: str, open_schema: str, delay) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` function that gives a rule the new rows and those left open before.
 
-def _frame(rows: list[tuple], schema: T.StructType) -> pd.DataFrame:
-    pdf = pd.DataFrame(rows, columns=schema.fieldNames())
-    for f in schema.fields:
-        if isinstance(f.dataType, T.TimestampType):
-            pdf[f.name] = pd.to_datetime(pdf[f.name], unit="ms", utc=True)
-        elif isinstance(f.dataType, T.LongType):
-            pdf[f.name] = pdf[f.name].astype("Int64")
-        elif isinstance(f.dataType, T.IntegerType):
-            pdf[f.name] = pdf[f.name].astype("Int32")
-        elif isinstance(f.dataType, T.DateType):
-            pdf[f.name] = pd.to_datetime(pdf[f.name], unit="D").dt.date
-    return pdf
-
-
-def _clean(v):
-    if v is None:
-        return None
-    if isinstance(v, float) and v != v:
-        return None
-    if hasattr(v, "item"):
-        return v.item()
-    return v
-
-
-def ordered_function(make_rule: Callable[[tuple, dict | None], Rule], sort_key: Callable[[dict], tuple],
-                     output_schema: T.StructType, ordered: bool = True):
-    """The ``applyInPandasWithState`` function for a rule.
-
-    With ``ordered=False`` rows go to the rule at once (sorted by ``sort_key``
-    within the batch), for rules that do not depend on order.
+    ``open_schema`` holds at least the stream's columns; the rule finds the others NULL in new rows.
     """
-
-    def func(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        key = tuple(_clean(k) for k in key)
-        pending, carry = [], None
-        if state.exists:
-            raw_pending, raw_carry = state.get
-            pending = json.loads(raw_pending)
-            carry = json.loads(raw_carry)
-        for pdf in batches:
-            # The event-time column only carries the watermark; rules read ``t``.
-            cols = [c for c in pdf.columns if c != "ts"]
-            for values in zip(*[pdf[c].tolist() for c in cols]):
-                pending.append({c: _clean(v) for c, v in zip(cols, values)})
-        watermark = state.getCurrentWatermarkMs()
-        rule = make_rule(key, carry)
-        pending.sort(key=sort_key)
-        if ordered:
-            ready = [r for r in pending if r["t"] < watermark]
-            pending = [r for r in pending if r["t"] >= watermark]
-        else:
-            ready, pending = pending, []
-        for row in ready:
-            rule.step(row)
-        rule.advance(watermark)
-        if not pending and rule.finished(watermark):
-            state.remove()
-        else:
-            state.update((json.dumps(pending), json.dumps(rule.carry)))
-            timers = [t for t in [rule.next_timer(), (pending[0]["t"] + 1) if pending else None] if t is not None]
-            if timers:
-                state.setTimeoutTimestamp(max(min(timers), watermark + 1))
-        if rule.out:
-            yield _frame(rule.out, output_schema)
-
-    return func
-
-
-def apply_rule(events: DataFrame, keys: list[str], make_rule, sort_key, output_schema: T.StructType,
-               ordered: bool = True) -> DataFrame:
-    """Group a watermarked stream by ``keys`` and run the rule per key with event-time timeouts."""
-    func = ordered_function(make_rule, sort_key, output_schema, ordered)
-    return events.groupBy(*keys).applyInPandasWithState(
-        func, output_schema, STATE_SCHEMA, "append", "EventTimeTimeout")
-
-
-def nulls_first(v) -> tuple:
-    return (v is not None, v if v is not None else "")
+    delay_ms = duration_ms(delay)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        left = log_batches(spark, open_root, upto=batch_id - 1)
+        path, newest = left[max(left)] if left else (None, None)
+        times = [t for t in (newest, latest_time(batch)) if t is not None]
+        if not times:
+            return
+        rows = without_markers(batch)
+        held = spark.read.schema(open_schema).parquet(path) if path else spark.createDataFrame([], open_schema)
+        rows = rows.unionByName(held, allowMissingColumns=True)
+        before = None if newest is None else newest - delay_ms
+        still_open = rule(rows, before, max(times) - delay_ms, batch_id)
+        log_write(still_open, open_root, batch_id, newest=max(times))
+
+    return handle
+
+
+def open_log(out_dir: str, name: str) -> str:
+    return os.path.join(out_dir, "_open", name)

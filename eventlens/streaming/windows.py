@@ -2,21 +2,19 @@
 
 A streaming ``F.window(ts, size, slide)`` aggregation would copy each event
 into ``size / slide`` windows (720 for 1 hour / 5 s) inside the state store.
-Instead the stream keeps only slide-wide *panes* in state: a tumbling
-``groupBy(window(ts, slide), *keys).count()`` with an event-time watermark.
-Each micro-batch's emitted pane counts are appended to a pane log, and the
-windows that became complete (or, in revising mode, changed) are computed from
-the log with the same segment and pruned top-k code as the batch jobs. The
-results go to a batch log; a window is read back from its latest revision.
-
-Append mode (``revise=False``): a pane is emitted once, when the watermark
-passes its end, so every window ending at or before the newest emitted pane
-end is final and is computed exactly once.
-
-Revising mode (``revise=True``): panes are emitted whenever their count
-changes, while the watermark (disorder plus allowed lateness) keeps them open.
-A window is first published once the stream's newest pane starts at or after
-its end, and republished whenever a later batch changes one of its panes.
+Instead each micro-batch's counts per slide-wide *pane* are appended to a pane
+log on disk, and the windows that became complete (or, in revising mode,
+changed) are computed from the log with the same segment and pruned top-k code
+as the batch jobs. A pane's count is the sum of what the batches logged for it.
+The results go to a batch log; a window is read back from its latest revision.
+
+Append mode (``revise=False``): a window is final once the watermark, the
+latest event time less the allowed disorder, reaches its end, and is computed
+exactly once.
+
+Revising mode (``revise=True``): a window is first published once any event is
+at or after its end, and republished whenever a later batch changes one of its
+panes, until the watermark (disorder plus allowed lateness) has passed the pane.
 """
 
 from __future__ import annotations
@@ -27,78 +25,59 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventlens.operators.windows import duration_ms, segments_from_panes, top_k_from_panes
+from eventlens.operators.windows import duration_ms, pane_counts, segments_from_panes, top_k_from_panes
 from eventlens.streaming.core import MARKER_SECONDS, log_batches, log_read, log_write
+from eventlens.streaming.ordered import latest_time, without_markers
 
 
-def pane_stream(events: DataFrame, keys: list[str], slide, delay: str) -> DataFrame:
-    """Streaming pane counts (keys..., p, c) with an event-time watermark on ``ts``."""
-    slide_ms = duration_ms(slide)
-    grouped = (events.withWatermark("ts", delay)
-               .groupBy(F.window("ts", f"{slide_ms} milliseconds").alias("_pw"), *keys)
-               .agg(F.count(F.lit(1)).alias("c")))
-    return grouped.select(*keys, (F.unix_millis("_pw.start") / slide_ms).cast("bigint").alias("p"), "c")
-
-
-def _pane_schema(keys_ddl: str) -> str:
-    return f"{keys_ddl}, p bigint, c bigint" if keys_ddl else "p bigint, c bigint"
-
-
-def _current_panes(log: DataFrame, keys: list[str], merge: str = "latest") -> DataFrame:
-    """Count per pane: the latest logged count, or the sum of logged partial counts."""
-    agg = F.max_by(F.col("c"), F.col("_batch")) if merge == "latest" else F.sum("c")
-    return log.groupBy(*keys, "p").agg(agg.alias("c"))
-
-
-def window_batch_handler(spark: SparkSession, keys: list[str], keys_ddl: str, n: int, pane_root: str,
-                         result_root: str, compute: Callable[[DataFrame, list[str]], DataFrame],
-                         revise: bool, merge: str = "latest", shift: int | None = None
-                         ) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` function: log panes, then compute the due windows.
+def window_batch_handler(spark: SparkSession, keys: list[str], keys_ddl: str, slide_ms: int, n: int, pane_root: str,
+                         result_root: str, compute: Callable[[DataFrame, list[str]], DataFrame], delay=0,
+                         revise: bool = False) -> Callable[..., None]:
+    """``foreachBatch`` function over rows (keys..., ts): log pane counts, then compute the due windows.
 
     ``compute(panes, keys)`` turns pane counts into rows keyed by a window end
-    ``w`` (slide units); only rows with ``w`` in the due set are kept.
-    ``merge="sum"`` adds up partial pane counts logged by several batches (for
-    rows released by a stateful step rather than closed panes), and ``shift``
-    sets the frontier to the newest pane plus ``shift`` (default: 1 when panes
-    arrive closed, 0 when revising).
+    ``w`` (slide units); only rows with ``w`` in the due set are kept. Rows whose
+    pane the watermark, ``delay`` behind the latest event, had passed before they
+    came are left out. ``latest`` sets the latest event time for callers that hold
+    rows back.
     """
-    schema = _pane_schema(keys_ddl)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select(*keys, "p", "c").persist()
-        try:
-            span = changed.agg(F.min("p").alias("oldest"), F.max("p").alias("newest")).first()
-            log_write(changed, pane_root, batch_id, newest=span["newest"])
-            _compute_due(changed, span["oldest"], batch_id)
-        finally:
-            changed.unpersist()
-
-    def _compute_due(changed: DataFrame, oldest: int | None, batch_id: int) -> None:
-        newest = {b: p for b, (_, p) in log_batches(spark, pane_root, upto=batch_id).items() if p is not None}
-        if not newest:
-            return
-        before = max((p for b, p in newest.items() if b < batch_id), default=None)
-        step = (0 if revise else 1) if shift is None else shift
-        prev = None if before is None else before + step
-        cur = max(newest.values()) + step
-        lo = prev
-        if revise and prev is not None and oldest is not None:
-            lo = min(prev, oldest)
-        if lo is not None and cur <= lo:
+    schema = f"{keys_ddl}, p bigint, c bigint" if keys_ddl else "p bigint, c bigint"
+    delay_ms = duration_ms(delay)
+    wait_ms = 0 if revise else delay_ms
+
+    def handle(batch: DataFrame, batch_id: int, latest: int | None = None) -> None:
+        earlier = [t for _, t in log_batches(spark, pane_root, upto=batch_id - 1).values() if t is not None]
+        before = max(earlier, default=None)
+        times = [t for t in (before, latest_time(batch) if latest is None else latest) if t is not None]
+        if not times:
             return
+        panes = pane_counts(without_markers(batch), keys, slide_ms / 1000)
+        if before is not None:
+            panes = panes.where((F.col("p") + 1) * slide_ms > before - delay_ms)
+        log_write(panes, pane_root, batch_id, newest=max(times))
+        _compute_due(before, max(times), batch_id)
+
+    def _compute_due(before: int | None, latest: int, batch_id: int) -> None:
+        prev = None if before is None else (before - wait_ms) // slide_ms
+        cur = lo = (latest - wait_ms) // slide_ms
+        if prev is not None:
+            lo = prev
+            if revise:
+                changed = log_read(spark, pane_root, schema, upto=batch_id).where(F.col("_batch") == batch_id)
+                late = changed.where(F.col("p") < prev).select("p").distinct()
+                oldest = late.agg(F.min("p")).first()[0]
+                lo = prev if oldest is None else oldest
+            if cur <= lo:
+                return
         # The due windows reach back to this pane; batches with older panes only are not opened.
-        first = None if lo is None else lo + 1 - n
-        log = log_read(spark, pane_root, schema, upto=batch_id, since=first).filter(F.col("p") < cur)
-        panes = _current_panes(log if first is None else log.filter(F.col("p") >= first), keys, merge)
-        rows = compute(panes, keys)
-        due = F.col("w") <= cur
-        if lo is not None:
-            due = due & (F.col("w") > lo)
-        rows = rows.filter(due)
+        first = None if prev is None else lo + 1 - n
+        log = log_read(spark, pane_root, schema, upto=batch_id, since=None if first is None else first * slide_ms).where(F.col("p") < cur)
+        panes = (log if first is None else log.where(F.col("p") >= first)).groupBy(*keys, "p").agg(F.sum("c").alias("c"))
+        rows = compute(panes, keys).where(F.col("w") <= cur)
+        if prev is not None:
+            rows = rows.where(F.col("w") > lo)
         if revise and prev is not None:
             # Windows already published are redone only when one of their panes changed.
-            late = changed.filter(F.col("p") < prev)
             touched = late.select(F.explode(F.sequence(F.col("p") + 1, F.col("p") + n)).alias("w")).distinct()
             rows = rows.join(touched.withColumn("_touched", F.lit(True)), "w", "left").filter(
                 (F.col("w") > prev) | F.col("_touched").isNotNull()).drop("_touched")
