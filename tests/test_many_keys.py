@@ -30,6 +30,7 @@ def crowd(spark, tmp_path_factory):
 
 CASES = [
     (streams.order_deadline_stream, "count_if(status = 'paid')", KEYS // 2),
+    (streams.order_pay_within_timeout_stream, "count_if(status = 'timeout')", KEYS // 2),
 ]
 
 
