@@ -33,6 +33,7 @@ CASES = [
     (streams.order_pay_within_timeout_stream, "count_if(status = 'timeout')", KEYS // 2),
     (streams.ad_geo_stream, "sum(clicks)", 720 * (KEYS + 99)),
     (streams.ad_geo_stream_blacklist, "count(*)", 1),
+    (streams.order_status_stream, "count_if(status = 'paid')", KEYS // 2),
 ]
 
 
