@@ -34,6 +34,7 @@ CASES = [
     (streams.ad_geo_stream, "sum(clicks)", 720 * (KEYS + 99)),
     (streams.ad_geo_stream_blacklist, "count(*)", 1),
     (streams.order_status_stream, "count_if(status = 'paid')", KEYS // 2),
+    (streams.login_failure_bursts_stream, "sum(failures)", 2 * KEYS),
 ]
 
 
