@@ -35,6 +35,7 @@ CASES = [
     (streams.ad_geo_stream_blacklist, "count(*)", 1),
     (streams.order_status_stream, "count_if(status = 'paid')", KEYS // 2),
     (streams.login_failure_bursts_stream, "sum(failures)", 2 * KEYS),
+    (streams.login_failures_stream, "count(*)", KEYS),
 ]
 
 
