@@ -12,7 +12,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.operators.windows import duration_ms, segments_from_deltas, top_n_per_group
+from eventlens.operators.windows import duration_ms, segments_from_deltas, top_k_from_segments
 
 BLOCK_ROWS = 2_000_000
 MOST_BLOCKS = 10_000
@@ -88,14 +88,13 @@ def first_rankings(rows: DataFrame, key: str, k: int, size, slide, disorder, cou
     counted = counted.where("first < behind").groupBy(key, "first", "behind").agg(F.count("*").alias("n"))
     deltas = counted.select(key, F.inline(F.array(
         F.struct(F.col("first").alias("e"), F.col("n").alias("d")), F.struct(F.col("behind").alias("e"), (-F.col("n")).alias("d")))))
-    ends = segments_from_deltas(deltas, [key]).select(key, F.col("cnt").alias(count_name), F.explode(F.sequence("e", F.col("e_next") - 1)).alias("w"))
+    ranked = top_k_from_segments(segments_from_deltas(deltas, [key]), key, k, size_ms // slide_ms)
     if after is not None:
-        ends = ends.where(F.col("w") * slide_ms > after)
+        ranked = ranked.where(F.col("w") * slide_ms > after)
     if not ended:
         newest = timed.agg(F.max("t")).first()[0]
-        ends = ends.where(F.col("w") * slide_ms + disorder_ms <= F.lit(newest))
-    ranked = top_n_per_group(ends, ["w"], [F.desc(count_name), F.asc(key)], k)
-    return ranked.select(F.timestamp_millis(F.col("w") * slide_ms).alias("window_end"), "rank", key, count_name)
+        ranked = ranked.where(F.col("w") * slide_ms + disorder_ms <= F.lit(newest))
+    return ranked.select(F.timestamp_millis(F.col("w") * slide_ms).alias("window_end"), "rank", key, F.col("cnt").alias(count_name))
 
 
 def restated_traffic(rows: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:

@@ -208,10 +208,8 @@ def top_k_from_panes(panes: DataFrame, key: str, k: int, n: int, blocks_per_wind
     a pane range keep only the window ends that range fully covers.
     """
     if n < 8 * blocks_per_window:
-        # Short windows: expanding every run costs less than computing the bounds.
-        seg = segments_from_panes(panes, [key], n)
-        ends = seg.select(key, "cnt", F.explode(F.sequence("e", F.col("e_next") - 1)).alias("w"))
-        return top_n_per_group(ends, ["w"], [F.desc("cnt"), F.asc(key)], k)
+        # Short windows: ranking the runs costs less than computing the bounds.
+        return top_k_from_segments(segments_from_panes(panes, [key], n), key, k, n)
     B = max(1, n // max(1, blocks_per_window))
     # Lower bound per block from the core panes every window of the block covers:
     # pane p lies in window end e iff e - n <= p <= e - 1, so block b's core is
@@ -241,6 +239,36 @@ def top_k_from_panes(panes: DataFrame, key: str, k: int, n: int, blocks_per_wind
     return top_n_per_group(ends, ["w"], [F.desc("cnt"), F.asc(key)], k)
 
 
+def top_k_from_segments(seg: DataFrame, key: str, k: int, n: int) -> DataFrame:
+    """Top ``k`` keys per window end from runs of equal counts (key, e, e_next, cnt): w, rank, key, cnt.
+
+    Window ends are the leaves of a binary tree, and a run is the union of a few
+    of its nodes, at most two per level below the top one. A run that is not among
+    the first ``k`` of a node is not among the first ``k`` at any window end
+    there, so only ``k`` runs per node are ever expanded to window ends. Exact,
+    ties included.
+    """
+    top = max(0, (n - 1).bit_length())
+
+    def node(when, level: int, index):
+        return F.when(when, F.struct(F.lit(level).alias("level"), index.alias("node")))
+
+    nodes = []
+    for level in range(top):
+        width = 1 << level
+        low, high = F.shiftright(F.col("e") + (width - 1), level), F.shiftright("e_next", level)
+        nodes += [node((low < high) & (low.bitwiseAND(1) == 1), level, low),
+                  node((low < high) & (high.bitwiseAND(1) == 1), level, high - 1)]
+    low, high = F.shiftright(F.col("e") + ((1 << top) - 1), top), F.shiftright("e_next", top)
+    whole = F.when(low < high, F.transform(F.sequence(low, F.greatest(low, high - 1)), lambda i: F.struct(F.lit(top).alias("level"), i.alias("node"))))
+    pieces = seg.select(key, "cnt", F.explode(F.concat(F.array(*nodes), F.coalesce(whole, F.array()))).alias("at") if nodes
+                        else F.explode(whole).alias("at")).where("at is not null").select(key, "cnt", "at.level", "at.node")
+    best = top_n_per_group(pieces, ["level", "node"], [F.desc("cnt"), F.asc(key)], k)
+    start = F.expr("shiftleft(node, level)")
+    ends = best.select(key, "cnt", F.explode(F.sequence(start, start + F.expr("shiftleft(1L, level)") - 1)).alias("w"))
+    return top_n_per_group(ends, ["w"], [F.desc("cnt"), F.asc(key)], k)
+
+
 def top_n_per_group(df: DataFrame, group_cols, order_cols, n: int, rank_col: str = "rank") -> DataFrame:
     """Keep the first ``n`` rows per group in the given order, numbered from 1.
 

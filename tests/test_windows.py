@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventlens.operators import windows as W
 from eventlens.operators.windows import sliding_counts, sliding_top_k, top_n_per_group, tumbling_counts, window_segments
 
 SCHEMA = T.StructType([T.StructField("k", T.LongType()), T.StructField("ts", T.TimestampType())])
@@ -85,3 +86,18 @@ def test_a_far_future_event_adds_no_empty_blocks(spark):
     events = spark.sql("select timestamp_seconds(s) as ts from values (0), (5), (250000000000) as t(s)")
     runs = window_segments(events, [], "1 hour", "10 seconds")
     assert sorted((r.e, r.cnt, r.e_next) for r in runs.collect()) == [(1, 2, 361), (25000000001, 1, 25000000361)]
+
+
+@pytest.mark.parametrize("n", [1, 12, 120])
+def test_top_k_of_runs_equals_expansion(spark, n):
+    rng, runs, at = random.Random(n), [], {}
+    for key in range(400):
+        e = rng.randrange(-50, 300)
+        behind, cnt = e + rng.randint(1, 2 * n), rng.choice([1, 1, 1, 2, 5])
+        runs.append((key, e, behind, cnt))
+        for w in range(e, behind):
+            at.setdefault(w, []).append((-cnt, key))
+    want = {(w, i + 1, key, -c) for w, found in at.items() for i, (c, key) in enumerate(sorted(found)[:3])}
+    df = spark.createDataFrame(runs, "k long, e long, e_next long, cnt long")
+    got = W.top_k_from_segments(df, "k", 3, n).select("w", "rank", "k", "cnt").collect()
+    assert len(got) == len(want) and {tuple(r) for r in got} == want
