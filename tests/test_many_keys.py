@@ -44,3 +44,13 @@ def test_many_keys(spark, crowd, tmp_path, stream, total, want):
     begun = time.time()
     assert stream(spark, crowd, str(tmp_path)).agg(F.expr(total)).first()[0] == want
     assert time.time() - begun < 60
+
+
+def test_pane_counts_are_kept_on_disk(spark, tmp_path):
+    # One row of Spark's in-memory state per item and 5 seconds would outgrow any executor.
+    views = spark.range(5000).select(F.lit(1).cast("long").alias("user_id"), (F.col("id") % 50).alias("item_id"), F.lit(1).alias("category_id"),
+                                     F.lit("pv").alias("behavior"), (F.col("id") + 1_700_000_000).alias("ts"))
+    views.write.parquet(str(tmp_path / "in" / "behavior_events.parquet"))
+    top = streams.hot_items_stream(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert top.where("rank = 1").agg(F.max("views")).first()[0] == 72
+    assert not (tmp_path / "out" / "_checkpoints" / "hot_items" / "state").exists()
