@@ -15,6 +15,9 @@ the input 720-fold before the shuffle. Instead the operators work on panes
    top-k, only those segments that can still reach the top k
    (``sliding_top_k``), after pruning with a per-block lower bound.
 
+For top-k, most keys are left out before step 1 (``contenders``), so what is
+sorted depends on how close the ranking is, not on the number of keys.
+
 All window ends are aligned to the epoch, and windows are ``[start, end)``.
 """
 
@@ -24,6 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.columns import utc_day
+from eventlens.session import saved
 
 _UNITS = {"ms": 1, "millisecond": 1, "s": 1000, "second": 1000, "min": 60_000, "minute": 60_000,
           "h": 3_600_000, "hour": 3_600_000, "d": 86_400_000, "day": 86_400_000}
@@ -62,11 +66,18 @@ def tumbling_counts(df: DataFrame, keys=None, size="1 hour", ts: str = "ts",
 
 def pane_counts(df: DataFrame, keys, slide, ts: str = "ts") -> DataFrame:
     """Rows per key and slide-wide pane ``p = floor(ts / slide)``: *keys, p, c."""
-    slide_ms = duration_ms(slide)
-    pane = F.floor(F.unix_millis(F.col(ts)) / slide_ms).cast("bigint")
-    return (df.filter(F.col(ts).isNotNull())
-            .groupBy(*_keys(keys), pane.alias("p"))
-            .agg(F.count(F.lit(1)).alias("c")))
+    return whole_panes(pane_rows(df, keys, slide, ts), keys)
+
+
+def pane_rows(df: DataFrame, keys, slide, ts: str = "ts") -> DataFrame:
+    """Each row as a count of one in its pane: *keys, p, c."""
+    pane = F.floor(F.unix_millis(F.col(ts)) / duration_ms(slide)).cast("bigint")
+    return df.filter(F.col(ts).isNotNull()).select(*_keys(keys), pane.alias("p"), F.lit(1).cast("bigint").alias("c"))
+
+
+def whole_panes(parts: DataFrame, keys) -> DataFrame:
+    """Pane counts that may come in several rows (*keys, p, c), added up."""
+    return parts.groupBy(*_keys(keys), "p").agg(F.sum("c").alias("c"))
 
 
 def segments_from_panes(panes: DataFrame, keys, n: int) -> DataFrame:
@@ -191,7 +202,7 @@ def sliding_top_k(df: DataFrame, key: str, k: int, size="1 hour", slide="5 secon
             "window_end", "rank", key, count_name
         )
     n = size_ms // slide_ms
-    ranked = top_k_from_panes(pane_counts(df, [key], slide, ts), key, k, n, blocks_per_window)
+    ranked = top_k_from_panes(pane_rows(df, [key], slide, ts), key, k, n, blocks_per_window)
     return ranked.select(
         F.timestamp_millis(F.col("w") * slide_ms).alias("window_end"),
         "rank",
@@ -203,10 +214,12 @@ def sliding_top_k(df: DataFrame, key: str, k: int, size="1 hour", slide="5 secon
 def top_k_from_panes(panes: DataFrame, key: str, k: int, n: int, blocks_per_window: int = 6) -> DataFrame:
     """Top ``k`` keys per window end from pane counts (key, p, c): w, rank, key, cnt.
 
-    ``w`` is the window end in slide units and ``n = size / slide``. Windows
-    whose panes are only partly present get partial counts; callers that pass
-    a pane range keep only the window ends that range fully covers.
+    ``w`` is the window end in slide units and ``n = size / slide``. A pane's
+    count may come in several rows. Windows whose panes are only partly present
+    get partial counts; callers that pass a pane range keep only the window ends
+    that range fully covers.
     """
+    panes = whole_panes(contenders(panes, key, k, n) if n > 1 else panes, key)
     if n < 8 * blocks_per_window:
         # Short windows: ranking the runs costs less than computing the bounds.
         return top_k_from_segments(segments_from_panes(panes, [key], n), key, k, n)
@@ -239,6 +252,34 @@ def top_k_from_panes(panes: DataFrame, key: str, k: int, n: int, blocks_per_wind
     return top_n_per_group(ends, ["w"], [F.desc("cnt"), F.asc(key)], k)
 
 
+# Up to so many (key, block) pairs are sent to every task instead of shuffling all counts to them.
+FEW_CONTENDERS = 500_000
+
+
+def contenders(panes: DataFrame, key: str, k: int, n: int) -> DataFrame:
+    """The pane counts (key, p, c) without those that can't matter for the top ``k`` of any window of ``n`` panes.
+
+    Time is cut into blocks of half a window. A window that starts in block b
+    contains block b + 1 and ends by block b + 2. So its k-th largest count is at
+    least the k-th largest of block b + 1, and a key that reaches it has a third of
+    that in one of the three blocks. Only such keys are kept, with all their counts
+    two blocks around; the others stay below the first ``k`` everywhere.
+    """
+    placed = panes.select(key, "p", "c", F.floor(F.col("p") / (n // 2)).cast("bigint").alias("b"))
+    held = placed.groupBy(key, "b").agg(F.sum("c").alias("held"))
+    # The k-th largest from the number of keys for each count, so that no task sorts the keys.
+    from_top = F.sum("keys").over(Window.partitionBy("b").orderBy(F.desc("held")))
+    kth = held.groupBy("b", "held").agg(F.count("*").alias("keys")).withColumn("upto", from_top).where(
+        F.col("upto") >= k).groupBy("b").agg(F.max("held").alias("kth"))
+    least = kth.select(F.explode(F.sequence(F.col("b") - 1, F.col("b") + 1)).alias("near"), "kth").groupBy("near").agg(
+        F.min("kth").alias("least"), F.count("*").alias("known")).where("known = 3")
+    strong = held.join(F.broadcast(least), F.col("b") == F.col("near"), "left").where(F.col("held") * 3 >= F.coalesce("least", F.lit(0)))
+    wanted = saved(strong.select(F.col(key).alias("of"), F.explode(F.sequence(F.col("b") - 2, F.col("b") + 2)).alias("at")).distinct())
+    if wanted.count() <= FEW_CONTENDERS:
+        wanted = F.broadcast(wanted)
+    return placed.join(wanted, F.col(key).eqNullSafe(F.col("of")) & (F.col("b") == F.col("at")), "left_semi").drop("b")
+
+
 def top_k_from_segments(seg: DataFrame, key: str, k: int, n: int) -> DataFrame:
     """Top ``k`` keys per window end from runs of equal counts (key, e, e_next, cnt): w, rank, key, cnt.
 

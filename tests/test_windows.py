@@ -101,3 +101,20 @@ def test_top_k_of_runs_equals_expansion(spark, n):
     df = spark.createDataFrame(runs, "k long, e long, e_next long, cnt long")
     got = W.top_k_from_segments(df, "k", 3, n).select("w", "rank", "k", "cnt").collect()
     assert len(got) == len(want) and {tuple(r) for r in got} == want
+
+
+@pytest.mark.parametrize("n", [2, 5, 12, 120])
+def test_top_k_sorts_only_contenders(spark, monkeypatch, n):
+    # Five keys are seen again and again, 3000 others once each; some panes come in several rows.
+    rng, sorted_keys, whole = random.Random(n), [], W.segments_from_panes
+    counts = [(key, p, rng.randint(1, 9)) for key in range(5) for p in range(-40, 400) for _ in range(2)]
+    counts += [(key, rng.randrange(-40, 400), 1) for key in range(100, 3100)]
+    monkeypatch.setattr(W, "segments_from_panes", lambda panes, *rest: sorted_keys.append(panes.select("k").distinct().count()) or whole(panes, *rest))
+    got = W.top_k_from_panes(spark.createDataFrame(counts, "k long, p long, c long"), "k", 3, n).select("w", "rank", "k", "cnt").collect()
+    at = {}
+    for key, p, c in counts:
+        for w in range(p + 1, p + n + 1):
+            at.setdefault(w, Counter())[key] += c
+    want = {(w, i + 1, key, c) for w, found in at.items() for i, (key, c) in enumerate(sorted(found.items(), key=lambda x: (-x[1], x[0]))[:3])}
+    assert len(got) == len(want) and {tuple(r) for r in got} == want
+    assert sorted_keys[0] < 1500
