@@ -25,7 +25,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventlens.operators.windows import duration_ms, pane_counts, segments_from_panes, top_k_from_panes
+from eventlens.operators.windows import duration_ms, pane_counts, segments_from_panes, top_k_from_panes, whole_panes
 from eventlens.streaming.core import MARKER_SECONDS, log_batches, log_read, log_write
 from eventlens.streaming.ordered import latest_time, without_markers
 
@@ -35,8 +35,9 @@ def window_batch_handler(spark: SparkSession, keys: list[str], keys_ddl: str, sl
                          revise: bool = False) -> Callable[..., None]:
     """``foreachBatch`` function over rows (keys..., ts): log pane counts, then compute the due windows.
 
-    ``compute(panes, keys)`` turns pane counts into rows keyed by a window end
-    ``w`` (slide units); only rows with ``w`` in the due set are kept. Rows whose
+    ``compute(panes, keys)`` turns pane counts, one row for each micro-batch that
+    added to a pane, into rows keyed by a window end ``w`` (slide units); only rows
+    with ``w`` in the due set are kept. Rows whose
     pane the watermark, ``delay`` behind the latest event, had passed before they
     came are left out. ``latest`` sets the latest event time for callers that hold
     rows back.
@@ -72,7 +73,7 @@ def window_batch_handler(spark: SparkSession, keys: list[str], keys_ddl: str, sl
         # The due windows reach back to this pane; batches with older panes only are not opened.
         first = None if prev is None else lo + 1 - n
         log = log_read(spark, pane_root, schema, upto=batch_id, since=None if first is None else first * slide_ms).where(F.col("p") < cur)
-        panes = (log if first is None else log.where(F.col("p") >= first)).groupBy(*keys, "p").agg(F.sum("c").alias("c"))
+        panes = log if first is None else log.where(F.col("p") >= first)
         rows = compute(panes, keys).where(F.col("w") <= cur)
         if prev is not None:
             rows = rows.where(F.col("w") > lo)
@@ -96,7 +97,7 @@ def latest_results(spark: SparkSession, result_root: str, schema: str, slide_ms:
 
 def counts_compute(n: int, count_name: str):
     def compute(panes: DataFrame, keys: list[str]) -> DataFrame:
-        seg = segments_from_panes(panes, keys, n)
+        seg = segments_from_panes(whole_panes(panes, keys), keys, n)
         return seg.select(*keys, F.col("cnt").alias(count_name),
                           F.explode(F.sequence("e", F.col("e_next") - 1)).alias("w"))
     return compute
@@ -104,7 +105,7 @@ def counts_compute(n: int, count_name: str):
 
 def top_k_compute(n: int, k: int, count_name: str):
     def compute(panes: DataFrame, keys: list[str]) -> DataFrame:
-        ranked = top_k_from_panes(panes, keys[0], k, n)
+        ranked = top_k_from_panes(panes.select(keys[0], "p", "c"), keys[0], k, n)
         return ranked.select("w", "rank", keys[0], F.col("cnt").alias(count_name))
     return compute
 

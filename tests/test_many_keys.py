@@ -7,6 +7,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
+from eventlens.operators import windows
 from eventlens.streaming import jobs as streams
 
 KEYS = 300_000
@@ -54,3 +55,15 @@ def test_pane_counts_are_kept_on_disk(spark, tmp_path):
     top = streams.hot_items_stream(spark, str(tmp_path / "in"), str(tmp_path / "out"))
     assert top.where("rank = 1").agg(F.max("views")).first()[0] == 72
     assert not (tmp_path / "out" / "_checkpoints" / "hot_items" / "state").exists()
+
+
+def test_the_stream_ranks_only_items_that_can_win(spark, tmp_path, monkeypatch):
+    ranked, whole = [], windows.segments_from_panes
+    monkeypatch.setattr(windows, "segments_from_panes", lambda panes, *rest: ranked.append(panes.select("item_id").distinct().count()) or whole(panes, *rest))
+    item = F.when(F.col("id") % 2 == 0, F.col("id") % 5).otherwise(F.col("id") + 10)  # five popular items, 10,000 seen once
+    views = spark.range(20_000).select(F.lit(1).cast("long").alias("user_id"), item.alias("item_id"), F.lit(1).alias("category_id"),
+                                       F.lit("pv").alias("behavior"), (F.col("id") + 1_700_000_000).alias("ts"))
+    views.write.parquet(str(tmp_path / "in" / "behavior_events.parquet"))
+    top = streams.hot_items_stream(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert top.where("rank = 1").agg(F.max("views")).first()[0] == 360
+    assert max(ranked) < 5000
