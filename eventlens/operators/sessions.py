@@ -48,20 +48,44 @@ def with_run(events: DataFrame, key: str, gap_us: int, first: str = "t", last: s
     return placed.join(runs, F.col(key).eqNullSafe(F.col("of")) & (F.col("in") == F.col("bucket")), "left").drop("of", "bucket", "in")
 
 
+# Gaps per part of the time in which a user's visits are first looked for.
+PART = 8
+
+
 def visitor_sessions(events: DataFrame, gap="30 minutes") -> DataFrame:
     """One row per visit of a user: user_id, session_start, session_end, events, page_views, items, purchases.
 
     A visit ends when the user does nothing for longer than ``gap``. Repeated
     rows count each time. Rows without a user or a time are left out.
+
+    The rows are shuffled once, by user and part of the time, and cut into visits
+    there. Only what comes within a gap of a part's ends can go on in the next
+    part, so only that is put together again.
     """
     gap_us, kind = duration_ms(gap) * 1000, F.btrim("behavior", F.lit(" "))
-    timed = events.where("user_id is not null and ts is not null").select("user_id", "item_id", kind.alias("kind"), F.unix_micros("ts").alias("t"))
-    # Per item and bucket first, which is combined before any shuffle.
-    counted = timed.groupBy("user_id", "item_id", gap_bucket("t", gap_us).alias("b")).agg(
-        F.min("t").alias("first"), F.max("t").alias("last"), F.count("*").alias("events"),
-        F.count_if(F.col("kind") == "pv").alias("page_views"), F.count_if(F.col("kind") == "buy").alias("purchases")).drop("b")
-    return with_run(counted, "user_id", gap_us, "first", "last").groupBy("user_id", "run").agg(
-        F.max("last").alias("end"), F.sum("events").alias("events"), F.sum("page_views").alias("page_views"),
-        F.count_distinct("item_id").alias("items"), F.sum("purchases").alias("purchases"),
-    ).select("user_id", F.timestamp_micros("run").alias("session_start"), F.timestamp_micros("end").alias("session_end"),
-             "events", "page_views", "items", "purchases")
+    part_us = gap_us * PART
+    timed = events.where("user_id is not null and ts is not null").select(
+        "user_id", "item_id", (kind == "pv").alias("viewed"), (kind == "buy").alias("bought"), F.unix_micros("ts").alias("t"))
+    in_order = Window.partitionBy("user_id", "part").orderBy("t")
+    before = F.lag("t").over(in_order)
+    marked = timed.withColumn("part", gap_bucket("t", part_us)).withColumn("begins", F.when(before.isNull() | (F.col("t") - before > gap_us), F.col("t")))
+    placed = marked.withColumn("run", F.max("begins").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    runs = placed.groupBy("user_id", "part", "run").agg(
+        F.max("t").alias("end"), F.count("*").alias("events"), F.count_if("viewed").alias("page_views"),
+        F.count_if("bought").alias("purchases"), F.collect_set("item_id").alias("seen"))
+    open_ended = (F.col("run") - F.col("part") * part_us <= gap_us) | ((F.col("part") + 1) * part_us - F.col("end") <= gap_us)
+    closed = runs.where(~open_ended).select("user_id", "run", "end", "events", "page_views", "purchases", F.size("seen").cast("bigint").alias("items"))
+
+    by_user = Window.partitionBy("user_id").orderBy("run")
+    behind = F.lag("end").over(by_user)
+    joined = runs.where(open_ended).withColumn("begins", F.when(behind.isNull() | (F.col("run") - behind > gap_us), F.col("run"))).withColumn(
+        "run", F.max("begins").over(by_user.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    # One row per item, the first of them with the figures.
+    once = joined.select("user_id", "run", "end", "events", "page_views", "purchases", F.posexplode_outer("seen").alias("pos", "item_id"))
+    own = F.coalesce("pos", F.lit(0)) == 0
+    across = once.groupBy("user_id", "run").agg(
+        F.max("end").alias("end"), *[F.sum(F.when(own, F.col(c)).otherwise(0)).alias(c) for c in ("events", "page_views", "purchases")],
+        F.count_distinct("item_id").alias("items"))
+    return closed.unionByName(across).select(
+        "user_id", F.timestamp_micros("run").alias("session_start"), F.timestamp_micros("end").alias("session_end"),
+        "events", "page_views", "items", "purchases")

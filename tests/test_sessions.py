@@ -50,3 +50,25 @@ def test_retention_at_the_edges(spark):
             ("c", "INSTALL", "x", 5), ("c", "UNINSTALL", "x", 5), (None, "INSTALL", "x", 1), (None, "UNINSTALL", "x", 2), ("a", "INSTALL", "x", 0)]
     events = spark.createDataFrame(rows, "user_id string, behavior string, channel string, t long").withColumn("ts", F.timestamp_seconds("t"))
     assert [tuple(r)[1:] for r in install_retention(events).collect()] == [("x", 5, 2, 0.6)]
+
+
+def test_visits_across_parts_of_the_time(spark):
+    rng, rows, want = random.Random(3), [], {}
+    for user in range(30):
+        t, visit = rng.randrange(-500, 500), None
+        for _ in range(80):
+            gap = rng.choice([0, 1, 5, 9, 10, 11, 40, 200])
+            t += gap
+            item, kind = rng.randrange(6), rng.choice(["pv", " pv ", "buy", "PV"])
+            visit = want.setdefault((user, t), [t, 0, 0, set(), 0]) if visit is None or gap > 10 else visit
+            visit[0], visit[1] = t, visit[1] + 1
+            visit[2] += kind.strip() == "pv"
+            visit[3].add(item)
+            visit[4] += kind == "buy"
+            rows.append((user, item, kind, t))
+    events = spark.createDataFrame(rows, "user_id long, item_id long, behavior string, t long").withColumn("ts", F.timestamp_seconds("t"))
+    found = sessions.visitor_sessions(events, "10 seconds")
+    got = found.select("user_id", F.unix_seconds("session_start"), F.unix_seconds("session_end"), "events", "page_views", "items", "purchases").collect()
+    assert sorted(map(tuple, got)) == sorted((u, s, end, n, pv, len(items), buys) for (u, s), (end, n, pv, items, buys) in want.items())
+    # The rows themselves are shuffled once (for either half of the plan), not for each step.
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") <= 5
